@@ -206,6 +206,12 @@ def parse_wall_clock(text: str | Column) -> Column:
     return utc_wall_clock(parse_instant(text))
 
 
+def utc_instant(value: str) -> Column:
+    """A literal UTC instant, e.g. ``utc_instant("2026-04-11 00:00:00")``, whatever
+    the session time zone."""
+    return F.lit(value.strip().replace(" ", "T") + "Z").cast("timestamp")
+
+
 def date_to_midnight(d: str | Column) -> Column:
     """A date as its midnight ``timestamp_ntz``."""
     return col_(d).cast("timestamp_ntz")

@@ -10,7 +10,7 @@ the raw bytes never cross the network for de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions import text as T
@@ -58,6 +58,12 @@ def decode_pages(landed: DataFrame) -> DataFrame:
     return distinct_pages(df)
 
 
+def decode_pages_all(landed: DataFrame) -> DataFrame:
+    """Every landed row (repeats included) with its encoding and text added."""
+    df = with_encoding(landed)
+    return df.withColumn("text", decoded_text(F.col("content"), F.col("encoding")))
+
+
 def parse_pages(landed: DataFrame) -> DataFrame:
     """Per landed row: url, status_code, fetched_at, encoding, text and its tables.
 
@@ -226,16 +232,30 @@ def classify(pages: DataFrame) -> DataFrame:
     return with_rank.withColumn("status", status).withColumn("error", error)
 
 
+def page_rows(landed: DataFrame) -> DataFrame:
+    """Per landed row (repeats included): header fields, page keys, ranking
+    tables and status. Narrow; the text and raw bytes are already dropped."""
+    parsed = with_page_keys(with_header_fields(parse_pages(landed)))
+    classified = classify(parsed).withColumn("has_text", F.col("text").isNotNull())
+    return classified.drop("text", "tables")
+
+
 def page_table(landed: DataFrame) -> DataFrame:
     """One row per distinct page fetch with its header fields, ranking tables and status.
 
     The page text and raw bytes are dropped before the de-duplicating shuffle, so
     only the compact parse crosses the network.
     """
-    parsed = with_header_fields(parse_pages(landed))
-    classified = classify(parsed)
-    compact = classified.drop("text")
-    return distinct_pages(compact)
+    return distinct_pages(page_rows(landed))
+
+
+def latest_per_page_key(pages: DataFrame) -> DataFrame:
+    """The latest fetch (by fetched_at, ties: larger url) of each (date_part, slug)
+    among pages with text. Identical repeated fetches share a key, so this also
+    removes them: one shuffle instead of two."""
+    w = Window.partitionBy("date_part", "slug").orderBy(F.desc("fetched_at"), F.desc("url"))
+    keyed = pages.filter(F.col("has_text"))
+    return keyed.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
 
 
 # --------------------------------------------------------------- row level
@@ -276,8 +296,10 @@ def typed_rank_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def flow_records_from_pages(pages: DataFrame, brokers: DataFrame, branches: DataFrame) -> DataFrame:
-    """The 26 flow columns for each kept ranking row of every 'ok' page."""
+def flow_records_from_pages(pages: DataFrame, brokers: DataFrame, branches: DataFrame,
+                            extra: tuple[str, ...] = ()) -> DataFrame:
+    """The 26 flow columns for each kept ranking row of every 'ok' page, plus
+    the page columns named in ``extra``."""
     rows = typed_rank_rows(rank_rows(pages))
     rows = rows.withColumn("branch_code", T.branch_code(F.col("branch_code_raw")))
     named = resolve_flow_names(rows, brokers, branches)
@@ -296,7 +318,7 @@ def flow_records_from_pages(pages: DataFrame, brokers: DataFrame, branches: Data
         pick(amount, "net").alias("net_amount"),
         "metric_type", "unit_label", "rank_side", "rank_order", "lookback_days",
         "lookback_label", "column_1_label", "column_2_label", "column_3_label",
-        "column_4_label", F.col("url").alias("source_url"), "fetched_at",
+        "column_4_label", F.col("url").alias("source_url"), "fetched_at", *extra,
     )
 
 
