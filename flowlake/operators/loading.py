@@ -169,20 +169,26 @@ def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column
     return best.select(*key, "_row.*").select(*rows.columns)
 
 
-def stored_keys_for(stored: DataFrame, batch: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+def stored_keys_for(stored: DataFrame, batch: DataFrame, key: Sequence[str], day: str,
+                    materialized: bool = False) -> DataFrame:
     """Stored keys on the days present in ``batch``.
 
-    The distinct days of a batch are few, so they are broadcast (behind a size
-    check); the semi-join lets dynamic partition pruning skip the other days of a
-    date-partitioned store.
+    The semi-join on the day lets a date-partitioned store skip the other days.
+    For a ``materialized`` batch (already written, so cheap to scan) the distinct
+    days are counted and broadcast behind a size check, which also enables
+    dynamic partition pruning; for a lazy batch the choice is left to adaptive
+    execution, so that the batch is not computed twice.
     """
-    days = bounded_broadcast(batch.select(day).filter(F.col(day).isNotNull()).distinct())
+    days = batch.select(day).filter(F.col(day).isNotNull()).distinct()
+    if materialized:
+        days = bounded_broadcast(days)
     return stored.select(*key).join(days, day, "left_semi")
 
 
-def absent_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+def absent_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], day: str,
+                materialized: bool = False) -> DataFrame:
     """Rows of ``batch`` whose key is not stored (exact comparison)."""
-    keys = stored_keys_for(stored, batch, key, day)
+    keys = stored_keys_for(stored, batch, key, day, materialized)
     return batch.join(keys, list(key), "left_anti")
 
 

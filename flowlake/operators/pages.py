@@ -52,15 +52,30 @@ def with_encoding(landed: DataFrame) -> DataFrame:
 
 def decode_pages(landed: DataFrame) -> DataFrame:
     """url, fetched_at, encoding, text of every distinct landed page."""
-    df = with_encoding(landed.select("url", "fetched_at", "headers", "content"))
+    df = with_encoding(spread_pages(landed.select("url", "fetched_at", "headers", "content")))
     df = df.select("url", "fetched_at", "encoding",
                    decoded_text(F.col("content"), F.col("encoding")).alias("text"))
     return distinct_pages(df)
 
 
+def spread_pages(landed: DataFrame) -> DataFrame:
+    """Landed rows spread over at least the cluster's default parallelism.
+
+    Parsing runs in Python per task, so a table stored in a few large row groups
+    would otherwise be parsed by a few tasks. Large inputs already arrive in many
+    splits and are left alone (no shuffle of the raw bytes). When a shuffle is
+    needed, it hashes on (url, fetched_at), so the later de-duplication by that
+    key finds its input already partitioned and adds no exchange.
+    """
+    parallelism = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() >= parallelism:
+        return landed
+    return landed.repartition(parallelism, *PAGE_ID)
+
+
 def decode_pages_all(landed: DataFrame) -> DataFrame:
     """Every landed row (repeats included) with its encoding and text added."""
-    df = with_encoding(landed)
+    df = with_encoding(spread_pages(landed))
     return df.withColumn("text", decoded_text(F.col("content"), F.col("encoding")))
 
 
@@ -70,7 +85,7 @@ def parse_pages(landed: DataFrame) -> DataFrame:
     Narrow: no shuffle. ``tables`` is ``array<struct<rows: array<array<string>>>>``
     in start-tag order; cells are already white-space normalized.
     """
-    df = with_encoding(landed.select("url", "status_code", "fetched_at", "headers", "content"))
+    df = with_encoding(spread_pages(landed.select("url", "status_code", "fetched_at", "headers", "content")))
     df = df.withColumn("_page", decoded_page(F.col("content"), F.col("encoding")))
     return df.select(
         "url", "status_code", "fetched_at", "encoding",

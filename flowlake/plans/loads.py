@@ -93,34 +93,41 @@ def new_rows(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- fact loads
 
 def insert_fact_rows(validated: DataFrame, stored: DataFrame, key: list[str], day: str,
-                     order: list, columns: list[str]) -> DataFrame:
+                     order: list, columns: list[str], materialized: bool = False) -> DataFrame:
     """Accepted rows whose key is absent from ``stored``, one per key (least ``order``)."""
     accepted = validated.filter("accepted")
-    fresh = L.absent_rows(accepted, stored, key, day)
+    fresh = L.absent_rows(accepted, stored, key, day, materialized)
     return L.earliest_per_key(fresh.select(*columns, "fetched_ts", "rank_side", "rank_order"), key,
                               order).select(*columns)
 
 
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back: later steps scan the written table instead
+    of recomputing the plan, and the lineage is cut."""
+    write_parquet(df, path)
+    return read_parquet(spark, path)
+
+
 def load_records(spark: SparkSession, records: DataFrame, stored: DataFrame, now: str = DEFAULT_NOW,
-                 out: str | None = None, write: bool = True) -> LoadResult:
+                 out: str | None = None) -> LoadResult:
     """Insert-if-absent of parsed lots records into the deployed fact table.
 
-    Single-day lots records are conformed and validated; rejects go to a
-    quarantine; per key the earliest fetch, URL, side ('buy_over' first) and rank
-    wins; keys already in ``stored`` are skipped. New rows are appended to
+    Single-day lots records are conformed, validated and staged once; rejects go
+    to a quarantine; per key the earliest fetch, URL, side ('buy_over' first) and
+    rank wins; keys already in ``stored`` are skipped. New rows are appended to
     ``out``/stored_flows, partitioned by day.
     """
-    incoming = conform_records(L.one_day_lookback(_lots_records(records)), now)
-    validated = L.with_validation(incoming)
-    inserted = insert_fact_rows(validated, stored, FACT_KEY, "da", L.record_order(), FACT_COLUMNS)
-    if not write:
-        return LoadResult(inserted)
     out = out or run_folder(spark, "insert_flows")
+    incoming = conform_records(L.one_day_lookback(_lots_records(records)), now)
+    validated = stage(spark, L.with_validation(incoming), f"{out}/incoming")
     q_path, t_path = f"{out}/quarantine", f"{out}/stored_flows"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
+    inserted = insert_fact_rows(validated, stored, FACT_KEY, "da", L.record_order(), FACT_COLUMNS,
+                                materialized=True)
     write_parquet(inserted.withColumn("day", F.to_date("da")), t_path, partition_by=["day"])
     written = read_parquet(spark, t_path).select(*FACT_COLUMNS)
-    return LoadResult(written, t_path, q_path)
+    stats = {"incoming": f"{out}/incoming"}
+    return LoadResult(written, t_path, q_path, stats)
 
 
 def insert_flows(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -128,11 +135,6 @@ def insert_flows(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> Da
     return load_records(spark, _records(spark, folder), _stored_flows(spark, folder), now).rows
 
 
-def insert_flows_rows(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
-    """The rows ``insert_flows`` would append, without writing them."""
-    return load_records(spark, _records(spark, folder), _stored_flows(spark, folder), now, write=False).rows
-
-
 def load_stats_of(records: DataFrame, stored: DataFrame, now: str = DEFAULT_NOW) -> DataFrame:
     """One row: rows attempted (accepted, repeats included), rejected, inserted.
 
@@ -140,7 +142,13 @@ def load_stats_of(records: DataFrame, stored: DataFrame, now: str = DEFAULT_NOW)
     rows an insert-if-absent load appends — computed in the same aggregation.
     """
     incoming = L.with_validation(conform_records(L.one_day_lookback(_lots_records(records)), now))
-    keys = L.stored_keys_for(stored, incoming.filter("accepted"), FACT_KEY, "da").withColumn("_stored", F.lit(True))
+    return validated_load_stats(incoming, stored)
+
+
+def validated_load_stats(incoming: DataFrame, stored: DataFrame, materialized: bool = False) -> DataFrame:
+    """Load counters of validated incoming rows against ``stored``."""
+    keys = L.stored_keys_for(stored, incoming.filter("accepted"), FACT_KEY, "da", materialized).withColumn(
+        "_stored", F.lit(True))
     tagged = incoming.join(keys, FACT_KEY, "left")
     new_key = F.when(F.col("accepted") & F.col("_stored").isNull(), F.struct(*FACT_KEY))
     return tagged.agg(
@@ -166,7 +174,8 @@ def scrape_to_table(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) ->
     records = P.flow_records_from_pages(pages, brokers, branches)
     stored = _stored_flows(spark, folder)
     result = load_records(spark, records, stored, now, out=out)
-    write_parquet(load_stats_of(records, stored, now), f"{out}/load_stats")
+    incoming = read_parquet(spark, result.stats["incoming"])
+    write_parquet(validated_load_stats(incoming, stored, materialized=True), f"{out}/load_stats")
     return result.rows
 
 
@@ -180,12 +189,12 @@ def metric_rows(records: DataFrame, now: str = DEFAULT_NOW) -> DataFrame:
 def load_records_by_metric(spark: SparkSession, records: DataFrame, stored: DataFrame | None = None,
                            now: str = DEFAULT_NOW, out: str | None = None) -> LoadResult:
     """Insert-if-absent into the table keyed by (date, broker, branch, stock, metric)."""
-    validated = metric_rows(records, now)
+    out = out or run_folder(spark, "insert_flows_by_metric")
+    validated = stage(spark, metric_rows(records, now), f"{out}/incoming")
     if stored is None:
         stored = validated.limit(0).select(*METRIC_FACT_KEY)
     inserted = insert_fact_rows(validated, stored, METRIC_FACT_KEY, "trade_date", L.record_order(),
-                                METRIC_FACT_COLUMNS)
-    out = out or run_folder(spark, "insert_flows_by_metric")
+                                METRIC_FACT_COLUMNS, materialized=True)
     q_path, t_path = f"{out}/quarantine", f"{out}/stock_flow_lots"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
     write_parquet(inserted, t_path, partition_by=["trade_date"])
@@ -257,12 +266,12 @@ def load_csv_rows(spark: SparkSession, rows: DataFrame, stored: DataFrame, now:
     numbers, ticker codes, insert-if-absent with the earliest file and line winning."""
     lots = rows.filter(F.col("metric_type") == "lots")
     lots = lots.filter(F.col("lookback_days").isNull() | (F.col("lookback_days") == "1"))
-    validated = L.with_validation(conform_csv_rows(lots, now))
+    out = out or run_folder(spark, "load_flow_csvs")
+    validated = stage(spark, L.with_validation(conform_csv_rows(lots, now)), f"{out}/incoming")
     accepted = validated.filter("accepted")
-    fresh = L.absent_rows(accepted, stored, FACT_KEY, "da")
+    fresh = L.absent_rows(accepted, stored, FACT_KEY, "da", materialized=True)
     inserted = L.earliest_per_key(fresh.select(*FACT_COLUMNS, "file_path", "line_no"), FACT_KEY,
                                   [F.col("file_path"), F.col("line_no")]).select(*FACT_COLUMNS)
-    out = out or run_folder(spark, "load_flow_csvs")
     q_path, t_path = f"{out}/quarantine", f"{out}/stored_flows"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
     write_parquet(inserted.withColumn("day", F.to_date("da")), t_path, partition_by=["day"])
