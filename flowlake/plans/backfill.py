@@ -9,7 +9,7 @@ from flowlake.functions import text as T
 from flowlake.operators import backfill as B
 from flowlake.operators import pages as P
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_parquet, write_parquet
+from flowlake.sinks.files import write_and_read, write_parquet
 from flowlake.sources.tables import read_table
 
 # The range of trading days the tables cover, and the backfill defaults.
@@ -111,8 +111,7 @@ def backfill_days(spark: SparkSession, folder: str, start: str = PLAN_START, end
     out = run_folder(spark, "backfill_days")
     events = read_table(spark, folder, "day_events")
     plan = plan_backfill(spark, folder, start, end)
-    write_parquet(plan, f"{out}/plan")
-    plan = read_parquet(spark, f"{out}/plan")
+    plan = write_and_read(spark, plan, f"{out}/plan")
     todo = plan.filter(F.col("action").isin("fetch", "retry_empty"))
     pages = P.page_table(read_table(spark, folder, "landed_pages"))
     results = day_results(pages).join(todo.select("trade_date", "metric_type"), ["trade_date", "metric_type"], "right")
@@ -146,15 +145,14 @@ def backfill_days(spark: SparkSession, folder: str, start: str = PLAN_START, end
         F.lit(None).cast("string").alias("error"),
     )
     new_events = ran.unionByName(skipped.select(*ran.columns))
-    write_parquet(new_events.select(*events.columns), f"{out}/new_events")
-    ledger = B.fold_ledger(events.unionByName(read_parquet(spark, f"{out}/new_events").select(*events.columns)))
-    write_parquet(ledger, f"{out}/ledger")
+    written_events = write_and_read(spark, new_events.select(*events.columns), f"{out}/new_events")
+    ledger = write_and_read(spark, B.fold_ledger(events.unionByName(written_events)), f"{out}/ledger")
     o = F.col("outcome")
     per_day = results.groupBy("trade_date").agg(
         F.when(F.count_if(o == "success") > 0, "success").when(F.count_if(o == "empty") > 0, "empty")
         .otherwise("failed").alias("outcome"))
     write_parquet(B.backfill_summary(plan, per_day), f"{out}/summary")
-    return read_parquet(spark, f"{out}/ledger")
+    return ledger
 
 
 def backward_backfill(spark: SparkSession, folder: str, end: str = HISTORY_END, start: str = HISTORY_START,

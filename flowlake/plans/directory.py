@@ -13,7 +13,7 @@ from flowlake.operators import directory as D
 from flowlake.operators import directory_loads as L
 from flowlake.schemas import TABLE_SCHEMAS
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_csv, read_parquet, write_csv, write_parquet
+from flowlake.sinks.files import read_csv, write_and_read, write_csv, write_parquet
 from flowlake.sources.tables import read_table
 
 # Clock of the directory loads, as a UTC instant.
@@ -163,8 +163,7 @@ def refresh_directory_load(spark: SparkSession, folder: str, fetched_at: str = D
     write_parquet(brokers, b_path)
     write_parquet(branches, r_path)
     staged = f"{out}/inserted"
-    write_parquet(inserted, staged)
-    written = read_parquet(spark, staged)
+    written = write_and_read(spark, inserted, staged)
     written.filter(F.col("kind") == "broker").transform(_broker_table).write.mode("append").parquet(b_path)
     if not brokers_only:
         written.filter(F.col("kind") == "branch").transform(_branch_table).write.mode("append").parquet(r_path)
@@ -198,8 +197,7 @@ def overwrite_directory_load(spark: SparkSession, folder: str, now: str = DEFAUL
     if dry_run:
         return DirectoryLoad(rows, None, None, {"rows": rows.count(), "dry_run": True})
     out = out or run_folder(spark, "overwrite_directory")
-    write_parquet(rows, f"{out}/directory")
-    written = read_parquet(spark, f"{out}/directory")
+    written = write_and_read(spark, rows, f"{out}/directory")
     b_path, r_path = f"{out}/stored_brokers", f"{out}/stored_branches"
     written.filter(F.col("kind") == "broker").select(
         "broker_code", F.col("name").alias("broker_name"), "fetched_at", "created_at").write.parquet(b_path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.operators import institutional as I
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_parquet, write_parquet
+from flowlake.sinks.files import read_parquet, write_and_read, write_parquet
 from flowlake.sources.tables import read_table
 
 RANGE_START = "2025-11-03"
@@ -30,8 +30,7 @@ def insert_institutional(spark: SparkSession, folder: str, start: str = RANGE_ST
     stored = _existing(spark, target)
     rows = I.institutional_inserts(replies, stored, start, end)
     out = f"{target}__batch"
-    write_parquet(rows, out)
-    written = read_parquet(spark, out)
+    written = write_and_read(spark, rows, out)
     written.write.mode("append").partitionBy("da").parquet(target)
     return written
 

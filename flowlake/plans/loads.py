@@ -17,7 +17,7 @@ from flowlake.schemas import (
     TABLE_SCHEMAS,
 )
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_csv, read_parquet, write_csv, write_parquet
+from flowlake.sinks.files import read_csv, read_parquet, write_and_read, write_csv, write_parquet
 from flowlake.sources.tables import read_table
 
 # Clock of the loads, as a UTC instant.
@@ -104,8 +104,7 @@ def insert_fact_rows(validated: DataFrame, stored: DataFrame, key: list[str], da
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and read it back: later steps scan the written table instead
     of recomputing the plan, and the lineage is cut."""
-    write_parquet(df, path)
-    return read_parquet(spark, path)
+    return write_and_read(spark, df, path)
 
 
 def load_records(spark: SparkSession, records: DataFrame, stored: DataFrame, now: str = DEFAULT_NOW,
@@ -124,9 +123,9 @@ def load_records(spark: SparkSession, records: DataFrame, stored: DataFrame, now
     write_parquet(validated.filter(~F.col("accepted")), q_path)
     inserted = insert_fact_rows(validated, stored, FACT_KEY, "da", L.record_order(), FACT_COLUMNS,
                                 materialized=True)
-    write_parquet(inserted.withColumn("day", F.to_date("da")), t_path, partition_by=["day"])
-    written = read_parquet(spark, t_path).select(*FACT_COLUMNS)
-    stats = {"incoming": f"{out}/incoming"}
+    written = write_and_read(spark, inserted.withColumn("day", F.to_date("da")), t_path, ["day"]).select(
+        *FACT_COLUMNS)
+    stats = {"incoming": f"{out}/incoming", "incoming_schema": validated.schema}
     return LoadResult(written, t_path, q_path, stats)
 
 
@@ -169,12 +168,12 @@ def scrape_to_table(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) ->
     pages_path = f"{out}/pages"
     # The parsed page table feeds the load and its counters: written once, read twice.
     write_parquet(P.page_table(read_table(spark, folder, "landed_pages")), pages_path)
-    pages = read_parquet(spark, pages_path)
+    pages = read_parquet(spark, pages_path, P.page_table(read_table(spark, folder, "landed_pages")).schema)
     brokers, branches = read_table(spark, folder, "stored_brokers"), read_table(spark, folder, "stored_branches")
     records = P.flow_records_from_pages(pages, brokers, branches)
     stored = _stored_flows(spark, folder)
     result = load_records(spark, records, stored, now, out=out)
-    incoming = read_parquet(spark, result.stats["incoming"])
+    incoming = read_parquet(spark, result.stats["incoming"], result.stats["incoming_schema"])
     write_parquet(validated_load_stats(incoming, stored, materialized=True), f"{out}/load_stats")
     return result.rows
 
@@ -197,8 +196,7 @@ def load_records_by_metric(spark: SparkSession, records: DataFrame, stored: Data
                                 METRIC_FACT_COLUMNS, materialized=True)
     q_path, t_path = f"{out}/quarantine", f"{out}/stock_flow_lots"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
-    write_parquet(inserted, t_path, partition_by=["trade_date"])
-    written = read_parquet(spark, t_path).select(*METRIC_FACT_COLUMNS)
+    written = write_and_read(spark, inserted, t_path, ["trade_date"]).select(*METRIC_FACT_COLUMNS)
     return LoadResult(written, t_path, q_path)
 
 
@@ -274,8 +272,8 @@ def load_csv_rows(spark: SparkSession, rows: DataFrame, stored: DataFrame, now:
                                   [F.col("file_path"), F.col("line_no")]).select(*FACT_COLUMNS)
     q_path, t_path = f"{out}/quarantine", f"{out}/stored_flows"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
-    write_parquet(inserted.withColumn("day", F.to_date("da")), t_path, partition_by=["day"])
-    written = read_parquet(spark, t_path).select(*FACT_COLUMNS)
+    written = write_and_read(spark, inserted.withColumn("day", F.to_date("da")), t_path, ["day"]).select(
+        *FACT_COLUMNS)
     return LoadResult(written, t_path, q_path, {})
 
 
@@ -418,9 +416,7 @@ def scrape_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     from flowlake.operators.backfill import run_stats_of
     out = run_folder(spark, "scrape_to_csv")
     landed, brokers, branches = _page_inputs(spark, folder)
-    pages_path = f"{out}/pages"
-    write_parquet(P.page_rows(landed), pages_path)
-    pages = read_parquet(spark, pages_path)
+    pages = write_and_read(spark, P.page_rows(landed), f"{out}/pages")
     write_parquet(archive_pages(landed), f"{out}/raw", partition_by=["date_part"])
     write_parquet(pages.filter(F.col("status").isin("parse_error", "fetch_error"))
                   .select("url", "fetched_at", "status_code", "status", "error").distinct(), f"{out}/quarantine")

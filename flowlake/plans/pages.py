@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowlake.functions import text as T
 from flowlake.operators import pages as P
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_parquet, write_parquet
+from flowlake.sinks.files import write_and_read
 from flowlake.sources.tables import read_table
 
 
@@ -105,8 +105,7 @@ def classify_pages(spark: SparkSession, folder: str, out: str | None = None) ->
     written as three outputs under ``out`` (a fresh run folder by default)."""
     out = out or run_folder(spark, "classify_pages")
     statuses = page_table(spark, folder).select("url", "fetched_at", "status_code", "status", "error")
-    write_parquet(statuses, out, partition_by=["status"])
-    written = read_parquet(spark, out)
+    written = write_and_read(spark, statuses, out, ["status"])
     return written.select("url", "fetched_at", "status_code", "status", "error")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flowlake.operators import pages as P
 from flowlake.operators import targets as TG
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_parquet, write_parquet
+from flowlake.sinks.files import write_and_read
 from flowlake.sources.tables import read_table
 
 # The ranking page that every target points at.
@@ -70,8 +70,7 @@ def plan_targets(spark: SparkSession, folder: str, max_targets: int | None = Non
         grid = grid.filter(F.col("seq") <= max_targets)
     targets = TG.union_targets(read_target_list(spark, folder), grid)
     out = run_folder(spark, "plan_targets")
-    write_parquet(targets, out)
-    written = read_parquet(spark, out)
+    written = write_and_read(spark, targets, out)
     if written.limit(1).count() == 0:
         raise ValueError("the target list is empty")
     return written.select("seq", "url", "source")

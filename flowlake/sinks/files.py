@@ -49,6 +49,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet and read it back with the same schema (so an
+    empty result reads back as an empty table, not an error)."""
+    write_parquet(df, path, partition_by)
+    return read_parquet(spark, path, df.schema)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (
         spark.read.schema(schema).option("header", True).option("escape", '"')

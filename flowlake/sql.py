@@ -1,5 +1,135 @@
 """Reference SQL (DuckDB dialect) that states the result of some jobs straight
-from the input tables, each registered as a view under its table name. Tests
-compare the Spark job with it."""
+from the input tables, each registered as a view under its table name.
 
-ORACLE_SQL: dict[str, str] = {}
+The tests run each statement with DuckDB and compare it with the Spark job; the
+two share no code. Jobs whose rules need Big5 decoding or HTML parsing have no
+statement here and are checked against plain-Python computations instead.
+"""
+
+# Row counts of the stored tables, and the first and last loaded day.
+TABLE_COVERAGE = """
+SELECT 'stored_flows' AS table_name, count(*) AS row_count, min(da) AS first_da, max(da) AS last_da
+FROM stored_flows
+UNION ALL
+SELECT 'stored_brokers', count(*), NULL, NULL FROM stored_brokers
+UNION ALL
+SELECT 'stored_branches', count(*), NULL, NULL FROM stored_branches
+"""
+
+# One stock's flows, newest day first.
+STOCK_HISTORY = "SELECT * FROM stored_flows WHERE code = '1688 TT Equity' ORDER BY da DESC"
+
+# One branch's flows by day.
+BRANCH_HISTORY = """
+SELECT * FROM stored_flows WHERE broker_code = '9Q00' AND branch_code = '9Q00' ORDER BY da
+"""
+
+# All flows of an inclusive range of days.
+FLOWS_IN_RANGE = """
+SELECT * FROM stored_flows
+WHERE CAST(da AS DATE) BETWEEN DATE '2026-03-02' AND DATE '2026-03-06'
+"""
+
+# Branch count of each stored broker.
+BROKER_SUMMARY = """
+SELECT b.broker_code, coalesce(b.broker_name, '') AS broker_name,
+       (SELECT count(*) FROM stored_branches r WHERE r.broker_code = b.broker_code) AS branch_count
+FROM stored_brokers b
+WHERE b.broker_code IS NOT NULL AND b.broker_code <> ''
+ORDER BY b.broker_code
+"""
+
+# Every stored branch with its broker's name, ordered by codes.
+BRANCH_LISTING = """
+SELECT r.broker_code AS code1, r.branch_code_raw AS code2,
+       coalesce(b.broker_name, '') AS broker_name, coalesce(r.branch_name, '') AS branch_name,
+       coalesce(r.branch_code_raw = r.broker_code, false) AS is_broker_level
+FROM stored_branches r LEFT JOIN stored_brokers b ON b.broker_code = r.broker_code
+ORDER BY code1, code2
+"""
+
+# The stored tables as one directory.
+READ_LOOKUP_TABLES = """
+SELECT 'broker' AS kind, broker_code, '' AS branch_code_raw, coalesce(broker_name, '') AS name
+FROM stored_brokers WHERE broker_code IS NOT NULL AND broker_code <> ''
+UNION ALL
+SELECT 'branch', broker_code, branch_code_raw, coalesce(branch_name, '')
+FROM stored_branches
+WHERE broker_code IS NOT NULL AND broker_code <> '' AND branch_code_raw IS NOT NULL AND branch_code_raw <> ''
+"""
+
+# Processed CSV rows of the March 2026 date folders.
+SCAN_FLOW_CSVS = """
+SELECT * FROM flow_csv_rows
+WHERE regexp_full_match(file_path, 'data/processed/[0-9]{8}/[^/]+\\.csv')
+  AND substr(file_path, 16, 8) BETWEEN '20260301' AND '20260331'
+"""
+
+# Distinct processed files per weekday.
+OUTPUTS_PER_DAY = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS trade_date
+  FROM generate_series(DATE '2025-11-03', DATE '2026-04-10', INTERVAL 1 DAY) t(d)
+  WHERE isodow(d) <= 5
+), files AS (
+  SELECT strptime(substr(file_path, 16, 8), '%Y%m%d')::DATE AS day, count(DISTINCT file_path) AS n
+  FROM flow_csv_rows
+  WHERE regexp_full_match(file_path, 'data/processed/[0-9]{8}/[^/]+\\.csv')
+  GROUP BY 1
+)
+SELECT trade_date, coalesce(n, 0) AS outputs FROM days LEFT JOIN files ON files.day = days.trade_date
+"""
+
+# Current ledger state per day and metric.
+LEDGER_STATE = """
+WITH c AS (
+  SELECT trade_date, metric_type,
+         arg_max({'at': event_at, 'csv_count': csv_count, 'page_successes': page_successes,
+                  'non_empty_pages': non_empty_pages, 'empty_pages': empty_pages,
+                  'page_failures': page_failures, 'db_failures': db_failures,
+                  'db_rows_attempted': db_rows_attempted, 'db_rows_inserted': db_rows_inserted,
+                  'db_successes': db_successes}, (event_at, event_id)) AS s,
+         max((event_at, event_id)) AS o
+  FROM day_events WHERE kind = 'completed' GROUP BY ALL
+), f AS (
+  SELECT trade_date, metric_type, arg_max({'at': event_at, 'error': error}, (event_at, event_id)) AS s,
+         max((event_at, event_id)) AS o
+  FROM day_events WHERE kind = 'failed' GROUP BY ALL
+), k AS (SELECT DISTINCT trade_date, metric_type FROM day_events)
+SELECT k.trade_date, k.metric_type,
+       c.s['at'] AS completed_at,
+       CASE WHEN f.o IS NOT NULL AND (c.o IS NULL OR f.o > c.o) THEN f.s['at'] END AS failed_at,
+       CASE WHEN f.o IS NOT NULL AND (c.o IS NULL OR f.o > c.o) THEN f.s['error'] END AS error,
+       c.s['csv_count'] AS csv_count, c.s['page_successes'] AS page_successes,
+       c.s['non_empty_pages'] AS non_empty_pages, c.s['empty_pages'] AS empty_pages,
+       c.s['page_failures'] AS page_failures, c.s['db_failures'] AS db_failures,
+       c.s['db_rows_attempted'] AS db_rows_attempted, c.s['db_rows_inserted'] AS db_rows_inserted,
+       c.s['db_successes'] AS db_successes
+FROM k
+LEFT JOIN c ON c.trade_date = k.trade_date AND c.metric_type IS NOT DISTINCT FROM k.metric_type
+LEFT JOIN f ON f.trade_date = k.trade_date AND f.metric_type IS NOT DISTINCT FROM k.metric_type
+"""
+
+# Stock codes with the ticker suffix.
+TICKER_CODES = """
+SELECT stock_code,
+       CASE WHEN stock_code IS NULL THEN NULL
+            WHEN trim(stock_code) = '' THEN ''
+            WHEN suffix(trim(stock_code), ' TT Equity') THEN trim(stock_code)
+            ELSE trim(stock_code) || ' TT Equity' END AS ticker
+FROM (SELECT DISTINCT stock_code FROM flow_csv_rows)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "table_coverage": TABLE_COVERAGE,
+    "stock_history": STOCK_HISTORY,
+    "branch_history": BRANCH_HISTORY,
+    "flows_in_range": FLOWS_IN_RANGE,
+    "broker_summary": BROKER_SUMMARY,
+    "branch_listing": BRANCH_LISTING,
+    "read_lookup_tables": READ_LOOKUP_TABLES,
+    "scan_flow_csvs": SCAN_FLOW_CSVS,
+    "outputs_per_day": OUTPUTS_PER_DAY,
+    "ledger_state": LEDGER_STATE,
+    "ticker_codes": TICKER_CODES,
+}
