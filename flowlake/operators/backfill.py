@@ -127,8 +127,9 @@ def classify_days(runs: DataFrame, counters: DataFrame, outputs: DataFrame) -> D
     A success with page or database failures is partial."""
     names = ["non_empty_pages", "db_successes", "page_failures", "failures", "db_failures"]
     c = run_counters(counters, names)
-    joined = runs.join(c, "run_id", "left").join(
-        outputs.select(F.col("day").alias("trade_date"), "outputs"), "trade_date", "left")
+    # Outputs are counted per weekday, as outputs_per_day does; a weekend run has none.
+    weekday_outputs = outputs.filter(F.weekday("day") < 5).select(F.col("day").alias("trade_date"), "outputs")
+    joined = runs.join(c, "run_id", "left").join(weekday_outputs, "trade_date", "left")
     csv_count = F.coalesce("outputs", F.lit(0))
     non_empty = F.coalesce("non_empty_pages", "db_successes", F.lit(0))
     page_failures = F.coalesce("page_failures", "failures", F.lit(0))
