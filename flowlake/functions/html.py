@@ -118,19 +118,26 @@ def _page_udf(content: pd.Series, encoding: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"text": texts, "tables": [table_rows(t) for t in texts]})
 
 
+# The UDFs are marked nondeterministic only so that Catalyst never copies one
+# into a pushed-down filter: each page is then decoded and parsed exactly once.
+_decode_once = _decode_udf.asNondeterministic()
+_tables_once = _tables_udf.asNondeterministic()
+_page_once = _page_udf.asNondeterministic()
+
+
 def decoded_text(content: Column, encoding: Column) -> Column:
     """Text of ``content`` in ``encoding`` (string column)."""
-    return _decode_udf(content, encoding)
+    return _decode_once(content, encoding)
 
 
 def html_tables(text: Column) -> Column:
     """``array<struct<rows: array<array<string>>>>`` of the tables in ``text``."""
-    return _tables_udf(text)
+    return _tables_once(text)
 
 
 def decoded_page(content: Column, encoding: Column) -> Column:
     """``struct<text, tables>``: decoding and table extraction in one Python pass."""
-    return _page_udf(content, encoding)
+    return _page_once(content, encoding)
 
 
 # Java regex for the charset token of a header value or a page's first bytes.

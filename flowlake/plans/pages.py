@@ -64,7 +64,7 @@ def page_keys(spark: SparkSession, folder: str) -> DataFrame:
 def _table_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct pages with their tables (text dropped before the shuffle)."""
     parsed = P.parse_pages(_landed(spark, folder)).select("url", "fetched_at", "tables")
-    return P.distinct_pages(parsed.filter(F.col("tables").isNotNull()))
+    return P.distinct_pages(parsed)
 
 
 def extract_tables(spark: SparkSession, folder: str) -> DataFrame:
