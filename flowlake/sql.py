@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states the result of some jobs straight
+"""DuckDB SQL that states the result of some jobs straight
 from the input tables, each registered as a view under its table name.
 
 The tests run each statement with DuckDB and compare it with the Spark job; the
