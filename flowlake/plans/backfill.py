@@ -50,12 +50,41 @@ def late_data_retry(spark: SparkSession, folder: str, as_of: str = AS_OF, retry_
     return B.late_data_retry(ledger_state(spark, folder), as_of, retry_days)
 
 
-def plan_backfill(spark: SparkSession, folder: str, start: str = PLAN_START, end: str = HISTORY_END,
-                  **options) -> DataFrame:
+def plan_backfill_rows(spark: SparkSession, folder: str, start: str = PLAN_START, end: str = HISTORY_END,
+                       **options) -> DataFrame:
     return B.plan_backfill(spark, read_table(spark, folder, "day_events"),
                            read_table(spark, folder, "flow_csv_rows"), start, end, **options)
 
 
+def plan_backfill(spark: SparkSession, folder: str, start: str = PLAN_START, end: str = HISTORY_END,
+                  now: str = "2026-04-11 00:00:00", out: str | None = None, **options) -> DataFrame:
+    """An action per weekday and metric. Days skipped for existing output are
+    recorded as completed: the events are appended to a new ledger segment under
+    ``out`` (earlier events are never rewritten)."""
+    out = out or run_folder(spark, "plan_backfill")
+    plan = write_and_read(spark, plan_backfill_rows(spark, folder, start, end, **options), f"{out}/plan")
+    events = read_table(spark, folder, "day_events")
+    write_parquet(skip_existing_events(plan, events, now), f"{out}/day_events")
+    return plan
+
+
+def skip_existing_events(plan: DataFrame, events: DataFrame, now: str) -> DataFrame:
+    """Ledger events that record each skip_existing day and metric as completed."""
+    base = events.agg(F.max("event_id").alias("_m"))
+    skipped = plan.filter(F.col("action") == "skip_existing").join(base, how="left")
+    # One row per skipped day and metric: the numbering window is bounded by the calendar.
+    event_id = F.coalesce("_m", F.lit(0)) + F.row_number().over(Window.orderBy("trade_date", "metric_type"))
+    return skipped.select(
+        event_id.cast("bigint").alias("event_id"), "trade_date", "metric_type",
+        F.lit("completed").alias("kind"), T.utc_instant(now).alias("event_at"), F.lit(0).alias("exit_code"),
+        F.lit("skip_existing").alias("source"),
+        *[F.lit(None).cast("bigint").alias(c) for c in
+          ["csv_count", "page_successes", "non_empty_pages", "empty_pages", "page_failures", "db_failures",
+           "db_rows_attempted", "db_rows_inserted", "db_successes"]],
+        F.lit(None).cast("string").alias("error"),
+    ).select(*events.columns)
+
+
 def _latest_day_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     runs = read_table(spark, folder, "run_logs")
     latest = B.latest_run_per_day(runs)
@@ -64,7 +93,7 @@ def _latest_day_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return B.backfill_summary(plan_backfill(spark, folder), _latest_day_outcomes(spark, folder))
+    return B.backfill_summary(plan_backfill_rows(spark, folder), _latest_day_outcomes(spark, folder))
 
 
 def no_data_cutoff(spark: SparkSession, folder: str, start: str = HISTORY_START, end: str = HISTORY_END,
@@ -110,19 +139,14 @@ def backfill_days(spark: SparkSession, folder: str, start: str = PLAN_START, end
     """
     out = run_folder(spark, "backfill_days")
     events = read_table(spark, folder, "day_events")
-    plan = plan_backfill(spark, folder, start, end)
-    plan = write_and_read(spark, plan, f"{out}/plan")
+    plan = write_and_read(spark, plan_backfill_rows(spark, folder, start, end), f"{out}/plan")
     todo = plan.filter(F.col("action").isin("fetch", "retry_empty"))
     pages = P.page_table(read_table(spark, folder, "landed_pages"))
     results = day_results(pages).join(todo.select("trade_date", "metric_type"), ["trade_date", "metric_type"], "right")
     results = results.withColumn("outcome", F.coalesce("outcome", F.lit("failed")))
-    base_id = events.agg(F.max("event_id").alias("_m"))
     ts = T.utc_instant(now)
-    ran = results.join(base_id, how="left").select(
-        # One row per planned day and metric: the window is bounded by the calendar.
-        (F.coalesce("_m", F.lit(0)) + F.row_number().over(
-            Window.orderBy("trade_date", "metric_type"))).alias("event_id"),
-        "trade_date", "metric_type",
+    ran = results.select(
+        F.lit(None).cast("bigint").alias("event_id"), "trade_date", "metric_type",
         F.when(F.col("outcome") == "failed", "failed").otherwise("completed").alias("kind"),
         ts.alias("event_at"), F.when(F.col("outcome") == "failed", 1).otherwise(0).alias("exit_code"),
         F.lit("backfill_days").alias("source"), F.lit(None).cast("bigint").alias("csv_count"),
@@ -134,17 +158,13 @@ def backfill_days(spark: SparkSession, folder: str, start: str = PLAN_START, end
           ["db_failures", "db_rows_attempted", "db_rows_inserted", "db_successes"]],
         F.when(F.col("outcome") == "failed", F.lit("no page with data")).alias("error"),
     )
-    existing = plan.filter(F.col("action") == "skip_existing").select(
-        "trade_date", "metric_type", F.lit("completed").alias("kind"))
-    skipped = existing.select(
-        F.lit(None).cast("bigint").alias("event_id"), "trade_date", "metric_type", "kind",
-        ts.alias("event_at"), F.lit(0).alias("exit_code"), F.lit("skip_existing").alias("source"),
-        *[F.lit(None).cast("bigint").alias(c) for c in
-          ["csv_count", "page_successes", "non_empty_pages", "empty_pages", "page_failures", "db_failures",
-           "db_rows_attempted", "db_rows_inserted", "db_successes"]],
-        F.lit(None).cast("string").alias("error"),
-    )
-    new_events = ran.unionByName(skipped.select(*ran.columns))
+    skipped = skip_existing_events(plan, events, now)
+    unnumbered = ran.select(*events.columns).unionByName(skipped).drop("event_id")
+    base_id = events.agg(F.max("event_id").alias("_m"))
+    # One row per planned day and metric: the numbering window is bounded by the calendar.
+    order = Window.orderBy("trade_date", "metric_type", "source")
+    new_events = unnumbered.join(base_id, how="left").withColumn(
+        "event_id", (F.coalesce("_m", F.lit(0)) + F.row_number().over(order)).cast("bigint"))
     written_events = write_and_read(spark, new_events.select(*events.columns), f"{out}/new_events")
     ledger = write_and_read(spark, B.fold_ledger(events.unionByName(written_events)), f"{out}/ledger")
     o = F.col("outcome")

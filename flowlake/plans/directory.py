@@ -25,10 +25,10 @@ def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def read_branch_codes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Typed branch-code rows; rows missing a code are written to a quarantine."""
+    """Typed branch-code rows; rows missing a code are written, with their file
+    and line, to a quarantine under ``out`` (a fresh run folder by default)."""
     good, bad = D.read_branch_codes(read_table(spark, folder, "branch_rows"))
-    if out is not None:
-        write_parquet(bad, f"{out}/quarantine")
+    write_parquet(bad, f"{out or run_folder(spark, 'read_branch_codes')}/quarantine")
     return good
 
 
@@ -42,9 +42,11 @@ def branch_code_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return bad
 
 
-def read_lookup_script(spark: SparkSession, folder: str) -> DataFrame:
-    """Directory rows of every script snapshot."""
-    rows, _ = D.read_lookup_script(read_table(spark, folder, "lookup_scripts"))
+def read_lookup_script(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Directory rows of every script snapshot; snapshots without the broker list
+    are written to an error report under ``out`` (a fresh run folder by default)."""
+    rows, errors = D.read_lookup_script(read_table(spark, folder, "lookup_scripts"))
+    write_parquet(errors, f"{out or run_folder(spark, 'read_lookup_script')}/errors")
     return rows
 
 
@@ -87,9 +89,18 @@ def branch_listing(spark: SparkSession, folder: str) -> DataFrame:
     return D.branch_listing(*_stored(spark, folder))
 
 
-def check_branch_parents(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV branch pairs, accepted when the broker is stored; orphans are rejected."""
-    return D.check_branch_parents(read_branch_code_rows(spark, folder), read_table(spark, folder, "stored_brokers"))
+def check_branch_parents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """CSV branch pairs, accepted when the broker is stored; orphans are rejected.
+
+    The pairs are written under ``out`` (a fresh run folder by default) with a
+    one-row report of accepted and rejected counts.
+    """
+    out = out or run_folder(spark, "check_branch_parents")
+    checked = write_and_read(spark, D.check_branch_parents(
+        read_branch_code_rows(spark, folder), read_table(spark, folder, "stored_brokers")), f"{out}/pairs")
+    write_parquet(checked.agg(F.count_if("accepted").alias("accepted"),
+                              F.count_if(~F.col("accepted")).alias("rejected_orphans")), f"{out}/report")
+    return checked
 
 
 def orphan_count(checked: DataFrame) -> int:
@@ -106,11 +117,19 @@ def branch_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return D.branch_dimension(latest_snapshot(spark, folder))
 
 
-def insert_directory(spark: SparkSession, folder: str, fetched_at: str = DEFAULT_NOW) -> DataFrame:
-    """Snapshot brokers, then branches, that are not stored yet (a dry run: nothing is written)."""
+def insert_directory_rows(spark: SparkSession, folder: str, fetched_at: str = DEFAULT_NOW) -> DataFrame:
+    """Snapshot brokers, then branches, that are not stored yet (nothing is written)."""
     return L.insert_directory(latest_snapshot(spark, folder), *_stored(spark, folder), T.utc_instant(fetched_at))
 
 
+def insert_directory(spark: SparkSession, folder: str, fetched_at: str = DEFAULT_NOW,
+                     dry_run: bool = False) -> DataFrame:
+    """Append the latest snapshot's new brokers, then its new branches, and return
+    them; the counters are written beside the tables. ``dry_run`` returns the
+    rows without writing anything."""
+    return refresh_directory_load(spark, folder, fetched_at, dry_run=dry_run).rows
+
+
 @dataclass
 class DirectoryLoad:
     """Outcome of a directory load: where the tables went and the counters."""
@@ -173,6 +192,7 @@ def refresh_directory_load(spark: SparkSession, folder: str, fetched_at: str = D
         "branches_inserted": written.filter(F.col("kind") == "branch").count(),
         "skipped_blank": blank, "entries": all_entries, "dry_run": False,
     }
+    spark.createDataFrame([tuple(totals.values())], list(totals)).write.parquet(f"{out}/report")
     return DirectoryLoad(written, b_path, r_path, totals)
 
 
@@ -181,11 +201,19 @@ def refresh_directory(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_directory_load(spark, folder).rows
 
 
-def upsert_directory(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
-    """The whole broker and branch tables after overwriting names from the latest snapshot."""
+def upsert_directory_rows(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """The whole broker and branch tables after overwriting names from the latest
+    snapshot (nothing is written)."""
     return L.upsert_directory(latest_snapshot(spark, folder), *_stored(spark, folder), T.utc_instant(now))
 
 
+def upsert_directory(spark: SparkSession, folder: str, now: str = DEFAULT_NOW, brokers_only: bool = False,
+                     dry_run: bool = False) -> DataFrame:
+    """Replace the broker and branch tables with the upserted snapshot and return
+    the new tables; ``brokers_only`` and ``dry_run`` as in ``overwrite_directory_load``."""
+    return overwrite_directory_load(spark, folder, now, brokers_only=brokers_only, dry_run=dry_run).rows
+
+
 def overwrite_directory_load(spark: SparkSession, folder: str, now: str = DEFAULT_NOW,
                              brokers_only: bool = False, dry_run: bool = False,
                              out: str | None = None) -> DirectoryLoad:

@@ -72,9 +72,12 @@ def conform_schema(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) ->
     return conform_records(_records(spark, folder), now)
 
 
-def validate_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted and rejected conformed rows, with the first failed check."""
-    v = L.with_validation(conform_schema(spark, folder))
+def validate_flows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Accepted and rejected conformed rows, with the first failed check; the
+    rejected rows are written to a quarantine under ``out``."""
+    out = out or run_folder(spark, "validate_flows")
+    v = stage(spark, L.with_validation(conform_schema(spark, folder)), f"{out}/checked")
+    write_parquet(v.filter(~F.col("accepted")), f"{out}/quarantine")
     return v.select("source_url", "fetched_ts", "rank_side", "rank_order", "accepted", "reject_reason")
 
 
@@ -125,7 +128,14 @@ def load_records(spark: SparkSession, records: DataFrame, stored: DataFrame, now
                                 materialized=True)
     written = write_and_read(spark, inserted.withColumn("day", F.to_date("da")), t_path, ["day"]).select(
         *FACT_COLUMNS)
-    stats = {"incoming": f"{out}/incoming", "incoming_schema": validated.schema}
+    counts = validated.agg(F.count_if("accepted").alias("rows_attempted"),
+                           F.count_if(~F.col("accepted")).alias("rows_rejected")).first()
+    stats = {"incoming": f"{out}/incoming", "incoming_schema": validated.schema,
+             "rows_attempted": counts.rows_attempted, "rows_rejected": counts.rows_rejected,
+             "rows_inserted": written.count()}
+    spark.createDataFrame([(stats["rows_attempted"], stats["rows_rejected"], stats["rows_inserted"])],
+                          "rows_attempted bigint, rows_rejected bigint, rows_inserted bigint") \
+        .write.parquet(f"{out}/report")
     return LoadResult(written, t_path, q_path, stats)
 
 
@@ -274,7 +284,10 @@ def load_csv_rows(spark: SparkSession, rows: DataFrame, stored: DataFrame, now:
     write_parquet(validated.filter(~F.col("accepted")), q_path)
     written = write_and_read(spark, inserted.withColumn("day", F.to_date("da")), t_path, ["day"]).select(
         *FACT_COLUMNS)
-    return LoadResult(written, t_path, q_path, {})
+    stats = {"rows_read": rows.count(), "rows_inserted": written.count()}
+    spark.createDataFrame([(stats["rows_read"], stats["rows_inserted"])],
+                          "rows_read bigint, rows_inserted bigint").write.parquet(f"{out}/report")
+    return LoadResult(written, t_path, q_path, stats)
 
 
 def load_flow_csvs(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:

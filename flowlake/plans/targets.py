@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flowlake.operators import pages as P
 from flowlake.operators import targets as TG
 from flowlake.session import run_folder
-from flowlake.sinks.files import write_and_read
+from flowlake.sinks.files import write_and_read, write_parquet
 from flowlake.sources.tables import read_table
 
 # The ranking page that every target points at.
@@ -18,7 +18,15 @@ GRID_START = "2026-03-30"
 GRID_END = "2026-04-10"
 
 
-def read_target_list(spark: SparkSession, folder: str) -> DataFrame:
+def read_target_list(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """URLs of the target files; files that are not valid JSON are written to an
+    error report under ``out`` (a fresh run folder by default)."""
+    good, bad = TG.read_target_list(read_table(spark, folder, "target_lists"))
+    write_parquet(bad, f"{out or run_folder(spark, 'read_target_list')}/errors")
+    return good
+
+
+def target_list_urls(spark: SparkSession, folder: str) -> DataFrame:
     good, _ = TG.read_target_list(read_table(spark, folder, "target_lists"))
     return good
 
@@ -31,7 +39,7 @@ def target_list_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """Each target URL once, at its first (list_id, position)."""
-    return TG.keep_first(read_target_list(spark, folder), "url", ["list_id", "position"]).select(
+    return TG.keep_first(target_list_urls(spark, folder), "url", ["list_id", "position"]).select(
         "url", "list_id", "position")
 
 
@@ -58,7 +66,7 @@ def limit_targets(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
 
 
 def union_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return TG.union_targets(read_target_list(spark, folder), target_grid(spark, folder))
+    return TG.union_targets(target_list_urls(spark, folder), target_grid(spark, folder))
 
 
 def plan_targets(spark: SparkSession, folder: str, max_targets: int | None = None) -> DataFrame:
@@ -68,7 +76,7 @@ def plan_targets(spark: SparkSession, folder: str, max_targets: int | None = Non
     grid = target_grid(spark, folder)
     if max_targets is not None:
         grid = grid.filter(F.col("seq") <= max_targets)
-    targets = TG.union_targets(read_target_list(spark, folder), grid)
+    targets = TG.union_targets(target_list_urls(spark, folder), grid)
     out = run_folder(spark, "plan_targets")
     written = write_and_read(spark, targets, out)
     if written.limit(1).count() == 0:
