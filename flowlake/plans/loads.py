@@ -3,6 +3,7 @@ flow CSV output by trade date, and the raw page archive."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from flowlake.schemas import (
     TABLE_SCHEMAS,
 )
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_csv, read_parquet, write_and_read, write_csv, write_parquet
+from flowlake.sinks.files import (
+    overwrite_csv_partitions, path_exists, read_csv, read_parquet, write_and_read, write_csv, write_parquet,
+)
 from flowlake.sources.tables import read_table
 
 # Clock of the loads, as a UTC instant.
@@ -366,11 +369,36 @@ def latest_page_records(pages: DataFrame, brokers: DataFrame, branches: DataFram
     return P.flow_records_from_pages(latest, brokers, branches, extra=("date_part", "slug"))
 
 
+def publish_flow_csv(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
+    """Write flow records into the CSV folder ``target`` (one sub-folder per trade
+    date), replacing only the pages written again.
+
+    A date that receives new pages is rebuilt from the new pages plus the rows
+    of its other pages already stored; dates without new pages are not touched.
+    The rebuilt dates are staged in a separate folder first, so the target is
+    never read and overwritten by the same job. Returns the rows of this run.
+    """
+    new = records.select(*FLOW_COLUMNS, "slug", "date_part")
+    merged = new
+    if path_exists(spark, target):
+        old = read_csv(spark, target, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
+        touched = new.select("date_part").distinct()
+        rewritten = new.select("date_part", "slug").distinct()
+        kept = old.join(touched, "date_part", "left_semi").join(rewritten, ["date_part", "slug"], "left_anti")
+        merged = new.unionByName(kept)
+    staging = f"{target.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
+    write_csv(merged, staging, partition_by=["date_part"])
+    staged = read_csv(spark, staging, WRITTEN_FLOW_SCHEMA)
+    overwrite_csv_partitions(staged.select(*FLOW_COLUMNS, "slug", "date_part"), target, ["date_part"])
+    written = read_csv(spark, target, WRITTEN_FLOW_SCHEMA)
+    return written.join(new.select("date_part", "slug").distinct(), ["date_part", "slug"], "left_semi") \
+        .select(*FLOW_COLUMNS, "date_part", "slug")
+
+
 def write_flow_csv_rows(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Write records as CSV (header, 26 columns in order, then slug), one folder
-    per trade date; returns the rows read back from the files."""
-    write_csv(records.select(*FLOW_COLUMNS, "slug", "date_part"), out, partition_by=["date_part"])
-    return read_csv(spark, out, FLOW_CSV_SCHEMA).select(*FLOW_COLUMNS, "date_part", "slug")
+    per trade date; returns the rows read back with the date folder as text."""
+    return publish_flow_csv(spark, records, out)
 
 
 def _page_inputs(spark: SparkSession, folder: str):
@@ -378,11 +406,15 @@ def _page_inputs(spark: SparkSession, folder: str):
     return landed, read_table(spark, folder, "stored_brokers"), read_table(spark, folder, "stored_branches")
 
 
-def write_flow_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Flow CSVs of the latest fetch of each page key, grouped by trade date."""
+def write_flow_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Flow CSVs of the latest fetch of each page key, grouped by trade date.
+
+    With an existing ``target`` folder, only the pages written again are
+    replaced; by default the output goes to a fresh run folder.
+    """
     landed, brokers, branches = _page_inputs(spark, folder)
     records = latest_page_records(P.page_rows(landed), brokers, branches)
-    return write_flow_csv_rows(spark, records, run_folder(spark, "write_flow_csv"))
+    return publish_flow_csv(spark, records, target or f"{run_folder(spark, 'write_flow_csv')}/processed")
 
 
 def archive_pages(landed: DataFrame) -> DataFrame:

@@ -42,6 +42,25 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def overwrite_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    (
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .option("header", True).option("escape", '"').option("encoding", "UTF-8")
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timestampNTZFormat", CSV_NTZ_FORMAT)
+        .partitionBy(*partition_by).csv(path)
+    )
+    return path
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -103,3 +103,22 @@ def test_page_table_does_not_depend_on_partitioning(spark, small):
     a = P.page_table(landed).select("url", "fetched_at", "status").collect()
     b = P.page_table(landed.repartition(7)).select("url", "fetched_at", "status").collect()
     assert Counter(a) == Counter(b)
+
+
+def test_rerun_replaces_only_pages_written_again(spark, small):
+    from flowlake.plans.pages import page_table
+    from flowlake.operators import pages as Pg
+    landed, brokers, branches = loads._page_inputs(spark, small)
+    records = loads.latest_page_records(Pg.page_rows(landed), brokers, branches)
+    target = f"{tempfile.mkdtemp(prefix='csv-')}/processed"
+    first = loads.publish_flow_csv(spark, records, target)
+    n_first = first.count()
+    # Rewrite one page with only its first rank row: that page shrinks, the others stay.
+    one = records.select("slug", "date_part").distinct().orderBy("slug").first()
+    page = records.filter((F.col("slug") == one.slug) & (F.col("date_part") == one.date_part))
+    n_page = page.count()
+    loads.publish_flow_csv(spark, page.filter(F.col("rank_order") == 1), target)
+    after = loads.read_csv(spark, target, loads.WRITTEN_FLOW_SCHEMA)
+    kept_page = after.filter((F.col("slug") == one.slug) & (F.col("date_part") == one.date_part)).count()
+    assert kept_page == page.filter(F.col("rank_order") == 1).count()
+    assert after.count() == n_first - n_page + kept_page
