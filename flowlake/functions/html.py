@@ -11,6 +11,8 @@ column expression in ``flowlake.operators.pages``.
 from __future__ import annotations
 
 import codecs
+import html
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -70,18 +72,107 @@ class _TableRows(HTMLParser):
             self._cell.append(data)
 
 
-def table_rows(text: str | None) -> list[dict] | None:
+# Markup made only of plain start and end tags, comments and text can be read
+# with one regular expression; anything else (declarations, processing
+# instructions, a '<' that opens no tag, an unclosed comment) goes to the full
+# HTML parser. Both give the same tables for the markup the fast path accepts.
+_ANY_TAG = re.compile(
+    r"<!--.*?-->"
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+# One pass over the tokens that matter: comments, raw-text elements (script and
+# style, whose content is kept as it is), and the tags that open or close
+# tables, rows and cells. Other tags are removed from cell text.
+_TOKENS = re.compile(
+    r"<!--.*?-->"
+    r"|<(script|style)(?=[\t\n\f\r />])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(.*?)</\1\s*>"
+    r"|<(/?)(table|tr|td|th)(?=[\t\n\f\r />])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S | re.I,
+)
+_ODD_MARKUP = re.compile(
+    r"<(?![a-zA-Z/]|!--)|</(?![a-zA-Z])|<!--(?!.*?-->)|<(?:script|style)\b[^>]*/>", re.S | re.I)
+
+
+def _cell_text(chunk: str) -> str:
+    if "<" in chunk:
+        chunk = _ANY_TAG.sub("", chunk)
+    return html.unescape(chunk) if "&" in chunk else chunk
+
+
+def _fast_tables(text: str) -> list[list[list[list[str]]]] | None:
+    """The tables of ``text`` by regular-expression tokenizing, or None when the
+    markup needs the full parser."""
+    if _ODD_MARKUP.search(text):
+        return None
+    lowered = text.lower()
+    raw_blocks = lowered.count("<script") + lowered.count("<style")
+    if raw_blocks != lowered.count("</script") + lowered.count("</style"):
+        return None
+    tables: list = []
+    open_tables: list[int] = []
+    row = cell = None
+    pos = 0
+    for m in _TOKENS.finditer(text):
+        start = m.start()
+        if cell is not None and start > pos:
+            cell.append(_cell_text(text[pos:start]))
+        pos = m.end()
+        raw_tag, raw, slash, tag, attrs = m.groups()
+        if raw_tag is not None:
+            raw_blocks -= 1
+            if cell is not None and raw:
+                cell.append(raw)
+            continue
+        if tag is None:
+            continue
+        tag = tag.lower()
+        self_closing = bool(attrs) and attrs.rstrip().endswith("/")
+        if not slash:
+            if tag == "td" or tag == "th":
+                if open_tables and row is not None:
+                    cell = []
+                    row.append(cell)
+            elif tag == "tr":
+                if open_tables:
+                    row = []
+                    tables[open_tables[-1]].append(row)
+            else:
+                open_tables.append(len(tables))
+                tables.append([])
+        if slash or self_closing:
+            if tag == "td" or tag == "th":
+                cell = None
+            elif tag == "tr":
+                row = None
+            elif open_tables:
+                open_tables.pop()
+    if raw_blocks:
+        return None
+    if cell is not None and pos < len(text):
+        cell.append(_cell_text(text[pos:]))
+    return tables
+
+
+def _parsed_tables(text: str) -> list[list[list[list[str]]]]:
+    parser = _TableRows()
+    parser.feed(text)
+    parser.close()
+    return parser.tables
+
+
+def table_rows(text: str | None, fast: bool = True) -> list[dict] | None:
     """Tables of one HTML text as ``[{"rows": [[cell, ...], ...]}, ...]``."""
     if text is None:
         return None
     if "<" not in text:
         return []
-    parser = _TableRows()
-    parser.feed(text)
-    parser.close()
+    tables = _fast_tables(text) if fast else None
+    if tables is None:
+        tables = _parsed_tables(text)
     return [
         {"rows": [[_squash("".join(cell)) for cell in row] for row in table]}
-        for table in parser.tables
+        for table in tables
     ]
 
 

@@ -379,20 +379,22 @@ def publish_flow_csv(spark: SparkSession, records: DataFrame, target: str) -> Da
     never read and overwritten by the same job. Returns the rows of this run.
     """
     new = records.select(*FLOW_COLUMNS, "slug", "date_part")
-    merged = new
-    if path_exists(spark, target):
-        old = read_csv(spark, target, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
-        touched = new.select("date_part").distinct()
-        rewritten = new.select("date_part", "slug").distinct()
-        kept = old.join(touched, "date_part", "left_semi").join(rewritten, ["date_part", "slug"], "left_anti")
-        merged = new.unionByName(kept)
+    if not path_exists(spark, target):
+        # A new folder: nothing to keep, written once.
+        write_csv(new, target, partition_by=["date_part"])
+        return read_csv(spark, target, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "date_part", "slug")
     staging = f"{target.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
-    write_csv(merged, staging, partition_by=["date_part"])
-    staged = read_csv(spark, staging, WRITTEN_FLOW_SCHEMA)
-    overwrite_csv_partitions(staged.select(*FLOW_COLUMNS, "slug", "date_part"), target, ["date_part"])
-    written = read_csv(spark, target, WRITTEN_FLOW_SCHEMA)
-    return written.join(new.select("date_part", "slug").distinct(), ["date_part", "slug"], "left_semi") \
-        .select(*FLOW_COLUMNS, "date_part", "slug")
+    write_csv(new, staging, partition_by=["date_part"])
+    new = read_csv(spark, staging, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
+    old = read_csv(spark, target, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
+    touched = new.select("date_part").distinct()
+    rewritten = new.select("date_part", "slug").distinct()
+    kept = old.join(touched, "date_part", "left_semi").join(rewritten, ["date_part", "slug"], "left_anti")
+    merged_path = f"{staging}-merged"
+    write_csv(new.unionByName(kept), merged_path, partition_by=["date_part"])
+    merged = read_csv(spark, merged_path, WRITTEN_FLOW_SCHEMA)
+    overwrite_csv_partitions(merged.select(*FLOW_COLUMNS, "slug", "date_part"), target, ["date_part"])
+    return new.select(*FLOW_COLUMNS, "date_part", "slug")
 
 
 def write_flow_csv_rows(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
