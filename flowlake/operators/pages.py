@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flowlake.functions import text as T
 from flowlake.functions.html import decoded_page, decoded_text, page_encoding
 from flowlake.operators.names import resolve_flow_names
+from flowlake.operators.parallel import spread
 
 PAGE_ID = ["url", "fetched_at"]
 
@@ -59,18 +60,9 @@ def decode_pages(landed: DataFrame) -> DataFrame:
 
 
 def spread_pages(landed: DataFrame) -> DataFrame:
-    """Landed rows spread over at least the cluster's default parallelism.
-
-    Parsing runs in Python per task, so a table stored in a few large row groups
-    would otherwise be parsed by a few tasks. Large inputs already arrive in many
-    splits and are left alone (no shuffle of the raw bytes). When a shuffle is
-    needed, it hashes on (url, fetched_at), so the later de-duplication by that
-    key finds its input already partitioned and adds no exchange.
-    """
-    parallelism = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() >= parallelism:
-        return landed
-    return landed.repartition(parallelism, *PAGE_ID)
+    """Landed rows spread over the cluster before parsing, hashed on (url,
+    fetched_at) so the later de-duplication by that key adds no exchange."""
+    return spread(landed, *PAGE_ID)
 
 
 def decode_pages_all(landed: DataFrame) -> DataFrame:

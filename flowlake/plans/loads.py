@@ -6,13 +6,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from flowlake.functions import text as T
 from flowlake.operators import loading as L
 from flowlake.operators import pages as P
+from flowlake.operators.parallel import spread
 from flowlake.schemas import (
     FACT_COLUMNS, FACT_KEY, FLOW_COLUMNS, FLOW_RECORD_SCHEMA, METRIC_FACT_COLUMNS, METRIC_FACT_KEY,
     TABLE_SCHEMAS,
@@ -124,18 +125,19 @@ def load_records(spark: SparkSession, records: DataFrame, stored: DataFrame, now
     """
     out = out or run_folder(spark, "insert_flows")
     incoming = conform_records(L.one_day_lookback(_lots_records(records)), now)
-    validated = stage(spark, L.with_validation(incoming), f"{out}/incoming")
+    # The counters are observed while the rows are written: no extra pass.
+    seen, added = Observation("incoming"), Observation("inserted")
+    checked = L.with_validation(incoming).observe(
+        seen, F.count_if("accepted").alias("rows_attempted"), F.count_if(~F.col("accepted")).alias("rows_rejected"))
+    validated = stage(spark, checked, f"{out}/incoming")
     q_path, t_path = f"{out}/quarantine", f"{out}/stored_flows"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
     inserted = insert_fact_rows(validated, stored, FACT_KEY, "da", L.record_order(), FACT_COLUMNS,
-                                materialized=True)
-    written = write_and_read(spark, inserted.withColumn("day", F.to_date("da")), t_path, ["day"]).select(
-        *FACT_COLUMNS)
-    counts = validated.agg(F.count_if("accepted").alias("rows_attempted"),
-                           F.count_if(~F.col("accepted")).alias("rows_rejected")).first()
-    stats = {"incoming": f"{out}/incoming", "incoming_schema": validated.schema,
-             "rows_attempted": counts.rows_attempted, "rows_rejected": counts.rows_rejected,
-             "rows_inserted": written.count()}
+                                materialized=True).observe(added, F.count(F.lit(1)).alias("rows_inserted"))
+    # One task per day writes that day's new rows: one file per day partition.
+    by_day = inserted.withColumn("day", F.to_date("da")).repartition("day")
+    written = write_and_read(spark, by_day, t_path, ["day"]).select(*FACT_COLUMNS)
+    stats = {"incoming": f"{out}/incoming", "incoming_schema": validated.schema, **seen.get, **added.get}
     spark.createDataFrame([(stats["rows_attempted"], stats["rows_rejected"], stats["rows_inserted"])],
                           "rows_attempted bigint, rows_rejected bigint, rows_inserted bigint") \
         .write.parquet(f"{out}/report")
@@ -275,19 +277,23 @@ def load_csv_rows(spark: SparkSession, rows: DataFrame, stored: DataFrame, now:
                   out: str | None = None) -> LoadResult:
     """Bulk reload of processed CSV rows: lots rows of single-day pages, lenient
     numbers, ticker codes, insert-if-absent with the earliest file and line winning."""
+    out = out or run_folder(spark, "load_flow_csvs")
+    read, added = Observation("read"), Observation("inserted")
+    rows = spread(rows).observe(read, F.count(F.lit(1)).alias("rows_read"))
     lots = rows.filter(F.col("metric_type") == "lots")
     lots = lots.filter(F.col("lookback_days").isNull() | (F.col("lookback_days") == "1"))
-    out = out or run_folder(spark, "load_flow_csvs")
     validated = stage(spark, L.with_validation(conform_csv_rows(lots, now)), f"{out}/incoming")
     accepted = validated.filter("accepted")
     fresh = L.absent_rows(accepted, stored, FACT_KEY, "da", materialized=True)
     inserted = L.earliest_per_key(fresh.select(*FACT_COLUMNS, "file_path", "line_no"), FACT_KEY,
-                                  [F.col("file_path"), F.col("line_no")]).select(*FACT_COLUMNS)
+                                  [F.col("file_path"), F.col("line_no")]).select(*FACT_COLUMNS).observe(
+        added, F.count(F.lit(1)).alias("rows_inserted"))
     q_path, t_path = f"{out}/quarantine", f"{out}/stored_flows"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
-    written = write_and_read(spark, inserted.withColumn("day", F.to_date("da")), t_path, ["day"]).select(
-        *FACT_COLUMNS)
-    stats = {"rows_read": rows.count(), "rows_inserted": written.count()}
+    # One task per day writes that day's new rows: one file per day partition.
+    by_day = inserted.withColumn("day", F.to_date("da")).repartition("day")
+    written = write_and_read(spark, by_day, t_path, ["day"]).select(*FACT_COLUMNS)
+    stats = {**read.get, **added.get}
     spark.createDataFrame([(stats["rows_read"], stats["rows_inserted"])],
                           "rows_read bigint, rows_inserted bigint").write.parquet(f"{out}/report")
     return LoadResult(written, t_path, q_path, stats)
@@ -313,7 +319,7 @@ QUANTITY_COLUMNS = ["buy_lots", "sell_lots", "net_lots", "buy_amount", "sell_amo
 
 def clean_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """Each quantity cell of the processed rows under the four parsing modes."""
-    rows = read_table(spark, folder, "flow_csv_rows")
+    rows = spread(read_table(spark, folder, "flow_csv_rows"))
     cells = rows.select(
         "file_path", "line_no",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value_text"))
