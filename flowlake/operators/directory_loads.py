@@ -82,8 +82,9 @@ def upsert_directory(snapshot_rows: DataFrame, brokers: DataFrame, branches: Dat
     if brokers_only:
         stored = stored.filter(F.col("kind") == "broker")
     key = ["kind", "broker_code", "branch_code_raw"]
-    s = stored.select(*key, *[F.col(c).alias(f"_s_{c}") for c in
-                              ["branch_code", "name", "is_broker_level", "fetched_at", "created_at"]])
+    s = stored.select(*key, F.lit(True).alias("_stored"), *[F.col(c).alias(f"_s_{c}") for c in
+                                                            ["branch_code", "name", "is_broker_level", "fetched_at",
+                                                             "created_at"]])
     i = incoming.select(*key, F.lit(True).alias("_hit"), *[F.col(c).alias(f"_i_{c}") for c in
                                                            ["branch_code", "name", "is_broker_level", "fetched_at"]])
     joined = s.join(i, key, "full_outer")
@@ -94,7 +95,7 @@ def upsert_directory(snapshot_rows: DataFrame, brokers: DataFrame, branches: Dat
 
     return joined.select(
         *key, pick("branch_code"), pick("name"), pick("is_broker_level"), pick("fetched_at"),
-        F.when(hit, F.coalesce(F.col("_s_created_at"), now)).otherwise(F.col("_s_created_at")).alias("created_at"),
+        F.when(F.col("_stored").isNull(), now).otherwise(F.col("_s_created_at")).alias("created_at"),
     )
 
 
