@@ -136,3 +136,58 @@ def test_keep_first_and_limit(spark, folder):
     assert {tuple(r) for r in targets.keep_first(spark, folder).collect()} == set(first.values())
     grid = {tuple(r) for r in targets.target_grid(spark, folder).collect()}
     assert {tuple(r) for r in targets.limit_targets(spark, folder).collect()} == {g for g in grid if g[0] <= 500}
+
+
+def _conformed(folder):
+    rows = []
+    # An identical repeated landed row is one page: its records count once.
+    unique = {(r["source_url"], r["fetched_at"], r["rank_side"], r["rank_order"]): r for r in brute.flow_records(folder)}
+    for r in unique.values():
+        d = r["trade_date"]
+        rows.append({
+            "da": dt.datetime(d.year, d.month, d.day) if d else None, "code": brute.ticker(r["stock_code"]),
+            "cname": r["stock_name"], "broker_code": r["broker_code"], "branch_code": r["branch_code"],
+            "branch_code_raw": r["branch_code_raw"], "broker_name": r["broker_name"],
+            "branch_name": r["branch_name"], "buy_lots": r["buy_lots"], "sell_lots": r["sell_lots"],
+            "net_lots": r["net_lots"], "source_url": r["source_url"], "fetched_at": r["fetched_at"],
+            "created_at": NOW, "fetched_ts": r["fetched_at"], "rank_side": r["rank_side"],
+            "rank_order": r["rank_order"], "metric_type": r["metric_type"], "lookback_days": r["lookback_days"],
+        })
+    return rows
+
+
+def _accepted(row):
+    return not brute._reject(row, ["da", "broker_code", "branch_code"], ["code", "cname"],
+                             ["code", "cname", "broker_code", "branch_code"])
+
+
+def test_conform_and_validate(spark, folder):
+    rows = _conformed(folder)
+    cols = [c for c in loads.FACT_CONFORM_SCHEMA.fieldNames()]
+    want = {tuple(r[c] for c in cols) for r in rows}
+    assert {tuple(r) for r in loads.conform_schema(spark, folder).collect()} == want
+    want = {(r["source_url"], r["fetched_ts"], r["rank_side"], r["rank_order"]): _accepted(r) for r in rows}
+    got = {tuple(r)[:4]: r.accepted for r in loads.validate_flows(spark, folder).collect()}
+    assert got == want
+
+
+def test_new_rows_and_load_stats(spark, folder):
+    stored = brute._stored_keys(folder)
+    rows = [r for r in _conformed(folder) if r["metric_type"] == "lots" and _accepted(r)]
+    want = {(r["source_url"], r["fetched_ts"], r["rank_side"], r["rank_order"], r["da"], r["code"],
+             r["broker_code"], r["branch_code"]) for r in rows
+            if (r["da"], r["code"], r["broker_code"], r["branch_code"]) not in stored}
+    assert {tuple(r) for r in loads.new_rows(spark, folder).collect()} == want
+    single = [r for r in _conformed(folder) if r["metric_type"] == "lots" and r["lookback_days"] in (None, "1")]
+    ok = [r for r in single if _accepted(r)]
+    keys = {(r["da"], r["code"], r["broker_code"], r["branch_code"]) for r in ok} - stored
+    got = loads.load_stats(spark, folder).collect()[0]
+    assert tuple(got) == (len(ok), len(single) - len(ok), len(keys))
+
+
+def test_export_directory(spark, folder):
+    snap = brute.latest_snapshot(folder)
+    when = dt.datetime(2026, 4, 11)
+    want = [(bn or "", name, b, c, c == b, when) for (b, c), (bn, name) in sorted(snap.items())]
+    got = [tuple(r) for r in directory.export_directory(spark, folder).collect()]
+    assert got == want
