@@ -319,13 +319,15 @@ QUANTITY_COLUMNS = ["buy_lots", "sell_lots", "net_lots", "buy_amount", "sell_amo
 
 def clean_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """Each quantity cell of the processed rows under the four parsing modes."""
-    rows = spread(read_table(spark, folder, "flow_csv_rows"))
+    rows = read_table(spark, folder, "flow_csv_rows").select("file_path", "line_no", *QUANTITY_COLUMNS)
+    # Rows equal in (file_path, line_no) are copies: drop them before the six
+    # cells of a row are unpivoted, so the shuffle carries each row once.
+    rows = spread(rows.dropDuplicates(["file_path", "line_no"]))
     cells = rows.select(
         "file_path", "line_no",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value_text"))
                             for c in QUANTITY_COLUMNS])).alias("q"),
     ).select("file_path", "line_no", "q.column", "q.value_text")
-    cells = cells.dropDuplicates(["file_path", "line_no", "column"])
     v = F.col("value_text")
     return cells.select(
         "file_path", "line_no", "column", "value_text",

@@ -122,3 +122,18 @@ def test_rerun_replaces_only_pages_written_again(spark, small):
     kept_page = after.filter((F.col("slug") == one.slug) & (F.col("date_part") == one.date_part)).count()
     assert kept_page == page.filter(F.col("rank_order") == 1).count()
     assert after.count() == n_first - n_page + kept_page
+
+
+def test_reload_prunes_a_day_partitioned_store(spark, small):
+    rows = loads.scan_flow_csvs(spark, small, None, None)
+    stored = read_table(spark, small, "stored_flows")
+    first = loads.load_csv_rows(spark, rows, stored, out=tempfile.mkdtemp(prefix="day1-"))
+    # The written table is partitioned by day; a reload against it finds every key.
+    store = spark.read.parquet(first.table_path)
+    assert "day" in store.columns
+    again = loads.load_csv_rows(spark, rows, store.unionByName(stored.withColumn("day", F.to_date("da"))),
+                                out=tempfile.mkdtemp(prefix="day2-"))
+    assert again.rows.count() == 0
+    from flowlake.operators import loading as L
+    keys = L.stored_keys_for(store, first.rows, FACT_KEY, "da", materialized=True)
+    assert "day" in keys._jdf.queryExecution().optimizedPlan().toString()
