@@ -120,6 +120,132 @@ SELECT stock_code,
 FROM (SELECT DISTINCT stock_code FROM flow_csv_rows)
 """
 
+# Completed, empty and recent days of the ledger (as of 2026-04-10, within 30 days).
+LATE_DATA_RETRY = f"""
+WITH state AS ({LEDGER_STATE})
+SELECT trade_date, metric_type, CAST(DATE '2026-04-10' - trade_date AS INTEGER) AS age_days
+FROM state
+WHERE completed_at IS NOT NULL
+  AND coalesce(csv_count, 0) = 0 AND coalesce(non_empty_pages, 0) = 0 AND coalesce(db_successes, 0) = 0
+  AND DATE '2026-04-10' - trade_date <= 30
+"""
+
+# Every quantity cell under the four parsing modes.
+CLEAN_QUANTITIES = """
+WITH cells AS (
+  SELECT DISTINCT file_path, line_no, "column", value_text
+  FROM (SELECT * FROM flow_csv_rows) UNPIVOT INCLUDE NULLS (
+    value_text FOR "column" IN (buy_lots, sell_lots, net_lots, buy_amount, sell_amount, net_amount))
+), t AS (
+  SELECT *, replace(regexp_replace(value_text, '^\\s+|\\s+$', '', 'g'), ',', '') AS v FROM cells
+), k AS (
+  SELECT *, v IS NULL OR v IN ('', '--', 'N/A') AS marker,
+         coalesce(regexp_full_match(v, '[+-]?[0-9]+'), false) AS is_int,
+         coalesce(regexp_full_match(v, '[+-]?([0-9]+\\.[0-9]*|\\.[0-9]+)'), false) AS is_dec
+  FROM t
+)
+SELECT file_path, line_no, "column", value_text,
+       CASE WHEN NOT marker AND is_int THEN TRY_CAST(v AS BIGINT) END AS strict,
+       NOT marker AND NOT is_int AS strict_error,
+       CASE WHEN NOT marker AND is_int THEN TRY_CAST(v AS BIGINT) END AS lenient,
+       CASE WHEN marker THEN NULL WHEN is_int THEN TRY_CAST(v AS BIGINT)
+            WHEN is_dec THEN coalesce(TRY_CAST(split_part(v, '.', 1) AS BIGINT), 0) END AS truncating,
+       CASE WHEN v IS NULL OR v = '' THEN 0 WHEN is_int THEN TRY_CAST(v AS BIGINT) END AS zero_fill,
+       NOT (v IS NULL OR v = '') AND NOT is_int AS zero_fill_error
+FROM k
+"""
+
+# Typed branch rows: trimmed text, blank rows skipped, both codes required.
+READ_BRANCH_CODES = """
+WITH t AS (
+  SELECT source_file, line_no,
+         regexp_replace(broker_name, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS broker_name,
+         regexp_replace(branch_name, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS branch_name,
+         regexp_replace(code1, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS code1,
+         regexp_replace(code2, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS code2,
+         regexp_replace(is_broker_level, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS flag
+  FROM branch_rows
+)
+SELECT source_file, line_no, code1 AS broker_code, code2 AS branch_code_raw,
+       coalesce(broker_name, '') AS broker_name, coalesce(branch_name, '') AS branch_name,
+       coalesce(lower(flag) = 'true', false) AS is_broker_level
+FROM t
+WHERE coalesce(code1, '') <> '' AND coalesce(code2, '') <> ''
+"""
+
+# A directory from the branch rows, later rows winning.
+LOOKUP_FROM_ROWS = f"""
+WITH r AS ({READ_BRANCH_CODES})
+SELECT 'broker' AS kind, broker_code, '' AS branch_code_raw, arg_max(broker_name, (source_file, line_no)) AS name
+FROM r WHERE broker_name <> '' GROUP BY broker_code
+UNION ALL
+SELECT 'branch', '', branch_code_raw, arg_max(branch_name, (source_file, line_no))
+FROM r WHERE branch_name <> '' GROUP BY branch_code_raw
+UNION ALL
+SELECT 'broker_branch', broker_code, branch_code_raw, arg_max(branch_name, (source_file, line_no))
+FROM r GROUP BY broker_code, branch_code_raw
+"""
+
+# Branch pairs of the CSV rows, accepted when the broker is stored.
+CHECK_BRANCH_PARENTS = f"""
+WITH r AS ({READ_BRANCH_CODES})
+SELECT DISTINCT broker_code, branch_code_raw,
+       broker_code IN (SELECT regexp_replace(broker_code, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g')
+                       FROM stored_brokers WHERE broker_code IS NOT NULL) AS accepted
+FROM r
+"""
+
+# Counters of each run's first finished line.
+READ_RUN_LOGS = """
+WITH lines AS (
+  SELECT run_id, line, row_number() OVER (PARTITION BY run_id ORDER BY n) AS k
+  FROM (SELECT run_id, unnest(string_split(replace(output, chr(13), ''), chr(10))) AS line,
+               generate_subscripts(string_split(replace(output, chr(13), ''), chr(10)), 1) AS n
+        FROM run_logs)
+  WHERE contains(line, 'Finished.') AND regexp_matches(line, '[a-z_]+=[0-9]+')
+), first_line AS (SELECT run_id, line FROM lines WHERE k = 1),
+pairs AS (
+  SELECT run_id, unnest(regexp_extract_all(line, '([a-z_]+)=([0-9]+)', 1)) AS name,
+         unnest(regexp_extract_all(line, '([a-z_]+)=([0-9]+)', 2)) AS value,
+         generate_subscripts(regexp_extract_all(line, '([a-z_]+)=([0-9]+)', 1), 1) AS pos
+  FROM first_line
+)
+SELECT run_id, name, CAST(arg_max(value, pos) AS BIGINT) AS value FROM pairs GROUP BY run_id, name
+"""
+
+# Oldest day of the first run of 30 no-data calendar days, walking back from 2026-04-10.
+NO_DATA_CUTOFF = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2025-11-03', DATE '2026-04-10', INTERVAL 1 DAY) t(d)
+), data AS (
+  SELECT DISTINCT strptime(substr(file_path, 16, 8), '%Y%m%d')::DATE AS day
+  FROM flow_csv_rows WHERE regexp_full_match(file_path, 'data/processed/[0-9]{8}/[^/]+\\.csv')
+), flagged AS (
+  SELECT days.day, isodow(days.day) > 5 OR data.day IS NULL AS no_data
+  FROM days LEFT JOIN data ON data.day = days.day
+), streak AS (
+  SELECT day, sum(CASE WHEN no_data THEN 1 ELSE 0 END)
+           OVER (ORDER BY day DESC ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS n
+  FROM flagged
+)
+SELECT max(day) AS cutoff_date FROM streak WHERE n = 30
+"""
+
+# Readable branch codes: hex-encoded ASCII letters and digits decoded.
+DECODE_BRANCH_CODES = """
+WITH raws AS (
+  SELECT DISTINCT raw FROM (
+    SELECT code2 AS raw FROM branch_rows UNION ALL SELECT branch_code_raw FROM stored_branches)
+  WHERE raw IS NOT NULL
+), t AS (SELECT raw, regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS t FROM raws)
+SELECT raw,
+       CASE WHEN regexp_full_match(t, '(00(3[0-9]|[46][1-9A-Fa-f]|[57][0-9Aa])){2,}')
+            THEN upper(array_to_string(list_transform(range(0, length(t) // 4),
+                   lambda i: chr(CAST(('0x' || substr(t, i * 4 + 1, 4)) AS INTEGER))), ''))
+            ELSE t END AS branch_code
+FROM t
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "table_coverage": TABLE_COVERAGE,
     "stock_history": STOCK_HISTORY,
@@ -132,4 +258,12 @@ ORACLE_SQL: dict[str, str] = {
     "outputs_per_day": OUTPUTS_PER_DAY,
     "ledger_state": LEDGER_STATE,
     "ticker_codes": TICKER_CODES,
+    "late_data_retry": LATE_DATA_RETRY,
+    "clean_quantities": CLEAN_QUANTITIES,
+    "read_branch_codes": READ_BRANCH_CODES,
+    "lookup_from_rows": LOOKUP_FROM_ROWS,
+    "check_branch_parents": CHECK_BRANCH_PARENTS,
+    "read_run_logs": READ_RUN_LOGS,
+    "no_data_cutoff": NO_DATA_CUTOFF,
+    "decode_branch_codes": DECODE_BRANCH_CODES,
 }
