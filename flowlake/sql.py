@@ -246,6 +246,170 @@ SELECT raw,
 FROM t
 """
 
+# The stored directory as three relations, overlaid by the branch-row directory.
+_STORED_DIRECTORY = """
+SELECT 'broker' AS kind, broker_code, '' AS branch_code_raw, coalesce(broker_name, '') AS name
+FROM stored_brokers WHERE coalesce(broker_code, '') <> ''
+UNION ALL
+SELECT 'branch', '', branch_code_raw, arg_min(coalesce(branch_name, ''), broker_code)
+FROM stored_branches WHERE coalesce(broker_code, '') <> '' AND coalesce(branch_code_raw, '') <> ''
+GROUP BY branch_code_raw
+UNION ALL
+SELECT 'broker_branch', broker_code, branch_code_raw, coalesce(branch_name, '')
+FROM stored_branches WHERE coalesce(broker_code, '') <> '' AND coalesce(branch_code_raw, '') <> ''
+"""
+
+MERGE_LOOKUPS = f"""
+WITH base AS ({_STORED_DIRECTORY}), overlay AS ({LOOKUP_FROM_ROWS})
+SELECT coalesce(o.kind, b.kind) AS kind, coalesce(o.broker_code, b.broker_code) AS broker_code,
+       coalesce(o.branch_code_raw, b.branch_code_raw) AS branch_code_raw,
+       CASE WHEN o.kind IS NOT NULL THEN o.name ELSE b.name END AS name
+FROM base b FULL OUTER JOIN overlay o
+  ON o.kind = b.kind AND o.broker_code = b.broker_code AND o.branch_code_raw = b.branch_code_raw
+"""
+
+# Names of every broker-branch pair of the processed rows.
+RESOLVE_NAMES = f"""
+WITH d AS ({MERGE_LOOKUPS}),
+pairs AS (
+  SELECT DISTINCT regexp_replace(broker_code, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS broker_code,
+                  regexp_replace(branch_code_raw, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g') AS branch_code_raw
+  FROM flow_csv_rows
+), named AS (
+  SELECT p.broker_code, p.branch_code_raw, b.name AS broker,
+         CASE WHEN r.kind IS NOT NULL THEN r.name ELSE x.name END AS branch_name
+  FROM pairs p
+  LEFT JOIN d b ON b.kind = 'broker' AND b.broker_code = p.broker_code
+  LEFT JOIN d r ON r.kind = 'branch' AND r.branch_code_raw = p.branch_code_raw
+  LEFT JOIN d x ON x.kind = 'broker_branch' AND x.broker_code = p.broker_code AND x.branch_code_raw = p.branch_code_raw
+  WHERE coalesce(p.broker_code, '') <> '' AND coalesce(p.branch_code_raw, '') <> ''
+)
+SELECT broker_code, branch_code_raw,
+       coalesce(broker, CASE WHEN contains(branch_name, '-') THEN split_part(branch_name, '-', 1) END) AS broker_name,
+       branch_name
+FROM named
+"""
+
+# One outcome per day run from its exit code, counters and processed outputs.
+CLASSIFY_DAYS = f"""
+WITH c AS ({READ_RUN_LOGS}),
+counters AS (
+  SELECT run_id,
+         max(value) FILTER (WHERE name = 'non_empty_pages') AS non_empty_pages,
+         max(value) FILTER (WHERE name = 'db_successes') AS db_successes,
+         max(value) FILTER (WHERE name = 'page_failures') AS page_failures,
+         max(value) FILTER (WHERE name = 'failures') AS failures,
+         max(value) FILTER (WHERE name = 'db_failures') AS db_failures
+  FROM c GROUP BY run_id
+), outputs AS (
+  SELECT strptime(substr(file_path, 16, 8), '%Y%m%d')::DATE AS day, count(DISTINCT file_path) AS n
+  FROM flow_csv_rows WHERE regexp_full_match(file_path, 'data/processed/[0-9]{{8}}/[^/]+\\.csv')
+  GROUP BY 1
+), k AS (
+  SELECT r.run_id, r.trade_date, r.exit_code,
+         CASE WHEN isodow(r.trade_date) <= 5 THEN coalesce(o.n, 0) ELSE 0 END AS csv_count,
+         coalesce(c.non_empty_pages, c.db_successes, 0) AS non_empty,
+         coalesce(c.page_failures, c.failures, 0) AS page_failures, coalesce(c.db_failures, 0) AS db_failures
+  FROM run_logs r LEFT JOIN counters c ON c.run_id = r.run_id LEFT JOIN outputs o ON o.day = r.trade_date
+), o AS (
+  SELECT *, CASE WHEN exit_code IS NULL THEN 'failed' WHEN csv_count > 0 THEN 'success'
+                 WHEN non_empty > 0 THEN 'success' WHEN exit_code = 0 THEN 'empty' ELSE 'failed' END AS outcome
+  FROM k
+)
+SELECT run_id, trade_date, outcome, outcome = 'success' AND (page_failures > 0 OR db_failures > 0) AS partial
+FROM o
+"""
+
+# Typed rows of the institutional-investor replies.
+_REPLY_ROWS = """
+WITH rows AS (
+  SELECT reply_id, da, requested_at, unnest(generate_series(0, len(d) - 1)) AS row_idx, d
+  FROM (SELECT reply_id, da, requested_at,
+               TRY_CAST(json_extract(body, '$.data') AS VARCHAR[][]) AS d FROM institutional_replies)
+  WHERE d IS NOT NULL
+), r AS (SELECT reply_id, da, requested_at, row_idx, d[row_idx + 1] AS v FROM rows),
+vals AS (
+  SELECT reply_id, da, requested_at, row_idx, v[1] AS code, v[2] AS cname,
+         list_transform(v[3:19], lambda x: replace(trim(coalesce(x, '')), ',', '')) AS t
+  FROM r WHERE len(v) = 19
+)
+SELECT *, list_bool_or(list_transform(t, lambda x: x <> '' AND NOT regexp_full_match(x, '[+-]?[0-9]+'))) AS bad,
+       list_transform(t, lambda x: CASE WHEN x = '' THEN 0 ELSE TRY_CAST(x AS BIGINT) END) AS n
+FROM vals
+"""
+
+_VOLUMES = ", ".join(f"n[{i + 1}] AS {c}" for i, c in enumerate([
+    "foreign_investment_buy_volume", "foreign_investment_sell_volume", "foreign_investment_net_buy_volume",
+    "foreign_proprietary_traders_buy_volume", "foreign_proprietary_traders_sell_volume",
+    "foreign_proprietary_traders_net_buy_volume", "investment_trust_buy_volume", "investment_trust_sell_volume",
+    "investment_trust_net_buy_volume", "proprietary_traders_net_buy_volume", "proprietary_traders_buy_volume_self",
+    "proprietary_traders_sell_volume_self", "proprietary_traders_net_buy_volume_self",
+    "proprietary_traders_buy_volume_hedging", "proprietary_traders_sell_volume_hedging",
+    "proprietary_traders_net_buy_volume_hedging", "net_buy_volume_by_three_legal_entities"]))
+
+READ_INSTITUTIONAL = f"""
+WITH x AS ({_REPLY_ROWS})
+SELECT reply_id, CAST(row_idx AS INTEGER) AS row_idx, da, code, cname, {_VOLUMES} FROM x WHERE NOT bad
+"""
+
+# New (day, stock) rows of the weekdays 2025-11-03 to 2026-04-10, earliest reply winning.
+INSERT_INSTITUTIONAL = f"""
+WITH x AS ({_REPLY_ROWS}), good AS (
+  SELECT *, code || ' TT Equity' AS ticker FROM x
+  WHERE NOT bad AND da BETWEEN DATE '2025-11-03' AND DATE '2026-04-10' AND isodow(da) <= 5
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY da, ticker ORDER BY requested_at, reply_id, row_idx) AS k FROM good
+)
+SELECT da, ticker AS code, cname, {_VOLUMES} FROM best WHERE k = 1
+"""
+
+# Processed CSV rows reloaded into the fact table: lots rows of single-day pages.
+_CSV_FACT_ROWS = """
+WITH t AS (
+  SELECT file_path, line_no,
+         {cols}
+  FROM flow_csv_rows
+), k AS (
+  SELECT file_path, line_no,
+         CAST(TRY_CAST(trade_date AS TIMESTAMPTZ) AS TIMESTAMP) AS da,
+         CASE WHEN stock_code IS NULL THEN NULL
+              WHEN suffix(trim(stock_code), ' TT Equity') THEN trim(stock_code)
+              ELSE trim(stock_code) || ' TT Equity' END AS code,
+         stock_name AS cname, broker_code, branch_code, branch_code_raw, broker_name, branch_name,
+         {lots},
+         source_url, CAST(TRY_CAST(fetched_at AS TIMESTAMPTZ) AS TIMESTAMP) AS fetched_at,
+         TIMESTAMP '2026-04-11 00:00:00' AS created_at
+  FROM t WHERE metric_type = 'lots' AND (lookback_days IS NULL OR lookback_days = '1')
+)
+SELECT * FROM k
+WHERE da IS NOT NULL AND broker_code IS NOT NULL AND branch_code IS NOT NULL
+  AND coalesce(trim(code), '') <> '' AND coalesce(trim(cname), '') <> ''
+  AND length(code) <= 50 AND length(cname) <= 50 AND length(broker_code) <= 50 AND length(branch_code) <= 50
+""".format(
+    cols=",\n         ".join(
+        f"CASE WHEN trim({c}) = '' THEN NULL ELSE {c} END AS {c}" for c in [
+            "trade_date", "broker_code", "branch_code", "branch_code_raw", "broker_name", "branch_name",
+            "stock_code", "stock_name", "buy_lots", "sell_lots", "net_lots", "metric_type", "lookback_days",
+            "source_url", "fetched_at"]),
+    lots=",\n         ".join(
+        f"CASE WHEN regexp_full_match(replace(trim({c}), ',', ''), '[+-]?[0-9]+') "
+        f"THEN TRY_CAST(replace(trim({c}), ',', '') AS BIGINT) END AS {c}"
+        for c in ["buy_lots", "sell_lots", "net_lots"]),
+)
+
+LOAD_FLOW_CSVS = f"""
+WITH r AS ({_CSV_FACT_ROWS}), fresh AS (
+  SELECT r.* FROM r ANTI JOIN stored_flows s
+    ON s.da = r.da AND s.code = r.code AND s.broker_code = r.broker_code AND s.branch_code = r.branch_code
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY da, code, broker_code, branch_code ORDER BY file_path, line_no) AS k
+  FROM fresh
+)
+SELECT da, code, cname, broker_code, branch_code, branch_code_raw, broker_name, branch_name, buy_lots, sell_lots,
+       net_lots, source_url, fetched_at, created_at
+FROM best WHERE k = 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "table_coverage": TABLE_COVERAGE,
     "stock_history": STOCK_HISTORY,
@@ -266,4 +430,10 @@ ORACLE_SQL: dict[str, str] = {
     "read_run_logs": READ_RUN_LOGS,
     "no_data_cutoff": NO_DATA_CUTOFF,
     "decode_branch_codes": DECODE_BRANCH_CODES,
+    "merge_lookups": MERGE_LOOKUPS,
+    "resolve_names": RESOLVE_NAMES,
+    "classify_days": CLASSIFY_DAYS,
+    "read_institutional": READ_INSTITUTIONAL,
+    "insert_institutional": INSERT_INSTITUTIONAL,
+    "load_flow_csvs": LOAD_FLOW_CSVS,
 }

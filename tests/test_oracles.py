@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from flowlake.plans import backfill, directory, loads, retrieval
+from flowlake.plans import backfill, directory, institutional, loads, retrieval
 from flowlake.sql import ORACLE_SQL
 
 JOBS = {
@@ -31,6 +31,12 @@ JOBS = {
     "read_run_logs": backfill.read_run_logs,
     "no_data_cutoff": backfill.no_data_cutoff,
     "decode_branch_codes": loads.decode_branch_codes,
+    "merge_lookups": directory.merge_lookups,
+    "resolve_names": directory.resolve_names,
+    "classify_days": backfill.classify_days,
+    "read_institutional": institutional.read_institutional,
+    "insert_institutional": institutional.insert_institutional,
+    "load_flow_csvs": loads.load_flow_csvs,
 }
 
 
