@@ -364,11 +364,12 @@ SELECT da, ticker AS code, cname, {_VOLUMES} FROM best WHERE k = 1
 """
 
 # Processed CSV rows reloaded into the fact table: lots rows of single-day pages.
-_CSV_FACT_ROWS = """
+_CSV_FACT_ROWS_TEMPLATE = """
 WITH t AS (
   SELECT file_path, line_no,
          {cols}
   FROM flow_csv_rows
+  {where}
 ), k AS (
   SELECT file_path, line_no,
          CAST(TRY_CAST(trade_date AS TIMESTAMPTZ) AS TIMESTAMP) AS da,
@@ -385,20 +386,25 @@ SELECT * FROM k
 WHERE da IS NOT NULL AND broker_code IS NOT NULL AND branch_code IS NOT NULL
   AND coalesce(trim(code), '') <> '' AND coalesce(trim(cname), '') <> ''
   AND length(code) <= 50 AND length(cname) <= 50 AND length(broker_code) <= 50 AND length(branch_code) <= 50
-""".format(
-    cols=",\n         ".join(
+"""
+
+
+def _csv_fact_rows(where: str = "") -> str:
+    return _CSV_FACT_ROWS_TEMPLATE.format(where=where, cols=_CSV_COLS, lots=_CSV_LOTS)
+
+
+_CSV_COLS = ",\n         ".join(
         f"CASE WHEN trim({c}) = '' THEN NULL ELSE {c} END AS {c}" for c in [
             "trade_date", "broker_code", "branch_code", "branch_code_raw", "broker_name", "branch_name",
             "stock_code", "stock_name", "buy_lots", "sell_lots", "net_lots", "metric_type", "lookback_days",
-            "source_url", "fetched_at"]),
-    lots=",\n         ".join(
+            "source_url", "fetched_at"])
+_CSV_LOTS = ",\n         ".join(
         f"CASE WHEN regexp_full_match(replace(trim({c}), ',', ''), '[+-]?[0-9]+') "
         f"THEN TRY_CAST(replace(trim({c}), ',', '') AS BIGINT) END AS {c}"
-        for c in ["buy_lots", "sell_lots", "net_lots"]),
-)
+        for c in ["buy_lots", "sell_lots", "net_lots"])
 
-LOAD_FLOW_CSVS = f"""
-WITH r AS ({_CSV_FACT_ROWS}), fresh AS (
+_LOAD_CSV = """
+WITH r AS ({rows}), fresh AS (
   SELECT r.* FROM r ANTI JOIN stored_flows s
     ON s.da = r.da AND s.code = r.code AND s.broker_code = r.broker_code AND s.branch_code = r.branch_code
 ), best AS (
@@ -410,6 +416,142 @@ SELECT da, code, cname, broker_code, branch_code, branch_code_raw, broker_name,
 FROM best WHERE k = 1
 """
 
+LOAD_FLOW_CSVS = _LOAD_CSV.format(rows=_csv_fact_rows())
+
+# Processed CSVs of the March 2026 date folders reloaded into the fact table.
+RELOAD_CSV_FOLDER = _LOAD_CSV.format(rows=_csv_fact_rows(
+    "WHERE regexp_full_match(file_path, 'data/processed/[0-9]{8}/[^/]+\\.csv')\n"
+    "    AND substr(file_path, 16, 8) BETWEEN '20260301' AND '20260331'"))
+
+# URLs of the target files: string items of a bare list, or of an object's targets,
+# where object items give their string url.
+READ_TARGET_LIST = """
+WITH v AS (
+  SELECT list_id, body, json_type(body) AS top FROM target_lists WHERE json_valid(body)
+), items AS (
+  SELECT list_id, top, CASE WHEN top = 'ARRAY' THEN json_extract(body, '$[*]')
+                            WHEN top = 'OBJECT' AND json_type(body, '$.targets') = 'ARRAY'
+                            THEN json_extract(body, '$.targets[*]') END AS items
+  FROM v
+), each AS (
+  SELECT list_id, top, unnest(items) AS item, unnest(generate_series(0, len(items) - 1)) AS position
+  FROM items WHERE items IS NOT NULL
+)
+SELECT list_id, CAST(position AS INTEGER) AS position,
+       CASE WHEN json_type(item) = 'VARCHAR' THEN item ->> '$'
+            WHEN top = 'OBJECT' AND json_type(item) = 'OBJECT' AND json_type(item, '$.url') = 'VARCHAR'
+            THEN item ->> '$.url' END AS url
+FROM each
+WHERE json_type(item) = 'VARCHAR'
+   OR (top = 'OBJECT' AND json_type(item) = 'OBJECT' AND json_type(item, '$.url') = 'VARCHAR')
+"""
+
+KEEP_FIRST = f"""
+WITH r AS ({READ_TARGET_LIST})
+SELECT url, arg_min(list_id, (list_id, position)) AS list_id, arg_min(position, (list_id, position)) AS position
+FROM r GROUP BY url
+"""
+
+_FORM = "replace(url_encode({}), '%20', '+')"
+_BASE = "'https://rank.example-quotes.test/z/zg/zgb/zgb0.djhtm'"
+
+# One lots URL per stored branch for 2026-04-02.
+TARGET_URLS = f"""
+SELECT broker_code, branch_code_raw,
+       {_BASE} || '?a=' || {_FORM.format("broker_code")} || '&b=' || {_FORM.format("branch_code_raw")}
+       || '&c=E&e=2026-04-02&f=2026-04-02' AS url
+FROM stored_branches
+"""
+
+# Metric x weekday x branch grid from 2026-03-30 to 2026-04-10, amount first.
+TARGET_GRID = f"""
+WITH b AS (
+  SELECT DISTINCT broker_code, branch_code_raw FROM stored_branches
+  WHERE coalesce(regexp_replace(broker_code, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g'), '') <> ''
+    AND coalesce(regexp_replace(branch_code_raw, '^[\\s\u3000]+|[\\s\u3000]+$', '', 'g'), '') <> ''
+), bp AS (
+  SELECT *, row_number() OVER (ORDER BY broker_code, branch_code_raw) - 1 AS bpos, count(*) OVER () AS nb FROM b
+), days AS (
+  SELECT CAST(d AS DATE) AS trade_date, row_number() OVER (ORDER BY d) - 1 AS dpos
+  FROM generate_series(DATE '2026-03-30', DATE '2026-04-10', INTERVAL 1 DAY) t(d) WHERE isodow(d) <= 5
+), nd AS (SELECT count(*) AS nd FROM days),
+m AS (SELECT * FROM (VALUES ('amount', 0, 'B'), ('lots', 1, 'E')) m(metric_type, mpos, c)),
+g AS (
+  SELECT mpos * nd * nb + dpos * nb + bpos + 1 AS seq,
+         {_BASE} || '?a=' || {_FORM.format("broker_code")} || '&b=' || {_FORM.format("branch_code_raw")}
+         || '&c=' || c || '&e=' || strftime(trade_date, '%Y-%m-%d') || '&f=' || strftime(trade_date, '%Y-%m-%d') AS url,
+         trade_date, broker_code, branch_code_raw, metric_type
+  FROM bp, days, m, nd
+)
+SELECT min(seq) AS seq, url, arg_min(trade_date, seq) AS trade_date, arg_min(broker_code, seq) AS broker_code,
+       arg_min(branch_code_raw, seq) AS branch_code_raw, arg_min(metric_type, seq) AS metric_type
+FROM g GROUP BY url
+"""
+
+LIMIT_TARGETS = f"SELECT * FROM ({TARGET_GRID}) WHERE seq <= 500"
+
+# File URLs, then grid URLs, each URL once at its first place, numbered from 1.
+UNION_TARGETS = f"""
+WITH f AS (SELECT url, 0 AS src, list_id AS a, position AS b FROM ({READ_TARGET_LIST})),
+g AS (SELECT url, 1 AS src, seq AS a, 0 AS b FROM ({TARGET_GRID})),
+firsts AS (
+  SELECT url, min((src, a, b)) AS o FROM (SELECT * FROM f UNION ALL SELECT * FROM g) GROUP BY url
+)
+SELECT row_number() OVER (ORDER BY o, url) AS seq, url, CASE WHEN o[1] = 0 THEN 'file' ELSE 'generated' END AS source
+FROM firsts
+"""
+
+# Action per weekday and metric from 2026-03-02 to 2026-04-10 (resume, as of 2026-04-10, 30 days).
+PLAN_BACKFILL = """
+WITH cal AS (
+  SELECT CAST(d AS DATE) AS trade_date, m.metric_type
+  FROM generate_series(DATE '2026-03-02', DATE '2026-04-10', INTERVAL 1 DAY) t(d),
+       (VALUES ('lots'), ('amount')) m(metric_type)
+  WHERE isodow(d) <= 5
+), ev AS (
+  SELECT e.*, m.metric FROM day_events e JOIN (VALUES ('lots'), ('amount')) m(metric)
+    ON e.metric_type = m.metric OR e.metric_type IS NULL
+), c AS (
+  SELECT trade_date, metric, max((event_at, event_id)) AS o,
+         arg_max({'csv': csv_count, 'ne': non_empty_pages, 'db': db_successes}, (event_at, event_id)) AS s
+  FROM ev WHERE kind = 'completed' GROUP BY ALL
+), f AS (
+  SELECT trade_date, metric, max((event_at, event_id)) AS o FROM ev WHERE kind = 'failed' GROUP BY ALL
+), ex AS (
+  SELECT DISTINCT strptime(substr(file_path, 16, 8), '%Y%m%d')::DATE AS trade_date, metric_type
+  FROM flow_csv_rows WHERE regexp_full_match(file_path, 'data/processed/[0-9]{8}/[^/]+\\.csv')
+)
+SELECT cal.trade_date, cal.metric_type,
+       CASE WHEN c.o IS NOT NULL AND coalesce(c.s['csv'], 0) = 0 AND coalesce(c.s['ne'], 0) = 0
+                 AND coalesce(c.s['db'], 0) = 0 AND DATE '2026-04-10' - cal.trade_date <= 30 THEN 'retry_empty'
+            WHEN c.o IS NOT NULL THEN 'skip_progress'
+            WHEN f.o IS NOT NULL THEN 'skip_progress'
+            WHEN ex.trade_date IS NOT NULL THEN 'skip_existing'
+            ELSE 'fetch' END AS action
+FROM cal
+LEFT JOIN c ON c.trade_date = cal.trade_date AND c.metric = cal.metric_type
+LEFT JOIN f ON f.trade_date = cal.trade_date AND f.metric = cal.metric_type AND (c.o IS NULL OR f.o > c.o)
+LEFT JOIN ex ON ex.trade_date = cal.trade_date AND ex.metric_type = cal.metric_type
+"""
+
+BACKFILL_SUMMARY = f"""
+WITH p AS ({PLAN_BACKFILL}), d AS ({CLASSIFY_DAYS}),
+latest AS (
+  SELECT trade_date, arg_max(run_id, (started_at, run_id)) AS run_id FROM run_logs GROUP BY trade_date
+), ran AS (SELECT DISTINCT trade_date FROM p WHERE action IN ('fetch', 'retry_empty')),
+o AS (
+  SELECT coalesce(d.outcome, 'failed') AS outcome
+  FROM ran LEFT JOIN latest l ON l.trade_date = ran.trade_date LEFT JOIN d ON d.run_id = l.run_id
+)
+SELECT (SELECT count(DISTINCT trade_date) FROM p) AS weekdays,
+       (SELECT count(*) FROM p WHERE action = 'fetch') AS to_fetch,
+       (SELECT count(*) FROM p WHERE action = 'retry_empty') AS retried,
+       (SELECT count(*) FROM p WHERE action IN ('skip_progress', 'skip_existing')) AS skipped,
+       (SELECT count(*) FROM o WHERE outcome = 'success') AS succeeded,
+       (SELECT count(*) FROM o WHERE outcome = 'empty') AS empty,
+       (SELECT count(*) FROM o WHERE outcome = 'failed') AS failed
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "table_coverage": TABLE_COVERAGE,
     "stock_history": STOCK_HISTORY,
@@ -436,4 +578,13 @@ ORACLE_SQL: dict[str, str] = {
     "read_institutional": READ_INSTITUTIONAL,
     "insert_institutional": INSERT_INSTITUTIONAL,
     "load_flow_csvs": LOAD_FLOW_CSVS,
+    "reload_csv_folder": RELOAD_CSV_FOLDER,
+    "read_target_list": READ_TARGET_LIST,
+    "keep_first": KEEP_FIRST,
+    "target_urls": TARGET_URLS,
+    "target_grid": TARGET_GRID,
+    "limit_targets": LIMIT_TARGETS,
+    "union_targets": UNION_TARGETS,
+    "plan_backfill": PLAN_BACKFILL,
+    "backfill_summary": BACKFILL_SUMMARY,
 }

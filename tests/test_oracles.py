@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from flowlake.plans import backfill, directory, institutional, loads, retrieval
+from flowlake.plans import backfill, directory, institutional, loads, retrieval, targets
 from flowlake.sql import ORACLE_SQL
 
 JOBS = {
@@ -37,6 +37,15 @@ JOBS = {
     "read_institutional": institutional.read_institutional,
     "insert_institutional": institutional.insert_institutional,
     "load_flow_csvs": loads.load_flow_csvs,
+    "reload_csv_folder": loads.reload_csv_folder,
+    "read_target_list": targets.target_list_urls,
+    "keep_first": targets.keep_first,
+    "target_urls": targets.target_urls,
+    "target_grid": targets.target_grid,
+    "limit_targets": targets.limit_targets,
+    "union_targets": targets.union_targets,
+    "plan_backfill": backfill.plan_backfill_rows,
+    "backfill_summary": backfill.backfill_summary,
 }
 
 
