@@ -312,6 +312,14 @@ def reload_csv_folder(spark: SparkSession, folder: str, start: str = "20260301",
     return load_csv_rows(spark, rows, _stored_flows(spark, folder), now).rows
 
 
+def reload_csv_files(spark: SparkSession, root: str, stored: DataFrame, start: str | None = "20260301",
+                     end: str | None = "20260331", now: str = DEFAULT_NOW) -> LoadResult:
+    """Reload processed CSV files from a folder tree (``<root>/YYYYMMDD/<name>.csv``),
+    reading each header layout by column name, into a fact table holding ``stored``."""
+    from flowlake.sources.csv_folder import read_flow_csv_files
+    return load_csv_rows(spark, read_flow_csv_files(spark, root, start, end), stored, now)
+
+
 # ----------------------------------------------------------- column cleaning
 
 QUANTITY_COLUMNS = ["buy_lots", "sell_lots", "net_lots", "buy_amount", "sell_amount", "net_amount"]

@@ -137,3 +137,49 @@ def test_reload_prunes_a_day_partitioned_store(spark, small):
     from flowlake.operators import loading as L
     keys = L.stored_keys_for(store, first.rows, FACT_KEY, "da", materialized=True)
     assert "day" in keys._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_csv_folder_reader_matches_columns_by_header(spark):
+    import os
+    from flowlake.sources.csv_folder import read_flow_csv_files
+    root = tempfile.mkdtemp(prefix="processed-")
+    os.makedirs(f"{root}/20260302")
+    os.makedirs(f"{root}/20260303")
+    os.makedirs(f"{root}/20260401")
+    # Made-up processed files: two header layouts, a byte-order mark, a quoted comma.
+    with open(f"{root}/20260302/a.csv", "w", encoding="utf-8-sig") as f:
+        f.write("trade_date,stock_code,buy_lots\n2026-03-02,2330,\"1,000\"\n2026-03-02,1101,5\n")
+    with open(f"{root}/20260303/b.csv", "w", encoding="utf-8") as f:
+        f.write("buy_lots,stock_name,trade_date\n7,台泥,2026-03-03\n")
+    with open(f"{root}/20260401/c.csv", "w", encoding="utf-8") as f:
+        f.write("trade_date\n2026-04-01\n")
+    rows = read_flow_csv_files(spark, root, "20260301", "20260331")
+    got = sorted((os.path.basename(r.file_path), r.line_no, r.trade_date, r.stock_code, r.stock_name, r.buy_lots)
+                 for r in rows.collect())
+    assert got == [("a.csv", 2, "2026-03-02", "2330", None, "1,000"), ("a.csv", 3, "2026-03-02", "1101", None, "5"),
+                   ("b.csv", 2, "2026-03-03", None, "台泥", "7")]
+    assert read_flow_csv_files(spark, root).count() == 4
+
+
+def test_written_flow_csv_reads_back_by_header(spark, small):
+    from flowlake.sources.csv_folder import read_flow_csv_files
+    target = f"{tempfile.mkdtemp(prefix='csvout-')}/processed"
+    landed, brokers, branches = loads._page_inputs(spark, small)
+    records = loads.latest_page_records(P.page_rows(landed), brokers, branches)
+    written = loads.publish_flow_csv(spark, records, target)
+    back = read_flow_csv_files(spark, target)
+    assert back.count() == written.count()
+    assert back.filter("stock_name is null and stock_code is null").count() == 0
+
+
+def test_reload_from_written_files_equals_reload_from_rows(spark, small):
+    from flowlake.sources.csv_folder import read_flow_csv_files
+    target = f"{tempfile.mkdtemp(prefix='csvload-')}/processed"
+    landed, brokers, branches = loads._page_inputs(spark, small)
+    loads.publish_flow_csv(spark, loads.latest_page_records(P.page_rows(landed), brokers, branches), target)
+    stored = read_table(spark, small, "stored_flows")
+    from_files = loads.reload_csv_files(spark, target, stored, None, None).rows
+    rows = read_flow_csv_files(spark, target)
+    from_rows = loads.load_csv_rows(spark, rows, stored, out=tempfile.mkdtemp(prefix="csvrows-")).rows
+    assert Counter(map(tuple, from_files.collect())) == Counter(map(tuple, from_rows.collect()))
+    assert from_files.count() > 0
