@@ -50,14 +50,17 @@ def run_incremental_ingest(spark: SparkSession, folder: str, brokers: DataFrame,
     """
     from flowlake.plans.loads import conform_records
 
-    candidates, quarantine = f"{out}/candidates", f"{out}/quarantine"
+    candidates, quarantine, staging = f"{out}/candidates", f"{out}/quarantine", f"{out}/incoming"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         records = P.flow_records_from_pages(P.page_table(batch), brokers, branches)
         lots = L.one_day_lookback(records.filter(F.col("metric_type") == "lots"))
         validated = L.with_validation(conform_records(lots))
-        _write_batch(validated.filter(~F.col("accepted")), quarantine, batch_id)
-        fresh = L.absent_rows(validated.filter("accepted"), stored, FACT_KEY, "da")
+        # The batch's pages are parsed once: both outputs read the staged rows.
+        _write_batch(validated, staging, batch_id)
+        staged = spark.read.schema(validated.schema).parquet(f"{staging}/batch_id={batch_id}")
+        _write_batch(staged.filter(~F.col("accepted")), quarantine, batch_id)
+        fresh = L.absent_rows(staged.filter("accepted"), stored, FACT_KEY, "da", materialized=True)
         _write_batch(fresh.select(*FACT_COLUMNS, "fetched_ts", "rank_side", "rank_order"), candidates, batch_id)
 
     query = (
