@@ -198,10 +198,6 @@ def _decode_udf(content: pd.Series, encoding: pd.Series) -> pd.Series:
     return pd.Series([decode_bytes(b, e) for b, e in zip(content, encoding)], dtype=object)
 
 
-@pandas_udf(HTML_TABLES)
-def _tables_udf(text: pd.Series) -> pd.Series:
-    return pd.Series([table_rows(t) for t in text], dtype=object)
-
 
 @pandas_udf(_PAGE_TEXT)
 def _page_udf(content: pd.Series, encoding: pd.Series) -> pd.DataFrame:
@@ -212,7 +208,6 @@ def _page_udf(content: pd.Series, encoding: pd.Series) -> pd.DataFrame:
 # The UDFs are marked nondeterministic only so that Catalyst never copies one
 # into a pushed-down filter: each page is then decoded and parsed exactly once.
 _decode_once = _decode_udf.asNondeterministic()
-_tables_once = _tables_udf.asNondeterministic()
 _page_once = _page_udf.asNondeterministic()
 
 
@@ -221,10 +216,6 @@ def decoded_text(content: Column, encoding: Column) -> Column:
     return _decode_once(content, encoding)
 
 
-def html_tables(text: Column) -> Column:
-    """``array<struct<rows: array<array<string>>>>`` of the tables in ``text``."""
-    return _tables_once(text)
-
 
 def decoded_page(content: Column, encoding: Column) -> Column:
     """``struct<text, tables>``: decoding and table extraction in one Python pass."""
@@ -251,6 +242,6 @@ def page_encoding(headers: Column, content: Column) -> Column:
 
 
 __all__ = [
-    "decode_bytes", "decoded_page", "decoded_text", "html_tables",
+    "decode_bytes", "decoded_page", "decoded_text",
     "page_encoding", "table_rows",
 ]

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex flag (?U) makes \s match every Unicode white space, NBSP and
-# U+3000 included.
-_WS_RUN = r"(?U)\s+"
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White space as Python's str.split and str.strip see it: every Unicode white
+# space ((?U)\s, NBSP and U+3000 included) plus the separators U+001C-U+001F.
+_WS = r"[\s\x1c-\x1f]"
+_WS_RUN = rf"(?U){_WS}+"
+_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
 
 # Suffix that the fact table puts after every stock code.
 TICKER_SUFFIX = " TT Equity"
@@ -212,10 +213,6 @@ def utc_instant(value: str) -> Column:
     return F.lit(value.strip().replace(" ", "T") + "Z").cast("timestamp")
 
 
-def date_to_midnight(d: str | Column) -> Column:
-    """A date as its midnight ``timestamp_ntz``."""
-    return col_(d).cast("timestamp_ntz")
-
 
 # --------------------------------------------------------------------- URLs
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from flowlake.functions import text as T
 from flowlake.operators import directory as D
 from flowlake.operators import directory_loads as L
-from flowlake.schemas import TABLE_SCHEMAS
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_csv, write_and_read, write_csv, write_parquet
+from flowlake.sinks.files import write_and_read, write_csv, write_parquet
 from flowlake.sources.tables import read_table
 
 # Clock of the directory loads, as a UTC instant.
@@ -37,10 +36,6 @@ def read_branch_code_rows(spark: SparkSession, folder: str) -> DataFrame:
     return good
 
 
-def branch_code_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    _, bad = D.read_branch_codes(read_table(spark, folder, "branch_rows"))
-    return bad
-
 
 def read_lookup_script(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Directory rows of every script snapshot; snapshots without the broker list
@@ -103,10 +98,6 @@ def check_branch_parents(spark: SparkSession, folder: str, out: str | None = Non
     return checked
 
 
-def orphan_count(checked: DataFrame) -> int:
-    """Number of rejected (orphan) pairs of ``check_branch_parents``."""
-    return checked.filter(~F.col("accepted")).count()
-
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return D.latest_snapshot_rows(read_table(spark, folder, "lookup_scripts"))
@@ -117,10 +108,6 @@ def branch_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return D.branch_dimension(latest_snapshot(spark, folder))
 
 
-def insert_directory_rows(spark: SparkSession, folder: str, fetched_at: str = DEFAULT_NOW) -> DataFrame:
-    """Snapshot brokers, then branches, that are not stored yet (nothing is written)."""
-    return L.insert_directory(latest_snapshot(spark, folder), *_stored(spark, folder), T.utc_instant(fetched_at))
-
 
 def insert_directory(spark: SparkSession, folder: str, fetched_at: str = DEFAULT_NOW,
                      dry_run: bool = False) -> DataFrame:
@@ -201,11 +188,6 @@ def refresh_directory(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_directory_load(spark, folder).rows
 
 
-def upsert_directory_rows(spark: SparkSession, folder: str, now: str = DEFAULT_NOW) -> DataFrame:
-    """The whole broker and branch tables after overwriting names from the latest
-    snapshot (nothing is written)."""
-    return L.upsert_directory(latest_snapshot(spark, folder), *_stored(spark, folder), T.utc_instant(now))
-
 
 def upsert_directory(spark: SparkSession, folder: str, now: str = DEFAULT_NOW, brokers_only: bool = False,
                      dry_run: bool = False) -> DataFrame:
@@ -241,7 +223,6 @@ def overwrite_directory(spark: SparkSession, folder: str) -> DataFrame:
     return overwrite_directory_load(spark, folder).rows
 
 
-_BRANCH_FILE_SCHEMA = TABLE_SCHEMAS["branch_rows"]
 
 
 def export_directory(spark: SparkSession, folder: str, fetched_at: str = DEFAULT_NOW,
@@ -253,16 +234,3 @@ def export_directory(spark: SparkSession, folder: str, fetched_at: str = DEFAULT
     write_csv(broker_file.coalesce(1), f"{out}/brokers")
     write_csv(branch_file.coalesce(1), f"{out}/branches")
     return branch_file
-
-
-def read_exported_branches(spark: SparkSession, path: str) -> DataFrame:
-    """An exported branch CSV read back in the branch-rows shape."""
-    from pyspark.sql.types import StringType, StructField, StructType
-    schema = StructType([StructField(c, StringType()) for c in
-                         ["broker_name", "branch_name", "code1", "code2", "is_broker_level", "fetched_at"]])
-    df = read_csv(spark, path, schema)
-    return df.select(
-        F.input_file_name().alias("source_file"),
-        (F.monotonically_increasing_id() + 2).cast("int").alias("line_no"),
-        *[c for c in _BRANCH_FILE_SCHEMA.fieldNames() if c not in ("source_file", "line_no")],
-    )

@@ -31,11 +31,6 @@ def target_list_urls(spark: SparkSession, folder: str) -> DataFrame:
     return good
 
 
-def target_list_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Target files that are not valid JSON."""
-    _, bad = TG.read_target_list(read_table(spark, folder, "target_lists"))
-    return bad
-
 
 def keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """Each target URL once, at its first (list_id, position)."""
