@@ -50,16 +50,13 @@ def read_flow_csv_files(spark: SparkSession, root: str, start: str | None = None
     folder = F.regexp_extract("file_path", _DATE_FOLDER, 1)
     if start is not None and end is not None:
         raw = raw.filter((folder != "") & (folder >= start) & (folder <= end))
-    fields = F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)])
-    numbered = raw.select(
-        "file_path", fields.alias("fields"),
-        F.row_number().over(Window.partitionBy("file_path").orderBy("_pos")).alias("line_no"),
-    )
-    # A leading byte-order mark belongs to the first header name, not to the data.
-    headers = numbered.filter(F.col("line_no") == 1).select(
-        F.col("file_path").alias("_file"),
-        F.transform("fields", lambda h: F.regexp_replace(h, "^\\x{FEFF}", "")).alias("_header"),
-    )
+    rows = raw.select("file_path", "_pos", F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("fields"))
+    # Each file's first line, by one aggregation with a map-side step (one row
+    # per file). A leading byte-order mark belongs to the first header name.
+    headers = rows.groupBy(F.col("file_path").alias("_file")).agg(
+        F.min_by("fields", "_pos").alias("_header")
+    ).select("_file", F.transform("_header", lambda h: F.regexp_replace(h, "^\\x{FEFF}", "")).alias("_header"))
+    numbered = rows.withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("_pos")))
     body = numbered.filter(F.col("line_no") > 1).join(
         bounded_broadcast(headers), F.col("file_path") == F.col("_file"))
     by_name = [
