@@ -206,12 +206,17 @@ def load_records_by_metric(spark: SparkSession, records: DataFrame, stored: Data
     out = out or run_folder(spark, "insert_flows_by_metric")
     validated = stage(spark, metric_rows(records, now), f"{out}/incoming")
     if stored is None:
-        stored = validated.limit(0).select(*METRIC_FACT_KEY)
-    inserted = insert_fact_rows(validated, stored, METRIC_FACT_KEY, "trade_date", L.record_order(),
-                                METRIC_FACT_COLUMNS, materialized=True)
+        # An empty target: every accepted key is new, so no anti-join is needed.
+        fresh = validated.filter("accepted").select(*METRIC_FACT_COLUMNS, "fetched_ts", "rank_side", "rank_order")
+        inserted = L.earliest_per_key(fresh, METRIC_FACT_KEY, L.record_order()).select(*METRIC_FACT_COLUMNS)
+    else:
+        inserted = insert_fact_rows(validated, stored, METRIC_FACT_KEY, "trade_date", L.record_order(),
+                                    METRIC_FACT_COLUMNS, materialized=True)
     q_path, t_path = f"{out}/quarantine", f"{out}/stock_flow_lots"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
-    written = write_and_read(spark, inserted, t_path, ["trade_date"]).select(*METRIC_FACT_COLUMNS)
+    # One task per day writes that day's rows: one file per day partition.
+    written = write_and_read(spark, inserted.repartition("trade_date"), t_path, ["trade_date"]).select(
+        *METRIC_FACT_COLUMNS)
     return LoadResult(written, t_path, q_path)
 
 
