@@ -199,9 +199,13 @@ def stored_keys_for(stored: DataFrame, batch: DataFrame, key: Sequence[str], day
         # A written batch is cheap to scan: when it spans few days, they become a
         # literal filter, which prunes a partitioned store at planning time and
         # reaches the Parquet reader as a pushed filter otherwise.
-        few = days.limit(MAX_PRUNED_DAYS + 1).collect()
+        # The values travel as text and are cast back to the column's own type,
+        # so no session time zone ever touches them.
+        dtype = days.schema[on].dataType
+        few = days.select(F.col(on).cast("string")).limit(MAX_PRUNED_DAYS + 1).collect()
         if len(few) <= MAX_PRUNED_DAYS:
-            return wanted.filter(F.col(on).isin([r[0] for r in few])).select(*key)
+            literals = [F.lit(r[0]).cast(dtype) for r in few]
+            return wanted.filter(F.col(on).isin(*literals) if literals else F.lit(False)).select(*key)
         days = bounded_broadcast(days)
     return wanted.join(days, on, "left_semi").select(*key)
 
