@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.operators import institutional as I
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_parquet, write_and_read, write_parquet
+from flowlake.sinks.files import path_exists, read_parquet, write_and_read, write_parquet
 from flowlake.sources.tables import read_table
 
 RANGE_START = "2025-11-03"
@@ -36,10 +36,8 @@ def insert_institutional(spark: SparkSession, folder: str, start: str = RANGE_ST
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_parquet(spark, path)
-    except Exception:
-        return None
+    """The stored institutional table at ``path``, or None before its first load."""
+    return read_parquet(spark, path) if path_exists(spark, path) else None
 
 
 def load_institutional_days(spark: SparkSession, folder: str, start: str = RANGE_START,

@@ -148,3 +148,11 @@ def test_target_jobs(spark, folder):
             final.append(u)
     want = {u: (k + 1, u, seen[u]) for k, u in enumerate(final)}
     assert {r.url: tuple(r) for r in targets.union_targets(spark, folder).collect()} == want
+
+
+def test_institutional_rerun_inserts_nothing(spark, small):
+    import tempfile
+    target = f"{tempfile.mkdtemp(prefix='inst-')}/three_legal_info"
+    first = institutional.insert_institutional(spark, small, target=target).count()
+    assert first > 0
+    assert institutional.insert_institutional(spark, small, target=target).count() == 0
