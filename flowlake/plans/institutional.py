@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.operators import institutional as I
@@ -29,7 +31,7 @@ def insert_institutional(spark: SparkSession, folder: str, start: str = RANGE_ST
     target = target or f"{run_folder(spark, 'insert_institutional')}/three_legal_info"
     stored = _existing(spark, target)
     rows = I.institutional_inserts(replies, stored, start, end)
-    out = f"{target}__batch"
+    out = f"{target}__batch-{uuid.uuid4().hex[:12]}"
     written = write_and_read(spark, rows, out)
     written.write.mode("append").partitionBy("da").parquet(target)
     return written
