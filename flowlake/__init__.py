@@ -8,12 +8,13 @@ which trading days still need work.
 Layout:
 
 * ``sources``   readers that turn stored inputs into typed DataFrames
-* ``functions`` column expressions and the two Arrow UDFs (charset decode,
-  HTML table tokenizer)
+* ``functions`` column expressions and the Arrow UDFs that decode page bytes
+  and split the HTML into tables
 * ``operators`` DataFrame-to-DataFrame transformations
-* ``sinks``     writers (partitioned Parquet/CSV, insert-if-absent appends)
+* ``sinks``     Parquet and CSV writers (partitioned, read back with their schema)
 * ``plans``     ready-made jobs over a folder of input tables
 * ``streaming`` Structured Streaming versions of the incremental loads
+* ``schemas``   fixed schemas and keys; ``sql`` DuckDB statements used by the tests
 """
 
 __version__ = "0.1.0"
