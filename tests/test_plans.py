@@ -42,3 +42,25 @@ def test_store_is_pruned_to_the_batch_days(spark, small):
     keys = L.stored_keys_for(store, spark.read.parquet(staged), FACT_KEY, "da", materialized=True)
     plan = executed(keys)
     assert "PartitionFilters: [isnotnull(day" in plan and str(one_day) in plan
+
+
+def test_spread_only_adds_a_shuffle_to_narrow_inputs(spark):
+    from flowlake.operators.parallel import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    assert spread(narrow, "id").rdd.getNumPartitions() >= cores
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from flowlake.operators.dims import bounded_broadcast
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in executed(facts.join(bounded_broadcast(small, max_rows=50), "k"))
+        assert "BroadcastHashJoin" not in executed(facts.join(bounded_broadcast(big, max_rows=50), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
