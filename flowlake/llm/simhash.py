@@ -27,6 +27,8 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 LANES = np.uint64(0x0001000100010001)
 #: What one candidate pair costs next to one index row.
 PAIR_COST = 8
+#: The index is planned for this many fingerprints at least, so a small table follows the plan of a large one.
+PLANNED = 10_000_000
 #: Fingerprints under one key that one task compares; a larger group is split by further bits.
 GROUP = 20_000
 
@@ -102,6 +104,7 @@ def correlated_parts(total: int, together: np.ndarray, parts: int) -> list[list[
 def thresholds(total: int, together: np.ndarray, groups: list[list[int]], distance: int) -> tuple[float, list[int]]:
     """The cheapest thresholds whose sum of (t + 1) is ``distance`` + 1, and their cost; -1 skips a partition."""
     share = np.diag(together) / max(total, 1)
+    total = max(total, PLANNED)
     best = {0: (0.0, [])}
     for group in groups:
         agree = np.array([1.0])  # chance that two fingerprints differ in 0, 1, 2... bits of the group
@@ -154,7 +157,9 @@ def split_large(rows: DataFrame, distance: int, group: int) -> DataFrame:
     differences. Each choice is a key, and no key holds more fingerprints than
     the hidden bits have values.
     """
-    large = rows.groupBy("part", "key").count().where(F.col("count") > group).select("part", "key")
+    large = stage(rows.groupBy("part", "key").count().where(F.col("count") > group).select("part", "key"), "large_keys")
+    if large.isEmpty():
+        return rows
     blocks = [range(b, b + 4) for b in range(0, 64, 4)]
     masks = [signed(bit for b in hidden for bit in b) for hidden in combinations(blocks, distance)]
     fine = (
