@@ -57,9 +57,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     items = benchmark.where("item_id is not null").select("item_id", words(F.col("text")).alias("words"))
     items = items.select("item_id", F.size("words").alias("length"), F.posexplode(grams(F.col("words"), WIDTH)).alias("q", "run"))
     items = items.select("item_id", "length", "q", F.xxhash64("run").alias("hash"))
-    texts = docs.where("doc_id is not null").select("doc_id", words(F.col("text")).alias("words"))
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
 
-    shingles = texts.select("doc_id", F.posexplode(grams(F.col("words"), WIDTH)).alias("p", "run"))
+    shingles = texts.select("doc_id", words(F.col("text")).alias("words"))
+    shingles = shingles.select("doc_id", F.posexplode(grams(F.col("words"), WIDTH)).alias("p", "run"))
     shingles = shingles.select("doc_id", "p", F.xxhash64("run").alias("hash"))
     votes = shingles.join(broadcast_small(items), "hash").groupBy("doc_id", "item_id", "length", (F.col("p") - F.col("q")).alias("start")).count()
     total = votes.groupBy("doc_id", "item_id").agg(
@@ -71,7 +72,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     asked = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
 
     begin = F.greatest(F.least(F.col("w.start"), F.size("words") - F.col("w.length")), F.lit(0))
-    cut = texts.join(asked, "doc_id").select("doc_id", "words", F.explode("windows").alias("w")).select(
+    cut = texts.join(asked, "doc_id").select("doc_id", words(F.col("text")).alias("words"), F.explode("windows").alias("w")).select(
         "doc_id", F.col("w.length").alias("length"), begin.alias("start"), F.slice("words", begin + 1, F.col("w.length")).alias("words")
     )
     inside = cut.distinct().select("doc_id", "length", "start", F.explode(grams(F.col("words"), WIDTH)).alias("run"))
