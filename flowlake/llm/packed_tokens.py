@@ -15,7 +15,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -132,13 +133,22 @@ class LibraryTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.fresh: dict[str, list[int]] = {}
-        self.words = WordIds(self.fresh.pop)
+        self.words = WordIds(self.fresh.pop, limit=1_000_000)
+
+    @staticmethod
+    def lowered(text: str) -> str:
+        """The text in lower case, as the tokenizer would make it, so that fewer words are distinct.
+
+        Python turns a final sigma into another letter than the tokenizer does.
+        """
+        return text.lower() if "Σ" not in text and is_normalized("NFC", text) else text
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
+        words = [self.lowered(text).replace("\n", " ").split(" ") for text in texts]
         new = [*set(chain.from_iterable(words)).difference(self.words if len(self.words) <= self.words.limit else ())]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.fresh.update(zip(new, (e.ids for e in found)))
+        for some in batched(new, 10_000):  # the library's results take far more memory than the ids
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.fresh.update(zip(some, (e.ids for e in found)))
         return self.words.encode_all(words)
 
 
