@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 from unicodedata import is_normalized
@@ -133,7 +133,7 @@ class LibraryTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.fresh: dict[str, list[int]] = {}
-        self.words = WordIds(self.fresh.pop, limit=1_000_000)
+        self.words = WordIds(self.fresh.pop, limit=600_000)
 
     @staticmethod
     def lowered(text: str) -> str:
@@ -144,6 +144,15 @@ class LibraryTokens:
         return text.lower() if "Σ" not in text and is_normalized("NFC", text) else text
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text's ids end."""
+        ids, sizes = [np.zeros(0, np.int32)], [0]
+        for some in batched(texts, 200):  # words as strings take many times the memory of their text
+            values, ends = self.encode_some(some)
+            ids.append(values)
+            sizes += np.diff(ends).tolist()
+        return np.concatenate(ids), np.cumsum(sizes)
+
+    def encode_some(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         words = [self.lowered(text).replace("\n", " ").split(" ") for text in texts]
         new = [*set(chain.from_iterable(words)).difference(self.words if len(self.words) <= self.words.limit else ())]
         for some in batched(new, 10_000):  # the library's results take far more memory than the ids
