@@ -10,10 +10,8 @@ column expression in ``flowlake.operators.pages``.
 
 from __future__ import annotations
 
-import codecs
 import html
 import re
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,168 +21,81 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flowlake.schemas import HTML_TABLES
 
-_TABLE_CELL_TAGS = ("td", "th")
-
-
-def _squash(text: str) -> str:
-    """Every run of Unicode white space (NBSP and U+3000 included) to one space, trimmed."""
-    return " ".join(text.replace("\xa0", " ").split())
-
-
-class _TableRows(HTMLParser):
-    """Collects every table of a document, nested ones included, in start-tag order.
-
-    One row and one cell are open at a time, wherever they sit: text goes to the
-    innermost open cell only, and once an inner table has closed its row and
-    cell, the rest of the outer row is not collected. ``colspan`` is ignored.
-    """
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.tables: list[list[list[list[str]]]] = []
-        self._open: list[int] = []
-        self._row: list[list[str]] | None = None
-        self._cell: list[str] | None = None
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "table":
-            self._open.append(len(self.tables))
-            self.tables.append([])
-        elif tag == "tr":
-            if self._open:
-                self._row = []
-                self.tables[self._open[-1]].append(self._row)
-        elif tag in _TABLE_CELL_TAGS:
-            if self._open and self._row is not None:
-                self._cell = []
-                self._row.append(self._cell)
-
-    def handle_endtag(self, tag):
-        if tag in _TABLE_CELL_TAGS:
-            self._cell = None
-        elif tag == "tr":
-            self._row = None
-        elif tag == "table" and self._open:
-            self._open.pop()
-
-    def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
-
-
-# Markup made only of plain start and end tags, comments and text can be read
-# with one regular expression; anything else (declarations, processing
-# instructions, a '<' that opens no tag, an unclosed comment) goes to the full
-# HTML parser. Both give the same tables for the markup the fast path accepts.
-_ANY_TAG = re.compile(
-    r"<!--.*?-->"
-    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S,
-)
-# One pass over the tokens that matter: comments, raw-text elements (script and
-# style, whose content is kept as it is), and the tags that open or close
-# tables, rows and cells. Other tags are removed from cell text.
-_TOKENS = re.compile(
-    r"<!--.*?-->"
-    r"|<(script|style)(?=[\t\n\f\r />])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(.*?)</\1\s*>"
-    r"|<(/?)(table|tr|td|th)(?=[\t\n\f\r />])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+# A tag's body: a value after '=' may be quoted and then hold '>'; a quote elsewhere is an ordinary character.
+_BODY = r"""(?:[^>=]|=\s*+(?>"[^"]*"|'[^']*'|[^\s>]*))*+"""
+# Comments, declarations, elements whose content is no markup, and tags; all else is text.
+_MARKUP = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    rf"|<(?P<raw>script|style)(?=[\s/>]){_BODY}>(?P<code>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*){_BODY}>",
     re.S | re.I,
 )
-_ODD_MARKUP = re.compile(
-    r"<(?![a-zA-Z/]|!--)|</(?![a-zA-Z])|<!--(?!.*?-->)|<(?:script|style)\b[^>]*/>", re.S | re.I)
-
-
-def _cell_text(chunk: str) -> str:
-    if "<" in chunk:
-        chunk = _ANY_TAG.sub("", chunk)
-    return html.unescape(chunk) if "&" in chunk else chunk
 
 
-def _fast_tables(text: str) -> list[list[list[list[str]]]] | None:
-    """The tables of ``text`` by regular-expression tokenizing, or None when the
-    markup needs the full parser."""
-    if _ODD_MARKUP.search(text):
-        return None
-    lowered = text.lower()
-    raw_blocks = lowered.count("<script") + lowered.count("<style")
-    if raw_blocks != lowered.count("</script") + lowered.count("</style"):
-        return None
-    tables: list = []
-    open_tables: list[int] = []
-    row = cell = None
-    pos = 0
-    for m in _TOKENS.finditer(text):
-        start = m.start()
-        if cell is not None and start > pos:
-            cell.append(_cell_text(text[pos:start]))
-        pos = m.end()
-        raw_tag, raw, slash, tag, attrs = m.groups()
-        if raw_tag is not None:
-            raw_blocks -= 1
-            if cell is not None and raw:
-                cell.append(raw)
-            continue
-        if tag is None:
-            continue
-        tag = tag.lower()
-        self_closing = bool(attrs) and attrs.rstrip().endswith("/")
-        if not slash:
-            if tag == "td" or tag == "th":
-                if open_tables and row is not None:
-                    cell = []
-                    row.append(cell)
-            elif tag == "tr":
-                if open_tables:
-                    row = []
-                    tables[open_tables[-1]].append(row)
-            else:
-                open_tables.append(len(tables))
-                tables.append([])
-        if slash or self_closing:
-            if tag == "td" or tag == "th":
-                cell = None
-            elif tag == "tr":
-                row = None
-            elif open_tables:
-                open_tables.pop()
-    if raw_blocks:
-        return None
-    if cell is not None and pos < len(text):
-        cell.append(_cell_text(text[pos:]))
-    return tables
-
+def _text_places(text: str) -> tuple[dict[tuple[int, int], int], int, dict[tuple[int, int, int], list[str]]]:
+    """Where the text of a page stands: cells per (table, row), the number of tables, and chunks per cell.
 
-def _parsed_tables(text: str) -> list[list[list[list[str]]]]:
-    parser = _TableRows()
-    parser.feed(text)
-    parser.close()
-    return parser.tables
-
-
-def table_rows(text: str | None, fast: bool = True) -> list[dict] | None:
-    """Tables of one HTML text as ``[{"rows": [[cell, ...], ...]}, ...]``."""
+    Text belongs to the cell opened last. Closing a cell, row or table ends that
+    place for good, so what follows an inner table is outside the outer row.
+    """
+    widths: dict[tuple[int, int], int] = {}
+    heights: list[int] = []
+    chunks: dict[tuple[int, int, int], list[str]] = {}
+    inside: list[int] = []
+    line = place = None
+    done = 0
+
+    def add(chunk: str) -> None:
+        if place and chunk:
+            chunks[place].append(chunk)
+
+    for mark in _MARKUP.finditer(text):
+        add(html.unescape(text[done:mark.start()]))
+        done = mark.end()
+        add(mark["code"] or "")
+        tag = (mark["tag"] or "").lower()
+        if not mark["end"]:
+            if tag == "table":
+                inside.append(len(heights))
+                heights.append(0)
+            elif tag == "tr" and inside:
+                line = inside[-1], heights[inside[-1]]
+                heights[inside[-1]] += 1
+                widths[line] = 0
+            elif tag in ("td", "th") and inside and line:
+                place = *line, widths[line]
+                widths[line] += 1
+                chunks[place] = []
+        if mark["end"] or mark[0].endswith("/>"):
+            place = None if tag in ("td", "th") else place
+            line = None if tag == "tr" else line
+            inside = inside[:-1] if tag == "table" else inside
+    add(html.unescape(text[done:]))
+    return widths, len(heights), chunks
+
+
+def table_rows(text: str | None) -> list[dict] | None:
+    """Tables of one HTML text as ``[{"rows": [[cell, ...], ...]}, ...]``, in the order of their start tags.
+
+    White space in a cell, no-break and ideographic spaces included, counts as one space.
+    """
     if text is None:
         return None
-    if "<" not in text:
-        return []
-    tables = _fast_tables(text) if fast else None
-    if tables is None:
-        tables = _parsed_tables(text)
-    return [
-        {"rows": [[_squash("".join(cell)) for cell in row] for row in table]}
-        for table in tables
-    ]
+    widths, count, chunks = _text_places(text)
+    tables: list[dict] = [{"rows": []} for _ in range(count)]
+    for (table, row), width in sorted(widths.items()):
+        tables[table]["rows"].append([" ".join("".join(chunks[table, row, cell]).split()) for cell in range(width)])
+    return tables
 
 
 def decode_bytes(content: bytes | None, encoding: str | None) -> str | None:
-    """Bytes as text in ``encoding``; bad bytes become U+FFFD; NULL for an unknown charset."""
+    """Bytes as text in ``encoding``; bad bytes become U+FFFD; NULL for a charset that is unknown or no charset."""
     if content is None:
         return None
     try:
-        codec = codecs.lookup(encoding or "utf-8")
-    except LookupError:
+        return bytes(content).decode(encoding or "utf-8", "replace")
+    except (LookupError, ValueError):
         return None
-    return codec.decode(bytes(content), "replace")[0]
 
 
 _PAGE_TEXT = StructType([

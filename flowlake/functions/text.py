@@ -94,7 +94,8 @@ def quantity_truncating(c: str | Column) -> Column:
     """Lenient, but a decimal number gives its integer part toward zero."""
     t = quantity_text(c)
     whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
-    truncated = F.coalesce(whole.try_cast("bigint"), F.lit(0).cast("bigint"))
+    # '.5' has no digits before the point; a number too large for bigint stays NULL.
+    truncated = F.when(whole.rlike("[0-9]"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
     return (
         F.when(_is_null_marker(t), F.lit(None).cast("bigint"))
         .when(t.rlike(_INTEGER), t.try_cast("bigint"))

@@ -100,8 +100,8 @@ _CSV_PATH = r"^data/processed/([0-9]{8})/[^/]+\.csv$"
 def outputs_by_day(csv_rows: DataFrame) -> DataFrame:
     """(day, outputs): distinct processed CSV files per date folder."""
     folder = F.regexp_extract("file_path", _CSV_PATH, 1)
-    files = csv_rows.select(folder.alias("folder"), "file_path").filter(F.col("folder") != "")
-    return files.groupBy(F.to_date("folder", "yyyyMMdd").alias("day")).agg(
+    files = csv_rows.select(F.try_to_date(folder, "yyyyMMdd").alias("day"), "file_path").filter("day is not null")
+    return files.groupBy("day").agg(
         F.count_distinct("file_path").alias("outputs"))
 
 
@@ -113,10 +113,11 @@ def outputs_per_day(spark, csv_rows: DataFrame, start: str, end: str) -> DataFra
 
 
 def metric_outputs(csv_rows: DataFrame) -> DataFrame:
-    """(trade_date, metric_type) pairs with a processed file holding that metric's rows."""
+    """(trade_date, metric_type, csv_count): processed files that hold the metric's rows."""
     folder = F.regexp_extract("file_path", _CSV_PATH, 1)
-    return csv_rows.filter(folder != "").select(
-        F.to_date(folder, "yyyyMMdd").alias("trade_date"), "metric_type").distinct()
+    days = csv_rows.select(F.try_to_date(folder, "yyyyMMdd").alias("trade_date"), "metric_type", "file_path")
+    return days.filter("trade_date is not null").groupBy("trade_date", "metric_type").agg(
+        F.count_distinct("file_path").alias("csv_count"))
 
 
 # ---------------------------------------------------------------- classify
@@ -127,9 +128,7 @@ def classify_days(runs: DataFrame, counters: DataFrame, outputs: DataFrame) -> D
     A success with page or database failures is partial."""
     names = ["non_empty_pages", "db_successes", "page_failures", "failures", "db_failures"]
     c = run_counters(counters, names)
-    # Outputs are counted per weekday, as outputs_per_day does; a weekend run has none.
-    weekday_outputs = outputs.filter(F.weekday("day") < 5).select(F.col("day").alias("trade_date"), "outputs")
-    joined = runs.join(c, "run_id", "left").join(weekday_outputs, "trade_date", "left")
+    joined = runs.join(c, "run_id", "left").join(outputs.withColumnRenamed("day", "trade_date"), "trade_date", "left")
     csv_count = F.coalesce("outputs", F.lit(0))
     non_empty = F.coalesce("non_empty_pages", "db_successes", F.lit(0))
     page_failures = F.coalesce("page_failures", "failures", F.lit(0))

@@ -13,7 +13,8 @@ from flowlake.schemas import INSTITUTIONAL_VOLUMES
 # Suffix of the fact table's stock codes; the report's codes always get it.
 TICKER_SUFFIX = " TT Equity"
 ROW_WIDTH = 2 + len(INSTITUTIONAL_VOLUMES)
-_BODY_SCHEMA = "struct<data: array<array<string>>>"
+# Elements are read one by one, so that an odd one does not void its neighbours.
+_BODY_SCHEMA = "struct<data: array<string>>"
 INSTITUTIONAL_KEY = ["da", "code"]
 
 
@@ -21,7 +22,8 @@ def reply_rows(replies: DataFrame) -> DataFrame:
     """Every 19-value row of each reply's ``data`` with its position and a
     ``bad`` flag; a reply without ``data`` gives no rows. Narrow."""
     body = F.from_json("body", _BODY_SCHEMA)
-    rows = replies.select("reply_id", "da", "requested_at", F.posexplode(body["data"]).alias("row_idx", "v"))
+    rows = replies.select("reply_id", "da", "requested_at", F.posexplode(body["data"]).alias("row_idx", "element"))
+    rows = rows.withColumn("v", F.from_json("element", "array<string>")).drop("element")
     rows = rows.filter(F.size("v") == ROW_WIDTH)
     volumes = [T.quantity_zero_fill(F.get("v", i + 2)).alias(name) for i, name in enumerate(INSTITUTIONAL_VOLUMES)]
     bad = F.lit(False)

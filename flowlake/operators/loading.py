@@ -11,6 +11,7 @@ instead of scanned whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,22 +33,45 @@ MAX_PRUNED_DAYS = 10_000
 
 # ------------------------------------------------------------ conform schema
 
-def _present(df: DataFrame, names: Sequence[str]) -> list[str]:
-    cols = {c.lower(): c for c in df.columns}
-    return [cols[n.lower()] for n in names if n.lower() in cols]
+class NameRule(NamedTuple):
+    """Fills a target column from the first filled of ``sources``.
+
+    The rule holds for a column with one of ``names``, or with all ``parts`` in its name.
+    """
+
+    names: tuple[str, ...]
+    parts: tuple[str, ...]
+    sources: tuple[str, ...]
+    kind: str = "copy"
+
+
+# The first rule that holds is used.
+NAME_RULES = (
+    NameRule(("da", "trade_date", "date"), (), ("trade_date", "da", "date"), "time"),
+    NameRule(("code",), ("stock", "code"), ("stock_code", "stock", "code", "stock_no"), "ticker"),
+    NameRule(("cname", "name"), ("stock", "name"), ("stock_name", "stock", "name", "cname")),
+    NameRule((), ("broker", "code"), ("broker_code", "code1", "broker")),
+    NameRule((), ("branch", "code", "raw"), ("branch_code_raw", "code2")),
+    NameRule((), ("branch", "code"), ("branch_code", "branch_code_raw", "code2")),
+    NameRule((), ("broker", "name"), ("broker_name", "券商中文", "broker")),
+    NameRule((), ("branch", "name"), ("branch_name", "分行中文", "branch")),
+    *(NameRule((), ("lot", side), (f"{side}_lots", side), "lots") for side in ("buy", "sell", "net")),
+    NameRule((), ("source",), ("source_url", "source", "url")),
+    NameRule((), ("url",), ("source_url", "source", "url")),
+    NameRule((), ("fetched",), ("fetched_at", "fetched"), "time"),
+    NameRule((), ("created",), ("created_at",), "time"),
+)
+
+
+def _rule_for(name: str) -> NameRule:
+    holds = (r for r in NAME_RULES if name in r.names or r.parts and all(part in name for part in r.parts))
+    return next(holds, NameRule((), (), (name,)))
 
 
-def _first_nonempty(df: DataFrame, names: Sequence[str]) -> Column | None:
-    found = _present(df, names)
-    if not found:
-        return None
-    if len(found) == 1:
-        return F.col(found[0])
-    vals = []
-    for c in found:
-        dtype = df.schema[c].dataType
-        vals.append(F.when(T.strip_ws(F.col(c)) != "", F.col(c)) if isinstance(dtype, StringType) else F.col(c))
-    return F.coalesce(*vals)
+def _first_filled(df: DataFrame, names: Sequence[str]) -> Column:
+    """The first of the columns that is not blank; if all are, the first as it stands."""
+    filled = [F.when(T.strip_ws(F.col(n)) != "", F.col(n)) if isinstance(df.schema[n].dataType, StringType) else F.col(n) for n in names]
+    return F.coalesce(*filled, F.col(names[0]))
 
 
 def _as_time(value: Column, source_type, target_type) -> Column:
@@ -80,52 +104,25 @@ def conform_to(records: DataFrame, target: StructType, now: Column) -> DataFrame
     aliases; ``*_lots`` as lenient numbers; source URL; fetched and created times
     (created defaults to ``now``); anything else by the same name. Zero stays 0.
     """
-    out = []
+    known = {name.lower(): name for name in records.columns}
+    convert = {
+        "copy": lambda value, source, field: value,
+        "ticker": lambda value, source, field: T.ticker(value),
+        "lots": lambda value, source, field: _lots(value, source),
+        "time": lambda value, source, field: _as_time(value, source, field.dataType),
+    }
+    columns = []
     for field in target.fields:
-        n = field.name.lower()
-        src: Column | None
-        stype = None
-
-        def pick(names: Sequence[str]) -> tuple[Column | None, object]:
-            found = _present(records, names)
-            return _first_nonempty(records, names), (records.schema[found[0]].dataType if found else None)
-
-        if n in ("da", "trade_date", "date"):
-            src, stype = pick(["trade_date", "da", "date"])
-            value = _as_time(src, stype, field.dataType) if src is not None else None
-        elif n == "code" or ("stock" in n and "code" in n):
-            src, _ = pick(["stock_code", "stock", "code", "stock_no"])
-            value = T.ticker(src) if src is not None else None
-        elif n in ("cname", "name") or ("stock" in n and "name" in n):
-            value, _ = pick(["stock_name", "stock", "name", "cname"])
-        elif "broker" in n and "code" in n:
-            value, _ = pick(["broker_code", "code1", "broker"])
-        elif "branch" in n and "code" in n and "raw" in n:
-            value, _ = pick(["branch_code_raw", "code2"])
-        elif "branch" in n and "code" in n:
-            value, _ = pick(["branch_code", "branch_code_raw", "code2"])
-        elif "broker" in n and "name" in n:
-            value, _ = pick(["broker_name", "券商中文", "broker"])
-        elif "branch" in n and "name" in n:
-            value, _ = pick(["branch_name", "分行中文", "branch"])
-        elif "lot" in n and any(side in n for side in ("buy", "sell", "net")):
-            side = next(s for s in ("buy", "sell", "net") if s in n)
-            src, stype = pick([f"{side}_lots", side])
-            value = _lots(src, stype) if src is not None else None
-        elif "source" in n or "url" in n:
-            value, _ = pick(["source_url", "source", "url"])
-        elif "fetched" in n:
-            src, stype = pick(["fetched_at", "fetched"])
-            value = _as_time(src, stype, field.dataType) if src is not None else None
-        elif "created" in n:
-            src, stype = pick(["created_at"])
-            value = _as_time(src, stype, field.dataType) if src is not None else _as_time(now, TimestampType(), field.dataType)
+        rule = _rule_for(field.name.lower())
+        found = [known[name] for name in rule.sources if name in known]
+        if found:
+            value = convert[rule.kind](_first_filled(records, found), records.schema[found[0]].dataType, field)
+        elif rule.sources == ("created_at",):
+            value = _as_time(now, TimestampType(), field.dataType)
         else:
-            value, _ = pick([field.name, field.name.lower(), field.name.upper()])
-        if value is None:
             value = F.lit(None)
-        out.append(value.cast(field.dataType).alias(field.name))
-    return records.select(*out)
+        columns.append(value.cast(field.dataType).alias(field.name))
+    return records.select(*columns)
 
 
 # ---------------------------------------------------------------- validation

@@ -32,7 +32,11 @@ LOTS_LABEL = "買進張數"
 
 _TRADE_DATE = r"資料日期：([0-9]{8})?"
 _UNIT = r"(?U)單位：([^／<\s]*)"
-_LOOKBACK = r'(?s)name="S1".*?<option value="([0-9]+)" selected>([^<]+)</option>'
+# The first option marked as selected whose value is a number, however its attributes are written.
+_LOOKBACK = (
+    r"""(?is)name="S1".*?<option(?=\s)(?=[^>]*\sselected(?:[\s=/>]))"""
+    r"""(?=[^>]*\svalue\s*=\s*["']?([0-9]+)(?:["'\s/>]))[^>]*>([^<]*)"""
+)
 _COMBO = r"GenFundCorpCombo\('([^']*)','([^']*)'"
 _AMOUNT_CHECKED = r'value="B" {1,2}checked'
 _LOTS_CHECKED = r'value="E" {1,2}checked'
@@ -354,7 +358,11 @@ def date_part_of(trade_date: Column) -> Column:
 
 
 def with_page_keys(pages: DataFrame) -> DataFrame:
-    """Adds ``slug`` and ``date_part`` to pages with header fields."""
+    """Adds ``slug`` and ``date_part`` to pages with text and header fields.
+
+    A page that says it has no data is keyed by neither metric nor date.
+    """
     branch = T.branch_code(F.col("branch_code_raw"))
-    return pages.withColumn("slug", slug_of(F.col("url"), branch, F.col("metric_type"))) \
-        .withColumn("date_part", date_part_of(F.col("trade_date")))
+    filled = ~no_data(F.col("text"))
+    metric, day = (F.when(filled, F.col(name)) for name in ("metric_type", "trade_date"))
+    return pages.withColumn("slug", slug_of(F.col("url"), branch, metric)).withColumn("date_part", date_part_of(day))

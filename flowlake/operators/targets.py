@@ -3,8 +3,10 @@ de-duplication that keeps the first place, and the retry worklist."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,35 +26,38 @@ def metric_list(metric: str) -> list[str]:
     return [metric]
 
 
+def accepted_urls(body: str | None) -> list[dict] | None:
+    """The URLs of one target file with their positions; None if it is not JSON."""
+    def constant(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    try:
+        top = json.loads(body, parse_constant=constant)
+    except (TypeError, ValueError, RecursionError):
+        return None
+    listed = top.get("targets") if isinstance(top, dict) else top
+    found = []
+    for position, item in enumerate(listed if isinstance(listed, list) else []):
+        url = item.get("url") if isinstance(top, dict) and isinstance(item, dict) else item
+        if isinstance(url, str):
+            found.append({"position": position, "url": url})
+    return found
+
+
 def read_target_list(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(list_id, position, url) of accepted items, and the files that are not JSON.
 
     A JSON array yields its string items; an object yields the string items of
     its ``targets`` array and the string ``url`` of its object items. Anything
-    else is ignored. Parsing uses the VARIANT type, so it stays in the JVM.
+    else is ignored. Files of any size are read whole, one at a time.
     """
-    parsed = lists.select("list_id", "file_name", F.try_parse_json("body").alias("v"))
-    bad = parsed.filter(F.col("v").isNull()).select("list_id", "file_name",
-                                                    F.lit("not valid JSON").alias("error"))
-    top = F.schema_of_variant("v")
-    items = (
-        F.when(top.startswith("ARRAY"), F.try_variant_get("v", "$", "array<variant>"))
-        .when(top.startswith("OBJECT"), F.try_variant_get("v", "$.targets", "array<variant>"))
-    )
-    is_object = top.startswith("OBJECT")
-    exploded = parsed.filter(F.col("v").isNotNull()).select(
-        "list_id", is_object.alias("from_object"), F.posexplode(items).alias("position", "item"))
-    kind = F.schema_of_variant("item")
-    url_field = F.try_variant_get("item", "$.url", "variant")
-    url = (
-        F.when(kind == "STRING", F.try_variant_get("item", "$", "string"))
-        .when(F.col("from_object") & kind.startswith("OBJECT")
-              & (F.schema_of_variant(url_field) == "STRING"),
-              F.try_variant_get("item", "$.url", "string"))
-    )
-    good = exploded.select("list_id", F.col("position").cast("int").alias("position"), url.alias("url")) \
-        .filter(F.col("url").isNotNull())
-    return good, bad
+    @F.pandas_udf("array<struct<position: int, url: string>>")
+    def urls(bodies: pd.Series) -> pd.Series:
+        return bodies.map(accepted_urls)
+
+    parsed = lists.select("list_id", "file_name", urls.asNondeterministic()("body").alias("items"))
+    bad = parsed.filter(F.col("items").isNull()).select("list_id", "file_name", F.lit("not valid JSON").alias("error"))
+    return parsed.select("list_id", F.inline("items")), bad
 
 
 def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

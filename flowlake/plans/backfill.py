@@ -64,22 +64,26 @@ def plan_backfill(spark: SparkSession, folder: str, start: str = PLAN_START, end
     out = out or run_folder(spark, "plan_backfill")
     plan = write_and_read(spark, plan_backfill_rows(spark, folder, start, end, **options), f"{out}/plan")
     events = read_table(spark, folder, "day_events")
-    write_parquet(skip_existing_events(plan, events, now), f"{out}/day_events")
+    write_parquet(skip_existing_events(plan, events, read_table(spark, folder, "flow_csv_rows"), now), f"{out}/day_events")
     return plan
 
 
-def skip_existing_events(plan: DataFrame, events: DataFrame, now: str) -> DataFrame:
-    """Ledger events that record each skip_existing day and metric as completed."""
+def skip_existing_events(plan: DataFrame, events: DataFrame, csv_rows: DataFrame, now: str) -> DataFrame:
+    """Ledger events that record each skip_existing day and metric as completed.
+
+    They carry the number of files found; without it the next plan would take the day for an empty one.
+    """
     base = events.agg(F.max("event_id").alias("_m"))
     skipped = plan.filter(F.col("action") == "skip_existing").join(base, how="left")
+    skipped = skipped.join(B.metric_outputs(csv_rows), ["trade_date", "metric_type"], "left")
     # One row per skipped day and metric: the numbering window is bounded by the calendar.
     event_id = F.coalesce("_m", F.lit(0)) + F.row_number().over(Window.orderBy("trade_date", "metric_type"))
     return skipped.select(
         event_id.cast("bigint").alias("event_id"), "trade_date", "metric_type",
         F.lit("completed").alias("kind"), T.utc_instant(now).alias("event_at"), F.lit(0).alias("exit_code"),
-        F.lit("skip_existing").alias("source"),
+        F.lit("skip_existing").alias("source"), "csv_count",
         *[F.lit(None).cast("bigint").alias(c) for c in
-          ["csv_count", "page_successes", "non_empty_pages", "empty_pages", "page_failures", "db_failures",
+          ["page_successes", "non_empty_pages", "empty_pages", "page_failures", "db_failures",
            "db_rows_attempted", "db_rows_inserted", "db_successes"]],
         F.lit(None).cast("string").alias("error"),
     ).select(*events.columns)

@@ -16,7 +16,9 @@ RANGE_END = "2026-04-10"
 
 
 def read_institutional(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = I.read_institutional(read_table(spark, folder, "institutional_replies"))
+    """Typed report rows; rows with a broken volume are written to a quarantine with their reply's id."""
+    good, bad = I.read_institutional(read_table(spark, folder, "institutional_replies"))
+    write_parquet(bad, f"{run_folder(spark, 'read_institutional')}/quarantine")
     return good
 
 

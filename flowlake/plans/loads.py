@@ -286,7 +286,7 @@ def load_csv_rows(spark: SparkSession, rows: DataFrame, stored: DataFrame, now:
     read, added = Observation("read"), Observation("inserted")
     rows = spread(rows).observe(read, F.count(F.lit(1)).alias("rows_read"))
     lots = rows.filter(F.col("metric_type") == "lots")
-    lots = lots.filter(F.col("lookback_days").isNull() | (F.col("lookback_days") == "1"))
+    lots = lots.filter(F.coalesce(F.nullif(T.strip_ws(F.col("lookback_days")), F.lit("")), F.lit("1")) == "1")
     validated = stage(spark, L.with_validation(conform_csv_rows(lots, now)), f"{out}/incoming")
     accepted = validated.filter("accepted")
     fresh = L.absent_rows(accepted, stored, FACT_KEY, "da", materialized=True)

@@ -37,9 +37,13 @@ def decode_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _header_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct pages with text, and the header fields read from it."""
-    decoded = P.decode_pages(_landed(spark, folder)).filter(F.col("text").isNotNull())
-    return P.with_header_fields(decoded).drop("text")
+    """Distinct pages with text: header fields and keys. The text is dropped before repeats are removed."""
+    decoded = P.decode_pages_all(_landed(spark, folder)).filter(F.col("text").isNotNull())
+    keyed = P.with_page_keys(P.with_header_fields(decoded))
+    return P.distinct_pages(keyed.select(
+        "url", "fetched_at", "trade_date", "unit_label", "lookback_days", "lookback_label",
+        "metric_type", "broker_code", "branch_code_raw", "slug", "date_part",
+    ))
 
 
 def page_metadata(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +62,7 @@ def page_identity(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Storage key of each page: slug and date folder."""
-    return P.with_page_keys(_header_pages(spark, folder)).select("url", "fetched_at", "slug", "date_part")
+    return _header_pages(spark, folder).select("url", "fetched_at", "slug", "date_part")
 
 
 def _table_pages(spark: SparkSession, folder: str) -> DataFrame:

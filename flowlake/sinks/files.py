@@ -34,6 +34,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     """CSV with a header; quotes are escaped by doubling, as spreadsheet tools expect."""
     writer = (
         df.write.mode(mode).option("header", True).option("escape", '"').option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timestampNTZFormat", CSV_NTZ_FORMAT)
     )
     if partition_by:
@@ -55,6 +56,7 @@ def overwrite_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[st
     (
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("header", True).option("escape", '"').option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timestampNTZFormat", CSV_NTZ_FORMAT)
         .partitionBy(*partition_by).csv(path)
     )
@@ -76,8 +78,10 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A quoted empty field reads as '', an empty one as NULL."""
     return (
         spark.read.schema(schema).option("header", True).option("escape", '"')
         .option("encoding", "UTF-8").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("timestampNTZFormat", CSV_NTZ_FORMAT).csv(path)
+        .option("timestampNTZFormat", CSV_NTZ_FORMAT)
+        .option("nullValue", "\0").option("emptyValue", "").csv(path)
     )

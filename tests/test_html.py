@@ -1,5 +1,8 @@
 """The Python side of the page pipeline: charset decoding and table tokenizing."""
 
+import pytest
+
+import brute
 from flowlake.functions.html import decode_bytes, table_rows
 
 
@@ -49,27 +52,24 @@ def test_text_without_tables():
     assert table_rows(None) is None
 
 
-def test_fast_path_equals_full_parser_on_odd_markup():
-    cases = [
-        "<table><tr><td>a<b>b</b>&amp;c<!-- x --></td><TD class='x>y'>z</TD></tr></table>",
-        "<table><tr><td><script>if(a<b){'</td>'}</script>t</td></tr></table>",
-        "<table><tr><td/>x<td>y</td><th>&nbsp;q</th></tr></table>",
-        "<table><tr><td>a < b</td></tr></table>",
-        "<table><tr><td>1<br/>2</td><td><style>td{}</style>s</td></tr></table><p>&lt;</p>",
-        "<TABLE><TR><TD>x</td><td>y",
-        "<table><tr><td>x<table><tr><td>in</td></tr></table>lost</td><td>l2</td></tr><tr><td>b</td></tr></table>",
-        "<table><tr><td><SCRIPT>x</SCRIPT>y</td></tr></table>",
-        "<table><tr><td><script>never closed</td></tr></table>",
-        "<!DOCTYPE html><table><tr><td>d</td></tr></table>",
-    ]
-    for c in cases:
-        assert table_rows(c) == table_rows(c, fast=False), c
-
-
-def test_fast_path_equals_full_parser_on_landed_pages(small):
-    import pyarrow.parquet as pq
-    from flowlake.functions.html import decode_bytes
-    for b in pq.read_table(f"{small}/landed_pages.parquet", columns=["content"]).column(0).to_pylist():
-        for enc in ("big5", "utf-8"):
-            text = decode_bytes(b, enc)
-            assert table_rows(text) == table_rows(text, fast=False)
+@pytest.mark.parametrize(("markup", "cells"), [
+    ("<td title=it's>1</td><td>2</td>", ["1", "2"]),
+    ("<td a\"b>1</td><td>2</td>", ["1", "2"]),
+    ("<td>a<b>b</b>&amp;c<!-- <td>x --></td><TD class='x>y'>z</TD>", ["ab&c", "z"]),
+    ("<td><script>if(a<b){'</td>'}</script>t</td>", ["if(a<b){'</td>'}t"]),
+    ("<td>a < b</td><td>y", ["a < b", "y"]),
+    ("<td>1<br/>2</td><td>&nbsp;q&lt;</td>", ["12", "q<"]),
+])
+def test_odd_markup_keeps_every_cell(markup, cells):
+    assert table_rows(f"<!DOCTYPE html><table><tr>{markup}</tr></table>") == [{"rows": [cells]}]
+
+
+def test_a_codec_that_is_no_charset_gives_none():
+    assert decode_bytes(b"6162", "hex") is None
+
+
+def test_tables_equal_those_of_the_standard_parser(small):
+    for page in brute.load(small, "landed_pages"):
+        for charset in ("big5", "utf-8"):
+            text = decode_bytes(page["content"], charset)
+            assert table_rows(text) == brute.table_rows(text)

@@ -104,10 +104,7 @@ def test_archive_raw_pages(spark, folder):
         text = brute.decode_bytes(p["content"], brute.encoding_of(p["headers"], p["content"]))
         if text is None:
             continue
-        h = brute.header_fields(text)
-        metric, _, raw = brute.identity(p["url"], text)
-        key = (h["trade_date"].strftime("%Y%m%d") if h["trade_date"] else "unknowndate",
-               brute.slug(p["url"], brute.decode_code(raw), metric))
+        key = brute.page_key(p["url"], text)
         row = (*key, p["url"], p["status_code"], ts, p["content"])
         if key not in best or (ts, p["url"]) > best[key][0]:
             best[key] = ((ts, p["url"]), row)
