@@ -59,7 +59,6 @@ class Bpe:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
         self.words = WordIds(self.text_ids)
-        self.known: dict[str, list[int]] = {}
 
     def word_ids(self, word: bytes) -> list[int]:
         """Ids of one word by merging over a contiguous array of boundaries and ranks."""
@@ -120,7 +119,7 @@ class Bpe:
         return list(chain.from_iterable([p] if p in self.special_ids else WORDS.findall(p) for p in parts))
 
     def text_ids(self, text: str) -> list[int]:
-        """Ids of one stretch, its words looked up or merged."""
+        """Ids of one stretch of text."""
         special = self.special and self.special.search(text)
         ids = []
         for part in self.special.split(text) if special else [text]:
@@ -128,16 +127,11 @@ class Bpe:
                 ids.append(self.special_ids[part])
                 continue
             for word in WORDS.findall(part):
-                found = self.known.get(word)
-                if found is None:
-                    found = self.known[word] = self.word_ids(word.encode())
-                ids += found
+                ids += self.word_ids(word.encode())
         return ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids end."""
-        if len(self.known) > self.words.limit:
-            self.known.clear()
         return self.words.encode_all(map(self.pieces, texts))
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:

@@ -133,7 +133,7 @@ class LibraryTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.fresh: dict[str, list[int]] = {}
-        self.words = WordIds(self.fresh.pop, limit=600_000)
+        self.words = WordIds(self.fresh.pop, limit=400_000)
 
     @staticmethod
     def lowered(text: str) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable
+from itertools import batched
 
 import numpy as np
 
@@ -23,17 +25,17 @@ class WordIds(dict):
     ``encode`` maps a word to its ids. Looking a new word up encodes it; a
     batch of words becomes row numbers, and ``rows`` gives the ids of all of
     them at once. A memory that has grown beyond ``limit`` words is emptied before
-    the next batch, so a worker's memory stays bounded.
+    the next few texts, so a worker's memory stays bounded.
     """
 
-    def __init__(self, encode, limit: int = 500_000):
+    def __init__(self, encode, limit: int = 400_000):
         super().__init__()
         self.encode, self.limit = encode, limit
-        self.ids, self.ends = [], [0]
+        self.ids, self.ends = array("i"), array("q", [0])
         self.packed = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def __missing__(self, word) -> int:
-        self.ids += self.encode(word)
+        self.ids.extend(self.encode(word))
         row = self[word] = len(self.ends) - 1
         self.ends.append(len(self.ids))
         return row
@@ -41,16 +43,20 @@ class WordIds(dict):
     def rows(self, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values, ends = self.packed
         if len(ends) < len(self.ends):
-            values = np.concatenate([values, np.array(self.ids[len(values):], np.int32)])
-            ends = np.concatenate([ends, np.array(self.ends[len(ends):], np.int64)])
+            values = np.concatenate([values, np.array(self.ids[len(values):])])
+            ends = np.concatenate([ends, np.array(self.ends[len(ends):])])
             self.packed = values, ends
         return take(values, ends, picks)
 
     def encode_all(self, texts: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each given as its list of words, and where each text's ids end."""
-        if len(self) > self.limit:
-            self.clear()
-            self.__init__(self.encode, self.limit)
-        picks = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
-        ids, ends = self.rows(np.concatenate([np.zeros(0, np.int64), *picks]))
-        return ids, ends[np.cumsum([0, *map(len, picks)])]
+        ids, sizes = [np.zeros(0, np.int32)], [0]
+        for some in batched(texts, 500):
+            if len(self) > self.limit:
+                self.clear()
+                self.__init__(self.encode, self.limit)
+            picks = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in some]
+            values, ends = self.rows(np.concatenate(picks))
+            ids.append(values)
+            sizes += np.diff(ends[np.cumsum([0, *map(len, picks)])]).tolist()
+        return np.concatenate(ids), np.cumsum(sizes)
