@@ -135,9 +135,13 @@ class Bpe:
         return self.words.encode_all(map(self.pieces, texts))
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
-        data, at = take(self.bytes, self.ends, ids)
-        data, cuts = data.tobytes(), at[ends]
-        return [data[a:b].decode("utf-8", "replace") for a, b in pairwise(cuts)]
+        texts = []
+        for first in range(0, len(ends) - 1, 200):  # positions of single bytes take many times the memory of the text
+            some = ends[first:first + 201]
+            data, at = take(self.bytes, self.ends, ids[some[0]:some[-1]])
+            data, cuts = data.tobytes(), at[some - some[0]]
+            texts += [data[a:b].decode("utf-8", "replace") for a, b in pairwise(cuts)]
+        return texts
 
 
 @lru_cache(maxsize=2)

@@ -30,6 +30,8 @@ from flowlake.session import run_folder
 
 MAGIC = b"PFOR"
 BLOCK = 256
+#: Documents in a chunk, at most.
+CHUNK = 1_000
 SHARE = 0.9
 HEAD = np.dtype([("least", "<i8"), ("width", "u1"), ("start", "<u4"), ("exception", "<u4")])
 EXCEPTION = np.dtype([("at", "<u2"), ("value", "<u8")])
@@ -133,7 +135,7 @@ class LibraryTokens:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.fresh: dict[str, list[int]] = {}
-        self.words = WordIds(self.fresh.pop, limit=400_000)
+        self.words = WordIds(self.fresh.pop)
 
     @staticmethod
     def lowered(text: str) -> str:
@@ -173,10 +175,10 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
     one first. A null text counts as empty. Further columns of ``docs`` are not read.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in chain.from_iterable((b.slice(at, CHUNK) for at in range(0, b.num_rows, CHUNK)) for b in batches):
             ids, ends = library_tokens(vocabulary).encode(batch["text"].to_pylist())
             ids = np.insert(ids, ends[1:], end_id)
-            names = batch["doc_id"].fill_null(NO_ID).to_numpy()
+            names = batch["doc_id"].fill_null(NO_ID).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([pa.array([chunk(names, np.diff(ends) + 1, ids)])], ["data"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).orderBy("doc_id")

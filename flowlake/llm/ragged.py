@@ -28,7 +28,7 @@ class WordIds(dict):
     the next few texts, so a worker's memory stays bounded.
     """
 
-    def __init__(self, encode, limit: int = 400_000):
+    def __init__(self, encode, limit: int = 600_000):
         super().__init__()
         self.encode, self.limit = encode, limit
         self.ids, self.ends = array("i"), array("q", [0])
