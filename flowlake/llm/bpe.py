@@ -26,6 +26,8 @@ from flowlake.llm.ragged import WordIds, take
 
 NONE = 1 << 60
 LONG = 200
+#: Words whose ids a worker remembers, at most.
+KNOWN = 400_000
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
@@ -59,6 +61,7 @@ class Bpe:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
         self.words = WordIds(self.text_ids)
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def word_ids(self, word: bytes) -> list[int]:
         """Ids of one word by merging over a contiguous array of boundaries and ranks."""
@@ -127,7 +130,12 @@ class Bpe:
                 ids.append(self.special_ids[part])
                 continue
             for word in WORDS.findall(part):
-                ids += self.word_ids(word.encode())
+                found = self.known.get(word)
+                if found is None:
+                    if len(self.known) >= KNOWN:
+                        self.known.clear()
+                    found = self.known[word] = tuple(self.word_ids(word.encode()))
+                ids += found
         return ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
