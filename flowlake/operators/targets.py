@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from flowlake.functions import text as T
 from flowlake.operators.dims import bounded_broadcast
+from flowlake.session import run_folder
+from flowlake.sinks.files import write_and_read
 
 # Page parameter 'c' for each metric; 'both' means amount, then lots.
 METRIC_CODES = {"amount": "B", "lots": "E"}
@@ -81,16 +83,20 @@ def target_url(base_url: str, broker: Column, branch: Column, metric: Column, st
     )
 
 
+def with_codes(branches: DataFrame) -> DataFrame:
+    """Distinct (broker_code, branch_code_raw) of the branches where neither is blank."""
+    return branches.select("broker_code", "branch_code_raw").filter(
+        F.coalesce((T.strip_ws("broker_code") != "") & (T.strip_ws("branch_code_raw") != ""), F.lit(False))
+    ).distinct()
+
+
 def grid_branches(branches: DataFrame) -> DataFrame:
     """Distinct branches with non-blank codes, numbered by (broker_code, branch_code_raw).
 
     The numbering is a window over the directory, which is dimension-sized.
     """
-    b = branches.select("broker_code", "branch_code_raw").filter(
-        F.coalesce((T.strip_ws("broker_code") != "") & (T.strip_ws("branch_code_raw") != ""), F.lit(False))
-    ).distinct()
     w = Window.orderBy("broker_code", "branch_code_raw")
-    return b.withColumn("branch_pos", F.row_number().over(w) - 1)
+    return with_codes(branches).withColumn("branch_pos", F.row_number().over(w) - 1)
 
 
 def target_grid(branches: DataFrame, start: str, end: str, base_url: str, metric: str = "both") -> DataFrame:
@@ -126,10 +132,12 @@ def global_seq(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataFr
 
     The rows are range-partitioned and sorted; each task numbers its own rows,
     and a per-partition count (one row per partition) gives each task its
-    offset. The sorted rows feed both branches of the plan through one shared
-    exchange. ``order`` must be a total order.
+    offset. The sorted rows are written first, so that both steps see the same
+    partitions. ``order`` must be a total order.
     """
+    spark = df.sparkSession
     ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = write_and_read(spark, ordered, run_folder(spark, "numbered"))
     part = F.shiftright(F.col("_id"), 33)
     sizes = ordered.groupBy(part.alias("_p")).agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
     offsets = sizes.withColumn(
@@ -144,13 +152,16 @@ def global_seq(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataFr
 
 def union_targets(file_urls: DataFrame, generated: DataFrame) -> DataFrame:
     """File URLs (by list and position), then generated URLs (by seq); each URL
-    keeps its first place; seq renumbered from 1; source of the kept place."""
+    keeps its first place; seq renumbered from 1; source of the kept place.
+    An empty list is an error."""
     f = file_urls.select("url", F.lit(0).alias("_src"), F.col("list_id").cast("bigint").alias("_a"),
                          F.col("position").cast("bigint").alias("_b"))
     g = generated.select("url", F.lit(1).alias("_src"), F.col("seq").cast("bigint").alias("_a"),
                          F.lit(0).cast("bigint").alias("_b"))
     first = keep_first(f.unionByName(g), "url", ["_src", "_a", "_b"])
     numbered = global_seq(first, ["_src", "_a", "_b", "url"])
+    if numbered.isEmpty():
+        raise ValueError("the target list is empty")
     return numbered.select("seq", "url", F.when(F.col("_src") == 0, "file").otherwise("generated").alias("source"))
 
 

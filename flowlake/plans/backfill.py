@@ -110,7 +110,7 @@ def no_data_cutoff(spark: SparkSession, folder: str, start: str = HISTORY_START,
 # ------------------------------------------------------------- whole jobs
 
 def _requested_day() -> F.Column:
-    return F.to_date(T.query_param(F.col("url"), "e"))
+    return T.query_param("url", "e").try_cast("date")
 
 
 def _requested_metric() -> F.Column:
@@ -162,7 +162,7 @@ def backfill_days(spark: SparkSession, folder: str, start: str = PLAN_START, end
           ["db_failures", "db_rows_attempted", "db_rows_inserted", "db_successes"]],
         F.when(F.col("outcome") == "failed", F.lit("no page with data")).alias("error"),
     )
-    skipped = skip_existing_events(plan, events, now)
+    skipped = skip_existing_events(plan, events, read_table(spark, folder, "flow_csv_rows"), now)
     unnumbered = ran.select(*events.columns).unionByName(skipped).drop("event_id")
     base_id = events.agg(F.max("event_id").alias("_m"))
     # One row per planned day and metric: the numbering window is bounded by the calendar.

@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -20,7 +20,7 @@ from flowlake.schemas import (
 )
 from flowlake.session import run_folder
 from flowlake.sinks.files import (
-    overwrite_csv_partitions, path_exists, read_csv, read_parquet, write_and_read, write_csv, write_parquet,
+    overwrite_csv_partitions, overwrite_parquet_partitions, path_exists, read_csv, read_parquet, write_and_read, write_csv, write_parquet,
 )
 from flowlake.sources.tables import read_table
 
@@ -85,6 +85,11 @@ def validate_flows(spark: SparkSession, folder: str, out: str | None = None) ->
     return v.select("source_url", "fetched_ts", "rank_side", "rank_order", "accepted", "reject_reason")
 
 
+def checked_flows(records: DataFrame, now: str = DEFAULT_NOW) -> DataFrame:
+    """Single-day lots records in the fact table's shape, each accepted or rejected with a reason."""
+    return L.with_validation(conform_records(L.one_day_lookback(_lots_records(records)), now))
+
+
 def _lots_records(records: DataFrame) -> DataFrame:
     return records.filter(F.col("metric_type") == "lots")
 
@@ -124,18 +129,18 @@ def load_records(spark: SparkSession, records: DataFrame, stored: DataFrame, now
     ``out``/stored_flows, partitioned by day.
     """
     out = out or run_folder(spark, "insert_flows")
-    incoming = conform_records(L.one_day_lookback(_lots_records(records)), now)
+    incoming = checked_flows(records, now)
     # The counters are observed while the rows are written: no extra pass.
     seen, added = Observation("incoming"), Observation("inserted")
-    checked = L.with_validation(incoming).observe(
+    checked = incoming.observe(
         seen, F.count_if("accepted").alias("rows_attempted"), F.count_if(~F.col("accepted")).alias("rows_rejected"))
     validated = stage(spark, checked, f"{out}/incoming")
     q_path, t_path = f"{out}/quarantine", f"{out}/stored_flows"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
     inserted = insert_fact_rows(validated, stored, FACT_KEY, "da", L.record_order(), FACT_COLUMNS,
                                 materialized=True).observe(added, F.count(F.lit(1)).alias("rows_inserted"))
-    # One task per day writes that day's new rows: one file per day partition.
-    by_day = inserted.withColumn("day", F.to_date("da")).repartition("day")
+    # A small day goes to one file; a large one is split over several tasks.
+    by_day = inserted.withColumn("day", F.to_date("da")).hint("rebalance", "day")
     written = write_and_read(spark, by_day, t_path, ["day"]).select(*FACT_COLUMNS)
     stats = {"incoming": f"{out}/incoming", "incoming_schema": validated.schema, **seen.get, **added.get}
     spark.createDataFrame([(stats["rows_attempted"], stats["rows_rejected"], stats["rows_inserted"])],
@@ -155,8 +160,7 @@ def load_stats_of(records: DataFrame, stored: DataFrame, now: str = DEFAULT_NOW)
     Inserted is the number of distinct accepted keys absent from ``stored`` — the
     rows an insert-if-absent load appends — computed in the same aggregation.
     """
-    incoming = L.with_validation(conform_records(L.one_day_lookback(_lots_records(records)), now))
-    return validated_load_stats(incoming, stored)
+    return validated_load_stats(checked_flows(records, now), stored)
 
 
 def validated_load_stats(incoming: DataFrame, stored: DataFrame, materialized: bool = False) -> DataFrame:
@@ -214,8 +218,8 @@ def load_records_by_metric(spark: SparkSession, records: DataFrame, stored: Data
                                     METRIC_FACT_COLUMNS, materialized=True)
     q_path, t_path = f"{out}/quarantine", f"{out}/stock_flow_lots"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
-    # One task per day writes that day's rows: one file per day partition.
-    written = write_and_read(spark, inserted.repartition("trade_date"), t_path, ["trade_date"]).select(
+    # A small day goes to one file; a large one is split over several tasks.
+    written = write_and_read(spark, inserted.hint("rebalance", "trade_date"), t_path, ["trade_date"]).select(
         *METRIC_FACT_COLUMNS)
     return LoadResult(written, t_path, q_path)
 
@@ -295,8 +299,8 @@ def load_csv_rows(spark: SparkSession, rows: DataFrame, stored: DataFrame, now:
         added, F.count(F.lit(1)).alias("rows_inserted"))
     q_path, t_path = f"{out}/quarantine", f"{out}/stored_flows"
     write_parquet(validated.filter(~F.col("accepted")), q_path)
-    # One task per day writes that day's new rows: one file per day partition.
-    by_day = inserted.withColumn("day", F.to_date("da")).repartition("day")
+    # A small day goes to one file; a large one is split over several tasks.
+    by_day = inserted.withColumn("day", F.to_date("da")).hint("rebalance", "day")
     written = write_and_read(spark, by_day, t_path, ["day"]).select(*FACT_COLUMNS)
     stats = {**read.get, **added.get}
     spark.createDataFrame([(stats["rows_read"], stats["rows_inserted"])],
@@ -325,6 +329,50 @@ def reload_csv_files(spark: SparkSession, root: str, stored: DataFrame, start: s
     return load_csv_rows(spark, read_flow_csv_files(spark, root, start, end), stored, now)
 
 
+def side_by_side(rows: DataFrame) -> DataFrame:
+    """One row per day, branch and stock from typed processed rows: lots, amounts and prices per lot.
+
+    Of repeated rows of a metric the one fetched last counts, then the first by file and line.
+    """
+    latest_first = F.struct(F.coalesce(-F.unix_micros("fetched_at"), F.lit((1 << 63) - 1)), "file_path", "line_no")
+    values = [c.removesuffix("_lots") for c in QUANTITY_COLUMNS[:3]]
+
+    def best(metric: str) -> Column:
+        mine = F.col("metric_type") == metric
+        row = F.struct("stock_name", *[F.col(f"{v}_{metric}") for v in values])
+        return F.min_by(row, F.when(mine, latest_first)).alias(metric)
+
+    merged = rows.groupBy("trade_date", "broker_code", "branch_code", "code").agg(best("lots"), best("amount"))
+    per_lot = lambda side: F.col(f"amount.{side}_amount") / F.nullif(F.col(f"lots.{side}_lots"), F.lit(0))
+    return merged.select(
+        "trade_date", "broker_code", "branch_code", "code",
+        F.when(F.col("lots").isNotNull(), F.col("lots.stock_name")).otherwise(F.col("amount.stock_name")).alias("stock_name"),
+        *[f"{metric}.{v}_{metric}" for metric in ("lots", "amount") for v in values],
+        per_lot("buy").alias("buy_amount_per_lot"), per_lot("sell").alias("sell_amount_per_lot"),
+    )
+
+
+def publish_flow_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All processed CSV rows as one typed table with lots and amounts side by side.
+
+    The table is written by trade date under ``out``, and rows without a readable
+    date or a code go to a quarantine beside it.
+    """
+    out = out or run_folder(spark, "publish_flow_table")
+    rows = read_table(spark, folder, "flow_csv_rows")
+    rows = rows.filter(F.col("metric_type").isin("lots", "amount") & (T.is_blank("lookback_days") | (F.col("lookback_days") == "1")))
+    typed = rows.select(
+        "file_path", "line_no", "metric_type", F.to_date(T.parse_wall_clock("trade_date")).alias("trade_date"),
+        "broker_code", "branch_code", T.ticker("stock_code").alias("code"), "stock_name",
+        *[T.quantity_lenient(c).alias(c) for c in QUANTITY_COLUMNS], T.parse_instant("fetched_at").alias("fetched_at"),
+    )
+    broken = F.col("trade_date").isNull() | T.is_blank("broker_code") | T.is_blank("branch_code") | T.is_blank("code")
+    typed = stage(spark, typed.withColumn("broken", broken), f"{out}/incoming")
+    write_parquet(typed.filter("broken").drop("broken"), f"{out}/quarantine")
+    table = side_by_side(typed.filter("not broken"))
+    return write_and_read(spark, table.hint("rebalance", "trade_date"), f"{out}/flows", ["trade_date"]).select(*table.columns)
+
+
 # ----------------------------------------------------------- column cleaning
 
 QUANTITY_COLUMNS = ["buy_lots", "sell_lots", "net_lots", "buy_amount", "sell_amount", "net_amount"]
@@ -390,14 +438,17 @@ def latest_page_records(pages: DataFrame, brokers: DataFrame, branches: DataFram
     return P.flow_records_from_pages(latest, brokers, branches, extra=("date_part", "slug"))
 
 
-def publish_flow_csv(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
+def publish_flow_csv(spark: SparkSession, records: DataFrame, target: str, pages: DataFrame | None = None) -> DataFrame:
     """Write flow records into the CSV folder ``target`` (one sub-folder per trade
     date), replacing only the pages written again.
 
     A date that receives new pages is rebuilt from the new pages plus the rows
     of its other pages already stored; dates without new pages are not touched.
     The rebuilt dates are staged in a separate folder first, so the target is
-    never read and overwritten by the same job. Returns the rows of this run.
+    never read and overwritten by the same job. ``pages`` (date_part, slug) names
+    the pages of this run: those that no longer give rows lose their old ones. A
+    date left without rows keeps one line that holds only a page key. Returns the
+    rows of this run.
     """
     new = records.select(*FLOW_COLUMNS, "slug", "date_part")
     if not path_exists(spark, target):
@@ -408,11 +459,15 @@ def publish_flow_csv(spark: SparkSession, records: DataFrame, target: str) -> Da
     write_csv(new, staging, partition_by=["date_part"])
     new = read_csv(spark, staging, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
     old = read_csv(spark, target, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
-    touched = new.select("date_part").distinct()
-    rewritten = new.select("date_part", "slug").distinct()
+    rewritten = new.select("date_part", "slug")
+    rewritten = (rewritten if pages is None else rewritten.union(pages.select("date_part", "slug"))).distinct()
+    touched = rewritten.select("date_part").distinct().join(old.select("date_part").union(new.select("date_part")).distinct(), "date_part")
     kept = old.join(touched, "date_part", "left_semi").join(rewritten, ["date_part", "slug"], "left_anti")
     merged_path = f"{staging}-merged"
-    write_csv(new.unionByName(kept), merged_path, partition_by=["date_part"])
+    full = new.unionByName(kept)
+    emptied = rewritten.join(touched, "date_part").groupBy("date_part").agg(F.min("slug").alias("slug")).join(
+        full.select("date_part").distinct(), "date_part", "left_anti")
+    write_csv(full.unionByName(emptied, allowMissingColumns=True), merged_path, partition_by=["date_part"])
     merged = read_csv(spark, merged_path, WRITTEN_FLOW_SCHEMA)
     overwrite_csv_partitions(merged.select(*FLOW_COLUMNS, "slug", "date_part"), target, ["date_part"])
     return new.select(*FLOW_COLUMNS, "date_part", "slug")
@@ -436,14 +491,22 @@ def write_flow_csv(spark: SparkSession, folder: str, target: str | None = None)
     replaced; by default the output goes to a fresh run folder.
     """
     landed, brokers, branches = _page_inputs(spark, folder)
-    records = latest_page_records(P.page_rows(landed), brokers, branches)
-    return publish_flow_csv(spark, records, target or f"{run_folder(spark, 'write_flow_csv')}/processed")
+    out = run_folder(spark, "write_flow_csv")
+    pages = P.page_rows(landed)
+    if target is None:
+        return publish_flow_csv(spark, latest_page_records(pages, brokers, branches), f"{out}/processed")
+    pages = write_and_read(spark, P.latest_per_page_key(pages), f"{out}/pages")
+    return publish_flow_csv(spark, latest_page_records(pages, brokers, branches), target, pages)
 
 
 def archive_pages(landed: DataFrame) -> DataFrame:
     """Latest landed bytes of each page key (failed and empty pages included)."""
     keyed = P.with_page_keys(P.with_header_fields(P.decode_pages_all(landed)))
-    keyed = keyed.filter(F.col("text").isNotNull()).drop("text")
+    return latest_bytes(keyed.filter(F.col("text").isNotNull()).drop("text"))
+
+
+def latest_bytes(keyed: DataFrame) -> DataFrame:
+    """The latest fetch of each page key (ties: larger url)."""
     best = keyed.groupBy("date_part", "slug").agg(
         F.max_by(F.struct("url", "status_code", "fetched_at", "content", "headers"),
                  F.struct("fetched_at", "url")).alias("p"))
@@ -451,10 +514,20 @@ def archive_pages(landed: DataFrame) -> DataFrame:
 
 
 def archive_raw_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store the original bytes of every landed page by date and page key."""
+    """Store the original bytes of every landed page by date and page key.
+
+    In an existing archive only the dates of these pages are written again, and
+    of pages with the same key the one fetched last stays.
+    """
     out = out or run_folder(spark, "archive_raw_pages")
     archive = archive_pages(read_table(spark, folder, "landed_pages"))
-    write_parquet(archive, out, partition_by=["date_part"])
+    if path_exists(spark, out):
+        new = write_and_read(spark, archive, f"{run_folder(spark, 'archive_raw_pages')}/new")
+        old = read_archive(spark, out).join(new.select("date_part").distinct(), "date_part", "left_semi")
+        merged = write_and_read(spark, latest_bytes(new.unionByName(old)), f"{run_folder(spark, 'archive_raw_pages')}/merged")
+        overwrite_parquet_partitions(merged.hint("rebalance", "date_part"), out, ["date_part"])
+    else:
+        write_parquet(archive.hint("rebalance", "date_part"), out, partition_by=["date_part"])
     return read_archive(spark, out).drop("headers")
 
 
@@ -464,18 +537,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "date_part", "slug", "url", "status_code", "fetched_at", "content", "headers")
 
 
-def reparse_archive(spark: SparkSession, folder: str) -> DataFrame:
+def reparse_archive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Parse the archive again and replace the flow CSV output of every archived
-    page; pages that now fail go to the quarantine and lose their rows."""
+    page in ``target``; pages that now fail go to the quarantine and lose their rows."""
     out = run_folder(spark, "reparse_archive")
     archive_raw_pages(spark, folder, f"{out}/archive")
-    landed = read_archive(spark, f"{out}/archive").select("url", "status_code", "headers", "content", "fetched_at")
+    archive = read_archive(spark, f"{out}/archive")
     _, brokers, branches = _page_inputs(spark, folder)
-    pages = P.page_rows(landed)
+    pages = P.page_rows(archive.select("url", "status_code", "headers", "content", "fetched_at"))
+    pages = write_and_read(spark, pages, f"{out}/pages")
     write_parquet(pages.filter(F.col("status").isin("parse_error", "fetch_error"))
                   .select("url", "fetched_at", "status", "error"), f"{out}/quarantine")
     records = latest_page_records(pages, brokers, branches)
-    return write_flow_csv_rows(spark, records, f"{out}/processed")
+    return publish_flow_csv(spark, records, target or f"{out}/processed", archive)
 
 
 def scrape_to_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,10 +73,7 @@ def plan_targets(spark: SparkSession, folder: str, max_targets: int | None = Non
         grid = grid.filter(F.col("seq") <= max_targets)
     targets = TG.union_targets(target_list_urls(spark, folder), grid)
     out = run_folder(spark, "plan_targets")
-    written = write_and_read(spark, targets, out)
-    if written.limit(1).count() == 0:
-        raise ValueError("the target list is empty")
-    return written.select("seq", "url", "source")
+    return write_and_read(spark, targets, out).select("seq", "url", "source")
 
 
 def _attempts(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,12 @@ def overwrite_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[st
     return path
 
 
+def overwrite_parquet_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return path
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -552,6 +552,77 @@ SELECT (SELECT count(DISTINCT trade_date) FROM p) AS weekdays,
        (SELECT count(*) FROM o WHERE outcome = 'failed') AS failed
 """
 
+_NET = "coalesce(net_lots, coalesce(buy_lots, 0) - coalesce(sell_lots, 0))"
+
+# Runs of market days with a positive net of one branch in one stock: a day starts a run
+# if the market day before it had none.
+ACCUMULATION_RUNS = f"""
+WITH days AS (
+  SELECT day, lag(day) OVER (ORDER BY day) AS before FROM (SELECT DISTINCT CAST(da AS DATE) AS day FROM stored_flows)
+), bought AS (
+  SELECT CAST(da AS DATE) AS day, broker_code, branch_code, code, CAST(sum({_NET}) AS BIGINT) AS net
+  FROM stored_flows GROUP BY ALL HAVING sum({_NET}) > 0
+), marked AS (
+  SELECT b.*, p.day IS NULL AS starts
+  FROM bought b JOIN days d USING (day)
+  LEFT JOIN bought p ON p.day = d.before AND p.broker_code = b.broker_code
+                    AND p.branch_code = b.branch_code AND p.code = b.code
+), numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY broker_code, branch_code, code ORDER BY day) AS run FROM marked
+)
+SELECT broker_code, branch_code, code, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+       CAST(sum(net) AS BIGINT) AS net_lots
+FROM numbered GROUP BY broker_code, branch_code, code, run
+"""
+
+# Daily net of all branches per stock beside the institutions' net volume.
+COMPARE_INSTITUTIONAL = f"""
+WITH f AS (
+  SELECT CAST(da AS DATE) AS trade_date, code, broker_code, {_NET} AS net,
+         coalesce(branch_code = broker_code, false) OR coalesce(branch_code_raw = broker_code, false) AS total
+  FROM stored_flows
+), branches AS (
+  SELECT trade_date, code, CAST(sum(net) AS BIGINT) AS branch_net_lots,
+         count(*) FILTER (net > 0) AS buying_rows, count(*) FILTER (net < 0) AS selling_rows
+  FROM f WHERE NOT total OR broker_code NOT IN (SELECT broker_code FROM f WHERE NOT total)
+  GROUP BY trade_date, code
+), replied AS (
+  SELECT i.da AS trade_date, trim(i.code) || ' TT Equity' AS code, i.net_buy_volume_by_three_legal_entities AS institutional_net,
+         row_number() OVER (PARTITION BY i.da, trim(i.code) ORDER BY r.requested_at, i.reply_id, i.row_idx) AS k
+  FROM ({READ_INSTITUTIONAL}) i JOIN institutional_replies r USING (reply_id)
+  WHERE trim(i.code) <> ''
+)
+SELECT trade_date, code, branch_net_lots, buying_rows, selling_rows, institutional_net
+FROM branches FULL JOIN (SELECT * FROM replied WHERE k = 1) USING (trade_date, code)
+"""
+
+_QUANTITIES = ", ".join(
+    f"CASE WHEN regexp_full_match(replace(trim({c}), ',', ''), '[+-]?[0-9]+') "
+    f"THEN TRY_CAST(replace(trim({c}), ',', '') AS BIGINT) END AS {c}"
+    for c in ["buy_lots", "sell_lots", "net_lots", "buy_amount", "sell_amount", "net_amount"])
+
+# Processed rows with lots and amounts side by side.
+PUBLISH_FLOW_TABLE = f"""
+WITH t AS (
+  SELECT file_path, line_no, metric_type, CAST(CAST(TRY_CAST(trade_date AS TIMESTAMPTZ) AS TIMESTAMP) AS DATE) AS trade_date,
+         broker_code, branch_code, stock_name, {_QUANTITIES},
+         CASE WHEN trim(stock_code) = '' THEN '' WHEN suffix(trim(stock_code), ' TT Equity') THEN trim(stock_code)
+              ELSE trim(stock_code) || ' TT Equity' END AS code,
+         TRY_CAST(fetched_at AS TIMESTAMPTZ) AS fetched
+  FROM flow_csv_rows
+  WHERE metric_type IN ('lots', 'amount') AND (coalesce(trim(lookback_days), '') = '' OR lookback_days = '1')
+), best AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_date, broker_code, branch_code, code, metric_type
+                               ORDER BY fetched DESC NULLS LAST, file_path, line_no) AS k
+  FROM t WHERE trade_date IS NOT NULL AND trim(broker_code) <> '' AND trim(branch_code) <> '' AND code <> ''
+), l AS (SELECT * FROM best WHERE k = 1 AND metric_type = 'lots'), a AS (SELECT * FROM best WHERE k = 1 AND metric_type = 'amount')
+SELECT trade_date, broker_code, branch_code, code,
+       CASE WHEN l.k = 1 THEN l.stock_name ELSE a.stock_name END AS stock_name,
+       l.buy_lots, l.sell_lots, l.net_lots, a.buy_amount, a.sell_amount, a.net_amount,
+       a.buy_amount / nullif(l.buy_lots, 0) AS buy_amount_per_lot, a.sell_amount / nullif(l.sell_lots, 0) AS sell_amount_per_lot
+FROM l FULL JOIN a USING (trade_date, broker_code, branch_code, code)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "table_coverage": TABLE_COVERAGE,
     "stock_history": STOCK_HISTORY,
@@ -587,4 +658,7 @@ ORACLE_SQL: dict[str, str] = {
     "union_targets": UNION_TARGETS,
     "plan_backfill": PLAN_BACKFILL,
     "backfill_summary": BACKFILL_SUMMARY,
+    "accumulation_runs": ACCUMULATION_RUNS,
+    "compare_institutional": COMPARE_INSTITUTIONAL,
+    "publish_flow_table": PUBLISH_FLOW_TABLE,
 }

@@ -11,21 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowlake.operators import backfill as B
 from flowlake.operators import loading as L
 from flowlake.operators import pages as P
 from flowlake.schemas import FACT_COLUMNS, FACT_KEY, TABLE_SCHEMAS
 from flowlake.session import run_folder
-from flowlake.sinks.files import read_parquet
+from flowlake.sinks.files import path_exists, read_parquet
 
 
 def _stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int) -> DataFrame:
+    """The table's files as a stream: single files, or folders of part files."""
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
 
 
@@ -34,8 +35,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path)
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All batches written so far; no rows before the first one."""
+    return read_parquet(spark, path, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def run_incremental_ingest(spark: SparkSession, folder: str, brokers: DataFrame, branches: DataFrame,
@@ -48,14 +50,13 @@ def run_incremental_ingest(spark: SparkSession, folder: str, brokers: DataFrame,
     source_url, rank_side, rank_order), as a one-shot load would choose them.
     Restarting with the same ``out`` resumes from the checkpoint.
     """
-    from flowlake.plans.loads import conform_records
+    from flowlake.plans.loads import checked_flows
 
     candidates, quarantine, staging = f"{out}/candidates", f"{out}/quarantine", f"{out}/incoming"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         records = P.flow_records_from_pages(P.page_table(batch), brokers, branches)
-        lots = L.one_day_lookback(records.filter(F.col("metric_type") == "lots"))
-        validated = L.with_validation(conform_records(lots))
+        validated = checked_flows(records)
         # The batch's pages are parsed once: both outputs read the staged rows.
         _write_batch(validated, staging, batch_id)
         staged = spark.read.schema(validated.schema).parquet(f"{staging}/batch_id={batch_id}")
@@ -74,7 +75,9 @@ def run_incremental_ingest(spark: SparkSession, folder: str, brokers: DataFrame,
 
 def compact_ingest(spark: SparkSession, out: str) -> DataFrame:
     """The rows the stream has added to the fact table so far."""
-    rows = _read_batches(spark, f"{out}/candidates").drop("batch_id")
+    from flowlake.plans.loads import FACT_CONFORM_SCHEMA
+
+    rows = _read_batches(spark, f"{out}/candidates", FACT_CONFORM_SCHEMA)
     return L.earliest_per_key(rows, FACT_KEY, L.record_order()).select(*FACT_COLUMNS)
 
 
@@ -103,8 +106,7 @@ def run_ledger_stream(spark: SparkSession, folder: str, out: str, files_per_trig
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    events = _read_batches(spark, f"{out}/events").drop("batch_id")
-    return B.fold_ledger(events)
+    return B.fold_ledger(_read_batches(spark, f"{out}/events", TABLE_SCHEMAS["day_events"]))
 
 
 def ledger_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from flowlake.plans import backfill, directory, institutional, loads, retrieval, targets
+from flowlake.plans import backfill, directory, institutional, loads, market, retrieval, targets
 from flowlake.sql import ORACLE_SQL
 
 JOBS = {
@@ -46,6 +46,9 @@ JOBS = {
     "union_targets": targets.union_targets,
     "plan_backfill": backfill.plan_backfill_rows,
     "backfill_summary": backfill.backfill_summary,
+    "accumulation_runs": market.accumulation_runs,
+    "compare_institutional": market.compare_institutional,
+    "publish_flow_table": loads.publish_flow_table,
 }
 
 
