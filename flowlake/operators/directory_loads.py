@@ -51,6 +51,12 @@ def insert_directory(snapshot_rows: DataFrame, brokers: DataFrame, branches: Dat
     return new_brokers.select(*LOAD_COLUMNS).unionByName(accepted.select(*LOAD_COLUMNS))
 
 
+def orphan_branches(snapshot_rows: DataFrame, brokers: DataFrame, fetched_at: Column) -> DataFrame:
+    """Branches of the snapshot whose broker is neither stored nor in the snapshot; they are not loaded."""
+    known = brokers.select("broker_code").unionByName(snapshot_broker_rows(snapshot_rows, fetched_at).select("broker_code"))
+    return snapshot_branch_rows(snapshot_rows, fetched_at).join(known, "broker_code", "left_anti")
+
+
 def stored_long(brokers: DataFrame, branches: DataFrame) -> DataFrame:
     """Stored tables in the long load shape, with created_at."""
     b = brokers.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlake.functions import text as T
 from flowlake.operators import backfill as B
 from flowlake.operators import pages as P
+from flowlake.plans import loads
 from flowlake.session import run_folder
 from flowlake.sinks.files import write_and_read, write_parquet
 from flowlake.sources.tables import read_table
@@ -133,20 +134,31 @@ def day_results(pages: DataFrame) -> DataFrame:
     return per_day.withColumn("outcome", outcome)
 
 
+def _load_pages(spark: SparkSession, folder: str, pages: DataFrame, now: str, out: str) -> DataFrame:
+    """The flows of parsed pages, loaded into a new table keyed by day, branch, stock and metric."""
+    brokers, branches = read_table(spark, folder, "stored_brokers"), read_table(spark, folder, "stored_branches")
+    return loads.load_records_by_metric(spark, P.flow_records_from_pages(pages, brokers, branches), None, now, out).rows
+
+
 def backfill_days(spark: SparkSession, folder: str, start: str = PLAN_START, end: str = HISTORY_END,
                   now: str = "2026-04-11 00:00:00") -> DataFrame:
-    """Whole job: plan the weekdays, run the planned days over their landed pages,
+    """Whole job: plan the weekdays, load the planned days from their landed pages,
     classify each day, append the outcomes to the ledger and summarize.
 
-    Returns the ledger state after the run. The new events, the ledger and the
-    summary are written to a fresh run folder; earlier events are never erased.
+    Returns the ledger state after the run. The loaded flows, the new events, the
+    ledger and the summary are written to a fresh run folder; earlier events are
+    never erased.
     """
     out = run_folder(spark, "backfill_days")
     events = read_table(spark, folder, "day_events")
     plan = write_and_read(spark, plan_backfill_rows(spark, folder, start, end), f"{out}/plan")
     todo = plan.filter(F.col("action").isin("fetch", "retry_empty"))
-    pages = P.page_table(read_table(spark, folder, "landed_pages"))
-    results = day_results(pages).join(todo.select("trade_date", "metric_type"), ["trade_date", "metric_type"], "right")
+    todo = todo.select("trade_date", "metric_type")
+    pages = write_and_read(spark, P.page_table(read_table(spark, folder, "landed_pages")), f"{out}/pages")
+    planned = todo.select(F.col("trade_date").alias("day"), F.col("metric_type").alias("metric"))
+    asked = (_requested_day() == F.col("day")) & (_requested_metric() == F.col("metric"))
+    _load_pages(spark, folder, pages.join(planned, asked, "left_semi"), now, f"{out}/load")
+    results = day_results(pages).join(todo, ["trade_date", "metric_type"], "right")
     results = results.withColumn("outcome", F.coalesce("outcome", F.lit("failed")))
     ts = T.utc_instant(now)
     ran = results.select(
@@ -180,20 +192,19 @@ def backfill_days(spark: SparkSession, folder: str, start: str = PLAN_START, end
 
 
 def backward_backfill(spark: SparkSession, folder: str, end: str = HISTORY_END, start: str = HISTORY_START,
-                      n: int = NO_DATA_DAYS) -> DataFrame:
+                      n: int = NO_DATA_DAYS, now: str = "2026-04-11 00:00:00") -> DataFrame:
     """Whole job: walk back from ``end`` and load history until ``n`` consecutive
     days without data. A day has data when it has processed outputs or a landed
     page with flow records; the days from the cutoff (or ``start``) to ``end``
-    are then loaded from the landed pages. Returns rows loaded per day."""
+    are then loaded from the landed pages. Returns rows loaded per day and metric."""
+    out = run_folder(spark, "backward_backfill")
     csv_days = B.outputs_by_day(read_table(spark, folder, "flow_csv_rows")).filter(F.col("outputs") > 0).select("day")
-    pages = P.page_table(read_table(spark, folder, "landed_pages"))
+    pages = write_and_read(spark, P.page_table(read_table(spark, folder, "landed_pages")), f"{out}/pages")
     page_days = pages.filter((F.col("status") == "ok") & B.has_records(F.col("rank_tables"))).select(
         _requested_day().alias("day"))
     days = csv_days.unionByName(page_days).filter(F.col("day").isNotNull()).distinct()
     cutoff = B.no_data_cutoff(spark, days, start, end, n)
-    lower = cutoff.select(F.coalesce("cutoff_date", F.to_date(F.lit(start))).alias("_from"))
-    records = P.flow_records_from_pages(pages, read_table(spark, folder, "stored_brokers"),
-                                        read_table(spark, folder, "stored_branches"))
-    in_range = records.join(F.broadcast(lower), (F.col("trade_date") >= F.col("_from"))
-                            & (F.col("trade_date") <= F.to_date(F.lit(end))))
-    return in_range.groupBy("trade_date", "metric_type").agg(F.count("*").alias("rows_loaded"))
+    first = cutoff.select(F.coalesce("cutoff_date", F.to_date(F.lit(start)))).first()
+    in_range = pages.filter(F.col("trade_date").between(F.lit(first[0] if first else start).cast("date"), F.lit(end).cast("date")))
+    loaded = _load_pages(spark, folder, in_range, now, f"{out}/load")
+    return loaded.groupBy("trade_date", "metric_type").agg(F.count("*").alias("rows_loaded"))

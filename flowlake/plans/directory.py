@@ -177,7 +177,8 @@ def refresh_directory_load(spark: SparkSession, folder: str, fetched_at: str = D
         "brokers_total": candidates, "branches_total": branch_rows,
         "brokers_inserted": written.filter(F.col("kind") == "broker").count(),
         "branches_inserted": written.filter(F.col("kind") == "branch").count(),
-        "skipped_blank": blank, "entries": all_entries, "dry_run": False,
+        "skipped_blank": blank, "entries": all_entries,
+        "rejected_orphans": 0 if brokers_only else L.orphan_branches(snapshot, brokers, ts).count(), "dry_run": False,
     }
     spark.createDataFrame([tuple(totals.values())], list(totals)).write.parquet(f"{out}/report")
     return DirectoryLoad(written, b_path, r_path, totals)

@@ -74,6 +74,15 @@ def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, backfill.ledger_state(spark, small).collect()))
 
 
+def test_history_is_loaded_once_per_key(spark, small):
+    loaded = backfill.backward_backfill(spark, small)
+    table = loads.insert_flows_by_metric(spark, small)
+    day = F.col("trade_date").between(F.lit(backfill.HISTORY_START).cast("date"), F.lit(backfill.HISTORY_END).cast("date"))
+    want = table.where(day).groupBy("trade_date", "metric_type").count()
+    have = {tuple(r) for r in loaded.collect()}
+    assert have and have <= {tuple(r) for r in want.collect()}
+
+
 def test_backfill_records_every_planned_day(spark, small):
     plan = backfill.plan_backfill_rows(spark, small).where("action in ('fetch', 'retry_empty', 'skip_existing')")
     ledger = backfill.backfill_days(spark, small).where("completed_at is not null or failed_at is not null")
