@@ -1,11 +1,12 @@
 """Byte-level BPE: whole texts to token ids and back.
 
 A text is cut into words by the usual pattern (a word carries the space before
-it). For each distinct word one array holds the part boundaries and one the
-rank of every adjacent pair. The pair of lowest rank is merged by deleting the
-boundary inside it and refreshing the two ranks beside it, until no pair is in
-the vocabulary. Scanning such a short array beats any cleverer structure; words
-beyond ``LONG`` bytes use a heap instead, so a text without spaces stays cheap.
+it). For each distinct word one array holds its parts and one the rank of every
+adjacent pair. The pair of lowest rank is merged by deleting the boundary inside
+it and refreshing the two ranks beside it, until no pair is in the vocabulary.
+Words of similar length are rows of one matrix, so each step of the scan serves
+thousands of words. Words beyond ``SHORT`` bytes use a heap instead, so a text
+without spaces stays cheap.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -24,10 +27,11 @@ from pyspark.sql import functions as F
 
 from flowlake.llm.ragged import WordIds, take
 
-NONE = 1 << 60
-LONG = 200
-#: Words whose ids a worker remembers, at most.
-KNOWN = 400_000
+#: Rank of a pair that is not in the vocabulary.
+NONE = 1 << 30
+#: Words are merged together with those of up to so many bytes; the last bound ends the short words.
+WIDTHS = (4, 8, 12, 20, 40, 100)
+SHORT = WIDTHS[-1]
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
@@ -48,64 +52,109 @@ class Bpe:
     def __init__(self, vocabulary: str):
         file = json.loads(vocabulary)
         letters = byte_letters()
-        ids = {bytes(letters[c] for c in token): i for token, i in file["model"]["vocab"].items()}
-        first = {bytes([b]): NONE for b in range(256)}
-        merged = ((a + b if isinstance(a, str) else "".join(a)) for a, b in (m if isinstance(m, list) else m.split(" ") for m in file["model"]["merges"]))
-        self.ranks = first | {bytes(letters[c] for c in token): rank for rank, token in enumerate(merged)}
-        self.ids = ids
+        vocab = file["model"]["vocab"]
         special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.special_ids = special
-        table = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in special.items()}
-        tokens = [table.get(i, b"") for i in range(max(table) + 1)]
+        table = {i: bytes(letters[c] for c in t) for t, i in vocab.items() if t not in special} | {i: t.encode() for t, i in special.items()}
+        self.size = max(table) + 1
+        tokens = [table.get(i, b"") for i in range(self.size)]
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
-        self.words = WordIds(self.text_ids)
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def word_ids(self, word: bytes) -> list[int]:
-        """Ids of one word by merging over a contiguous array of boundaries and ranks."""
-        if len(word) > LONG:
-            return self.long_word_ids(word)
-        rank = self.ranks.get
-        bounds = list(range(len(word) + 1))
-        ranks = [rank(word[i:i + 2], NONE) for i in bounds[:-2]]
-        while ranks and (least := min(ranks)) < NONE:
-            i = ranks.index(least)
-            del bounds[i + 1], ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank(word[bounds[i]:bounds[i + 2]], NONE)
-            if i:
-                ranks[i - 1] = rank(word[bounds[i - 1]:bounds[i + 1]], NONE)
-        return [self.ids[word[a:b]] for a, b in pairwise(bounds)]
-
-    def long_word_ids(self, word: bytes) -> list[int]:
+        self.byte_ids = np.zeros(256, np.int64)
+        for letter, byte in letters.items():
+            self.byte_ids[byte] = vocab[letter]
+        # Pairs as numbers, in ascending order, with their ranks and the tokens they make. The last entry
+        # is greater than any pair, so that a search always ends at an entry.
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in file["model"]["merges"]]
+        made = {vocab[a] * (self.size + 1) + vocab[b]: (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.pairs = np.array([*sorted(made), 1 << 62], np.int64)
+        self.ranks = np.array([made[p][0] for p in sorted(made)] + [NONE], np.int64)
+        self.made = np.array([made[p][1] for p in sorted(made)] + [0], np.int64)
+        self.by_rank = np.zeros(len(pairs) + 1, np.int64)
+        self.by_rank[self.ranks[:-1]] = self.made[:-1]
+        self.words = WordIds(self.merge_words, step=50_000)
+        self.stretches = WordIds(lambda texts: self.words.encode_all(map(self.split, texts)))
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of tokens; ``NONE`` where they don't merge."""
+        pair = left * (self.size + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.ranks[at], NONE)
+
+    def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of single words, and where each word's ids end."""
+        data = [word.encode() for word in words]
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        whole = np.fromiter((word in self.special_ids for word in words), bool, len(words))
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for low, high in pairwise((0, *WIDTHS)):
+            rows = np.flatnonzero((sizes > low) & (sizes <= high) & ~whole)
+            for some in np.array_split(rows, len(rows) // 20_000 + 1):
+                found += self.merge_short(some, [data[i] for i in some], high)
+        for i in np.flatnonzero((sizes > SHORT) | whole):
+            ids = [self.special_ids[words[i]]] if whole[i] else self.merge_long(data[i])
+            found.append((np.array([i]), np.array([len(ids)]), np.array(ids, np.int64)))
+        order = np.concatenate([np.zeros(0, np.int64), *(rows for rows, _, _ in found)])
+        counts = np.concatenate([np.zeros(0, np.int64), *(counts for _, counts, _ in found)])
+        ids = np.concatenate([np.zeros(0, np.int64), *(ids for _, _, ids in found)])
+        return take(ids.astype(np.int32), np.concatenate([[0], np.cumsum(counts)]), np.argsort(order))
+
+    def merge_short(self, rows: np.ndarray, data: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Merge words of up to ``width`` bytes; yields finished rows with the number of their ids and the ids."""
+        letters = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in data), np.uint8).reshape(-1, width)
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        none = self.size  # stands behind the end of a word and merges with nothing
+        parts = np.where(np.arange(width) < sizes[:, None], self.byte_ids[letters], none)
+        ranks = self.ranks_of(parts[:, :-1], parts[:, 1:])
+        while len(rows):
+            at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
+            least = ranks[np.arange(len(rows)), at] if ranks.shape[1] else np.full(len(rows), NONE)
+            done = least == NONE
+            if done.any():
+                ready = parts[done]
+                yield rows[done], (ready < none).sum(axis=1), ready[ready < none]
+                rows, parts, ranks, at, least = (x[~done] for x in (rows, parts, ranks, at, least))
+            if not len(rows):
+                return
+            # Every row loses the boundary inside its best pair, so the rows stay equally long.
+            row = np.arange(len(rows))
+            parts = parts[np.arange(parts.shape[1]) != at[:, None] + 1].reshape(len(rows), -1)
+            ranks = ranks[np.arange(ranks.shape[1]) != at[:, None]].reshape(len(rows), -1)
+            parts[row, at] = self.by_rank[least]
+            for beside in (at - 1, at):
+                some = np.flatnonzero((beside >= 0) & (beside < ranks.shape[1]))
+                left = beside[some]
+                ranks[some, left] = self.ranks_of(parts[some, left], parts[some, left + 1])
+
+    def merge_long(self, word: bytes) -> list[int]:
         """The same merges found with a heap of (rank, start), for words of any length."""
         n = len(word)
-        end, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = []
+        parts = self.byte_ids[np.frombuffer(word, np.uint8)]
+        first = self.ranks_of(parts[:-1], parts[1:]).tolist()
+        part, end, before = parts.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
+        heap = [(rank, i, i + 1, i + 2) for i, rank in enumerate(first) if rank < NONE]
+        heapq.heapify(heap)
 
         def offer(start: int) -> None:
             if start >= 0 and end[start] < n:
-                stop = end[end[start]]
-                r = self.ranks.get(word[start:stop], NONE)
-                if r < NONE:
-                    heapq.heappush(heap, (r, start, end[start], stop))
+                pair = part[start] * (self.size + 1) + part[end[start]]
+                at = bisect_left(self.pairs, pair)
+                if self.pairs[at] == pair:
+                    heapq.heappush(heap, (int(self.ranks[at]), start, end[start], end[end[start]]))
 
-        for i in range(n - 1):
-            offer(i)
         while heap:
-            _, start, middle, stop = heapq.heappop(heap)
+            rank, start, middle, stop = heapq.heappop(heap)
             if end[start] != middle or end[middle] != stop:
                 continue
-            end[start], end[middle] = stop, 0
+            part[start], end[start], end[middle] = int(self.by_rank[rank]), stop, 0
             if stop < n:
                 before[stop] = start
             offer(start)
             offer(before[start])
         ids, at = [], 0
         while at < n:
-            ids.append(self.ids[word[at:end[at]]])
+            ids.append(part[at])
             at = end[at]
         return ids
 
@@ -118,29 +167,17 @@ class Bpe:
         """
         if "\0" not in text and not SPACES.search(text):
             return text.replace(" ", "\0 ").split("\0")
-        parts = self.special.split(text) if self.special else [text]
-        return list(chain.from_iterable([p] if p in self.special_ids else WORDS.findall(p) for p in parts))
-
-    def text_ids(self, text: str) -> list[int]:
-        """Ids of one stretch of text."""
-        special = self.special and self.special.search(text)
-        ids = []
-        for part in self.special.split(text) if special else [text]:
-            if part in self.special_ids:
-                ids.append(self.special_ids[part])
-                continue
-            for word in WORDS.findall(part):
-                found = self.known.get(word)
-                if found is None:
-                    if len(self.known) >= KNOWN:
-                        self.known.clear()
-                    found = self.known[word] = tuple(self.word_ids(word.encode()))
-                ids += found
-        return ids
+        return self.split(text)
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, special tokens as words of their own."""
+        if not self.special or not self.special.search(text):
+            return WORDS.findall(text)
+        return list(chain.from_iterable([p] if p in self.special_ids else WORDS.findall(p) for p in self.special.split(text)))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids end."""
-        return self.words.encode_all(map(self.pieces, texts))
+        return self.stretches.encode_all(map(self.pieces, texts))
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         texts = []

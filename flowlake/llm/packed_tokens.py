@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 from unicodedata import is_normalized
@@ -134,8 +135,7 @@ class LibraryTokens:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.fresh: dict[str, list[int]] = {}
-        self.words = WordIds(self.fresh.pop)
+        self.words = WordIds(self.word_ids)
 
     @staticmethod
     def lowered(text: str) -> str:
@@ -145,22 +145,19 @@ class LibraryTokens:
         """
         return text.lower() if "Σ" not in text and is_normalized("NFC", text) else text
 
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of single words, and where each word's ids end."""
+        ids, sizes = array("i"), [0]
+        for some in batched(words, 10_000):  # the library's results take far more memory than the ids
+            for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                word = found.ids
+                ids.extend(word)
+                sizes.append(len(word))
+        return np.array(ids), np.cumsum(sizes)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids end."""
-        ids, sizes = [np.zeros(0, np.int32)], [0]
-        for some in batched(texts, 200):  # words as strings take many times the memory of their text
-            values, ends = self.encode_some(some)
-            ids.append(values)
-            sizes += np.diff(ends).tolist()
-        return np.concatenate(ids), np.cumsum(sizes)
-
-    def encode_some(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = [self.lowered(text).replace("\n", " ").split(" ") for text in texts]
-        new = [*set(chain.from_iterable(words)).difference(self.words if len(self.words) <= self.words.limit else ())]
-        for some in batched(new, 10_000):  # the library's results take far more memory than the ids
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.fresh.update(zip(some, (e.ids for e in found)))
-        return self.words.encode_all(words)
+        return self.words.encode_all(self.lowered(text).replace("\n", " ").split(" ") for text in texts)
 
 
 @lru_cache(maxsize=2)

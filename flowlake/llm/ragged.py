@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterable
-from itertools import batched
+from collections.abc import Callable, Iterable
+from itertools import batched, chain
 
 import numpy as np
 
@@ -22,41 +21,45 @@ def take(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> tuple[np
 class WordIds(dict):
     """Remembers the token ids of every word seen, as row numbers of one ragged array.
 
-    ``encode`` maps a word to its ids. Looking a new word up encodes it; a
-    batch of words becomes row numbers, and ``rows`` gives the ids of all of
-    them at once. A memory that has grown beyond ``limit`` words is emptied before
-    the next few texts, so a worker's memory stays bounded.
+    Looking a new word up gives it the next row number. ``encode`` turns a list
+    of new words into their ids and ends, many at once, when their rows are
+    needed. A memory that has grown beyond ``limit`` words is emptied before the
+    next ``step`` texts, so a worker's memory stays bounded.
     """
 
-    def __init__(self, encode, limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000, step: int = 200):
         super().__init__()
-        self.encode, self.limit = encode, limit
-        self.ids, self.ends = array("i"), array("q", [0])
-        self.packed = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def __missing__(self, word) -> int:
-        self.ids.extend(self.encode(word))
-        row = self[word] = len(self.ends) - 1
-        self.ends.append(len(self.ids))
+        self.encode, self.limit, self.step = encode, limit, step
+        self.forget()
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        self.new.append(word)
         return row
 
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[str] = []
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
     def rows(self, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        values, ends = self.packed
-        if len(ends) < len(self.ends):
-            values = np.concatenate([values, np.array(self.ids[len(values):])])
-            ends = np.concatenate([ends, np.array(self.ends[len(ends):])])
-            self.packed = values, ends
-        return take(values, ends, picks)
-
-    def encode_all(self, texts: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words with these row numbers, and where each word's ids end."""
+        if self.new:
+            ids, ends = self.encode(self.new)
+            self.ends = np.concatenate([self.ends, ends[1:] + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids])
+            self.new = []
+        return take(self.ids, self.ends, picks)
+
+    def encode_all(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each given as its list of words, and where each text's ids end."""
         ids, sizes = [np.zeros(0, np.int32)], [0]
-        for some in batched(texts, 500):
+        for some in batched(texts, self.step):  # words as strings take many times the memory of their text
             if len(self) > self.limit:
-                self.clear()
-                self.__init__(self.encode, self.limit)
-            picks = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in some]
-            values, ends = self.rows(np.concatenate(picks))
+                self.forget()
+            cuts = np.cumsum([0, *map(len, some)])
+            picks = np.fromiter(map(self.__getitem__, chain.from_iterable(some)), np.int64, int(cuts[-1]))
+            values, ends = self.rows(picks)
             ids.append(values)
-            sizes += np.diff(ends[np.cumsum([0, *map(len, picks)])]).tolist()
+            sizes += np.diff(ends[cuts]).tolist()
         return np.concatenate(ids), np.cumsum(sizes)
