@@ -139,20 +139,22 @@ _META_CHARSET = r"""(?i)charset=['"]?([A-Za-z0-9_-]+)"""
 META_SCAN_BYTES = 2000
 
 
+def declared_charset(content: Column) -> Column:
+    """The first ``charset=`` in the first 2,000 bytes of a page, lower-cased; NULL without one."""
+    # ISO-8859-1 maps every byte to one character, so the regex sees the raw prefix.
+    prefix = F.decode(F.substring(content, 1, META_SCAN_BYTES), "ISO-8859-1")
+    return F.lower(F.nullif(F.regexp_extract(F.coalesce(prefix, F.lit("")), _META_CHARSET, 1), F.lit("")))
+
+
 def page_encoding(headers: Column, content: Column) -> Column:
-    """Charset of a response: the exact ``Content-Type`` header, else the first
-    ``charset=`` in the first 2,000 bytes, else ``utf-8``; lower-cased."""
+    """Charset of a response: the exact ``Content-Type`` header, else the one its
+    page declares, else ``utf-8``; lower-cased."""
     header_value = F.try_element_at(headers, F.lit("Content-Type"))
     from_header = F.regexp_extract(F.coalesce(header_value, F.lit("")), _HEADER_CHARSET, 1)
-    # ISO-8859-1 maps every byte to one character, so the regex sees the raw prefix.
-    prefix = F.decode(F.substring(content, 1, META_SCAN_BYTES), "ISO-8859-1")
-    from_meta = F.regexp_extract(F.coalesce(prefix, F.lit("")), _META_CHARSET, 1)
-    return F.lower(
-        F.coalesce(F.nullif(from_header, F.lit("")), F.nullif(from_meta, F.lit("")), F.lit("utf-8"))
-    )
+    return F.coalesce(F.lower(F.nullif(from_header, F.lit(""))), declared_charset(content), F.lit("utf-8"))
 
 
 __all__ = [
-    "decode_bytes", "decoded_page", "decoded_text",
+    "declared_charset", "decode_bytes", "decoded_page", "decoded_text",
     "page_encoding", "table_rows",
 ]

@@ -51,6 +51,26 @@ def insert_directory(snapshot_rows: DataFrame, brokers: DataFrame, branches: Dat
     return new_brokers.select(*LOAD_COLUMNS).unionByName(accepted.select(*LOAD_COLUMNS))
 
 
+def new_directory_rows(directory: DataFrame, brokers: DataFrame, branches: DataFrame,
+                       fetched_at: Column) -> tuple[DataFrame, DataFrame]:
+    """(rows to insert, orphans) of a directory: brokers and branches that are not stored yet.
+
+    A branch whose broker is neither stored nor among the new ones is an orphan.
+    """
+    rows = directory.withColumn("name", F.coalesce("name", F.lit(""))).withColumn("fetched_at", fetched_at)
+    new_brokers = rows.filter(F.col("kind") == "broker").join(brokers.select("broker_code"), "broker_code", "left_anti").select(
+        "kind", "broker_code", "branch_code_raw", F.lit(None).cast("string").alias("branch_code"), "name",
+        F.lit(None).cast("boolean").alias("is_broker_level"), "fetched_at")
+    raw, decoded = F.col("branch_code_raw"), T.branch_code(F.col("branch_code_raw"))
+    new_branches = rows.filter(F.col("kind") == "broker_branch").join(
+        branches.select("broker_code", "branch_code_raw"), ["broker_code", "branch_code_raw"], "left_anti").select(
+        F.lit("branch").alias("kind"), "broker_code", "branch_code_raw", decoded.alias("branch_code"), "name",
+        ((raw == F.col("broker_code")) | (decoded == F.col("broker_code"))).alias("is_broker_level"), "fetched_at")
+    parents = brokers.select("broker_code").unionByName(new_brokers.select("broker_code"))
+    accepted = new_branches.join(parents, "broker_code", "left_semi").select(*LOAD_COLUMNS)
+    return new_brokers.unionByName(accepted), new_branches.join(parents, "broker_code", "left_anti").select(*LOAD_COLUMNS)
+
+
 def orphan_branches(snapshot_rows: DataFrame, brokers: DataFrame, fetched_at: Column) -> DataFrame:
     """Branches of the snapshot whose broker is neither stored nor in the snapshot; they are not loaded."""
     known = brokers.select("broker_code").unionByName(snapshot_broker_rows(snapshot_rows, fetched_at).select("broker_code"))

@@ -307,6 +307,12 @@ def typed_rank_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def metric_columns() -> list[Column]:
+    """buy, sell and net as lots or as amounts, by the page's metric; the other three are NULL."""
+    return [F.when(F.col("metric_type") == metric, F.col(value)).alias(f"{value}_{metric}")
+            for metric in ("lots", "amount") for value in ("buy", "sell", "net")]
+
+
 def flow_records_from_pages(pages: DataFrame, brokers: DataFrame, branches: DataFrame,
                             extra: tuple[str, ...] = ()) -> DataFrame:
     """The 26 flow columns for each kept ranking row of every 'ok' page, plus
@@ -314,19 +320,10 @@ def flow_records_from_pages(pages: DataFrame, brokers: DataFrame, branches: Data
     rows = typed_rank_rows(rank_rows(pages))
     rows = rows.withColumn("branch_code", T.branch_code(F.col("branch_code_raw")))
     named = resolve_flow_names(rows, brokers, branches)
-    lots = F.col("metric_type") == "lots"
-    amount = F.col("metric_type") == "amount"
-
-    def pick(cond: Column, value: str) -> Column:
-        return F.when(cond, F.col(value))
-
     return named.select(
         "trade_date", "broker_code", "branch_code", "branch_code_raw", "broker_name",
         "branch_name", "stock_code", "stock_name",
-        pick(lots, "buy").alias("buy_lots"), pick(lots, "sell").alias("sell_lots"),
-        pick(lots, "net").alias("net_lots"),
-        pick(amount, "buy").alias("buy_amount"), pick(amount, "sell").alias("sell_amount"),
-        pick(amount, "net").alias("net_amount"),
+        *metric_columns(),
         "metric_type", "unit_label", "rank_side", "rank_order", "lookback_days",
         "lookback_label", "column_1_label", "column_2_label", "column_3_label",
         "column_4_label", F.col("url").alias("source_url"), "fetched_at", *extra,

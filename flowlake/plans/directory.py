@@ -13,6 +13,7 @@ from flowlake.operators import directory as D
 from flowlake.operators import directory_loads as L
 from flowlake.session import run_folder
 from flowlake.sinks.files import write_and_read, write_csv, write_parquet
+from flowlake.sources.csv_folder import read_branch_files
 from flowlake.sources.tables import read_table
 
 # Clock of the directory loads, as a UTC instant.
@@ -235,3 +236,24 @@ def export_directory(spark: SparkSession, folder: str, fetched_at: str = DEFAULT
     write_csv(broker_file.coalesce(1), f"{out}/brokers")
     write_csv(branch_file.coalesce(1), f"{out}/branches")
     return branch_file
+
+
+def load_branch_files(spark: SparkSession, root: str, brokers: DataFrame, branches: DataFrame,
+                      fetched_at: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Add the new brokers, then the new branches, of branch-code CSV files to the directory; returns them.
+
+    Under ``out`` (a fresh run folder by default) stand the grown tables, lines
+    without a code in ``quarantine`` and the counts in ``report``.
+    """
+    out = out or run_folder(spark, "load_branch_files")
+    good, bad = D.read_branch_codes(read_branch_files(spark, root))
+    write_parquet(bad, f"{out}/quarantine")
+    directory = write_and_read(spark, D.lookup_from_rows(good), f"{out}/directory")
+    rows, orphans = L.new_directory_rows(directory, brokers, branches, T.utc_instant(fetched_at))
+    inserted = write_and_read(spark, rows, f"{out}/inserted")
+    write_parquet(brokers.unionByName(_broker_table(inserted)), f"{out}/stored_brokers")
+    write_parquet(branches.unionByName(_branch_table(inserted)), f"{out}/stored_branches")
+    counts = inserted.agg(F.count_if(F.col("kind") == "broker").alias("brokers_inserted"),
+                          F.count_if(F.col("kind") == "branch").alias("branches_inserted"))
+    write_parquet(counts.crossJoin(orphans.agg(F.count("*").alias("rejected_orphans"))), f"{out}/report")
+    return inserted

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.functions import text as T
+from flowlake.functions.html import declared_charset, decoded_page
 from flowlake.operators import pages as P
 from flowlake.session import run_folder
-from flowlake.sinks.files import write_and_read
+from flowlake.sinks.files import write_and_read, write_parquet
 from flowlake.sources.tables import read_table
 
 
@@ -141,3 +142,33 @@ def flow_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed flow records of every ok landed ranking page, with names and provenance."""
     brokers, branches = _directory(spark, folder)
     return P.flow_records_from_pages(page_table(spark, folder), brokers, branches)
+
+
+def import_page_folder(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flow records of loose page files, ``<root>/<date folder>/<page key>.html``.
+
+    File names hold the page key URL-encoded. Only the bytes are known, so codes
+    come from the page itself and a page that declares no charset is read as Big5.
+    Files of no bytes hold no page and are skipped.
+    The judged pages, and a report of the files that could not be parsed, are
+    written under ``out`` (a fresh run folder by default).
+    """
+    out = out or run_folder(spark, "import_page_folder")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.html").load(root).select("path", "content"))
+    name = F.regexp_extract("path", r"/([^/]*)\.html$", 1)
+    pages = files.select(
+        "path", F.regexp_extract("path", r"/([^/]*)/[^/]*$", 1).alias("date_part"),
+        F.coalesce(F.try_url_decode(name), name).alias("slug"),
+        F.lit(None).cast("string").alias("url"), F.lit(200).alias("status_code"),
+        F.coalesce(declared_charset(F.col("content")), F.lit("big5")).alias("encoding"), "content",
+    ).withColumn("_page", decoded_page(F.col("content"), F.col("encoding")))
+    parsed = pages.select("*", "_page.text", "_page.tables").drop("_page", "content")
+    judged = P.classify(P.with_header_fields(parsed)).drop("text", "tables")
+    judged = write_and_read(spark, judged, f"{out}/pages")
+    write_parquet(judged.filter(F.col("status") == "parse_error").select("path", "error"), f"{out}/failed")
+    return P.typed_rank_rows(P.rank_rows(judged)).select(
+        "date_part", "slug", "trade_date", "metric_type", "broker_code",
+        T.branch_code(F.col("branch_code_raw")).alias("branch_code"), "branch_code_raw",
+        "stock_code", "stock_name", *P.metric_columns(), "unit_label", "lookback_days", "rank_side", "rank_order",
+    )

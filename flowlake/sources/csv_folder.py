@@ -1,34 +1,58 @@
-"""Processed flow CSV files read from a folder tree, columns matched by header.
-
-Files written by different versions of the writer may order or name their
-columns differently. All files are read as positional text rows in one scan;
-each file's own header line names its positions, and every flow column is then
-taken by name (a missing column is NULL). The header rows are one per file, so
-they are broadcast behind a size check.
-
-Line numbers count from the header (line 1). A file smaller than
-``spark.sql.files.maxPartitionBytes`` is read whole by one task, in order, so
-the position of a row within its task gives its line; larger files fall back to
-that order within each split.
+"""CSV files read as text, columns matched by each file's own header.
+
+Files written by different versions of a writer may order or name their columns
+differently, and may be of any width. All files are read as lines in one scan;
+each line is split into fields, and each file's header line says which field is
+which (a missing column is NULL). The header rows are one per file, so they are
+broadcast behind a size check.
+
+Line numbers count from the header (line 1); blank lines do not count. A file
+smaller than ``spark.sql.files.maxPartitionBytes`` is read whole by one task, in
+order, so the position of a row within its task gives its line; larger files
+fall back to that order within each split. A quoted field may not hold a line break.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from flowlake.operators.dims import bounded_broadcast
 from flowlake.schemas import FLOW_COLUMNS
 
-# Widest row read; extra fields of a wider file are ignored.
-MAX_FIELDS = 64
+# A comma and the field behind it: quoted, with quotes inside doubled, or plain.
+_FIELD = r''',("(?:[^"]++|"")*+"|[^,]*+)'''
 # The date folder: YYYYMMDD, or date_part=YYYYMMDD as partitioned writers name it.
 _DATE_FOLDER = r"/(?:date_part=)?([0-9]{8})/[^/]+\.csv$"
 
 
-def _positional_schema() -> StructType:
-    return StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_FIELDS)])
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line; an empty field is NULL, a quoted empty one ''."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(found, lambda f: F.when(f.startswith('"'), F.replace(
+        F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).when(f != "", f))
+
+
+def field(*names: str) -> Column:
+    """The field under the first of ``names`` that the file's header has, else NULL."""
+    at = [F.array_position("header", name) for name in names]
+    return F.coalesce(*[F.when(i > 0, F.get("fields", (i - 1).cast("int"))) for i in at])
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of CSV files: file_path, line_no, fields and the file's header.
+
+    ``lines`` is a text read with ``file_path`` added.
+    """
+    rows = lines.filter(F.col("value") != "").select(
+        "file_path", F.monotonically_increasing_id().alias("_pos"), csv_fields(F.col("value")).alias("fields"))
+    # Each file's first line, by one aggregation with a map-side step (one row
+    # per file). A leading byte-order mark belongs to the first header name.
+    first = F.transform(F.min_by("fields", "_pos"), lambda h: F.regexp_replace(h, '^\\x{FEFF}"?|"$', ""))
+    headers = rows.groupBy(F.col("file_path").alias("_file")).agg(first.alias("header"))
+    numbered = rows.withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("_pos")).cast("int"))
+    body = numbered.filter(F.col("line_no") > 1).join(bounded_broadcast(headers), F.col("file_path") == F.col("_file"))
+    return body.select("file_path", "line_no", "fields", "header")
 
 
 def csv_files(root: str) -> str:
@@ -41,27 +65,23 @@ def read_flow_csv_files(spark: SparkSession, root: str, start: str | None = None
     """Rows of the processed CSVs under ``root`` whose date folder lies in the
     inclusive range (the whole tree when a bound is missing), as text with
     ``file_path``, ``line_no`` and the 26 flow columns by header name."""
-    raw = (
-        spark.read.schema(_positional_schema()).option("header", False).option("escape", '"')
-        .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(csv_files(root))
-        .select("*", F.col("_metadata.file_path").alias("file_path"),
-                F.monotonically_increasing_id().alias("_pos"))
-    )
+    lines = spark.read.text(csv_files(root)).select("value", F.col("_metadata.file_path").alias("file_path"))
     folder = F.regexp_extract("file_path", _DATE_FOLDER, 1)
     if start is not None and end is not None:
-        raw = raw.filter((folder != "") & (folder >= start) & (folder <= end))
-    rows = raw.select("file_path", "_pos", F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("fields"))
-    # Each file's first line, by one aggregation with a map-side step (one row
-    # per file). A leading byte-order mark belongs to the first header name.
-    headers = rows.groupBy(F.col("file_path").alias("_file")).agg(
-        F.min_by("fields", "_pos").alias("_header")
-    ).select("_file", F.transform("_header", lambda h: F.regexp_replace(h, "^\\x{FEFF}", "")).alias("_header"))
-    numbered = rows.withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("_pos")))
-    body = numbered.filter(F.col("line_no") > 1).join(
-        bounded_broadcast(headers), F.col("file_path") == F.col("_file"))
-    by_name = [
-        F.when(F.array_position("_header", c) > 0,
-               F.element_at("fields", F.array_position("_header", c).cast("int"))).alias(c)
-        for c in FLOW_COLUMNS
-    ]
-    return body.select("file_path", F.col("line_no").cast("int").alias("line_no"), *by_name)
+        lines = lines.filter((folder != "") & (folder >= start) & (folder <= end))
+    return numbered_lines(lines).select("file_path", "line_no", *[field(c).alias(c) for c in FLOW_COLUMNS])
+
+
+def read_branch_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of all branch-code CSV files under ``root``, as text: source_file, line_no, names, codes and flag.
+
+    The names may stand under Chinese or English headers.
+    """
+    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.{csv,txt}").text(root)
+             .select("value", F.col("_metadata.file_path").alias("file_path")))
+    return numbered_lines(lines).select(
+        F.col("file_path").alias("source_file"), "line_no",
+        field("broker_name", "券商中文").alias("broker_name"), field("branch_name", "分行中文").alias("branch_name"),
+        field("code1", "broker_code").alias("code1"), field("code2", "branch_code_raw").alias("code2"),
+        field("is_broker_level").alias("is_broker_level"),
+    )
