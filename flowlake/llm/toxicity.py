@@ -70,9 +70,8 @@ class Model:
         return 1 / (1 + float(np.exp(-np.clip(self.bias + sum(self.weights[s] for s in sorted(found)), -50, 50))))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, sample: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, known: DataFrame, sample: int) -> DataFrame:
     """Text and label of at most ``sample`` documents of each class, picked by a hash of doc_id."""
-    known = labels.where(usable & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     order = F.xxhash64("doc_id")
     picked = known.where("toxic = 1").orderBy(order).limit(sample).union(known.where("toxic = 0").orderBy(order).limit(sample))
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
@@ -101,10 +100,12 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE
     """Fit the classifier on labelled documents for which ``usable``, a condition on ``labels``, holds.
 
     The sample and the number of signs are bounded, so the fit runs in the driver's
-    memory for a corpus of any size. Without labels of both classes every score is
+    memory for a corpus of any size. Its rows are weighted so that each class counts
+    by its share of all usable labels, however many of it were sampled. Without labels of both classes every score is
     the share of toxic labels, or 0 where there are none.
     """
-    rows = labelled_sample(docs, labels, usable, sample)
+    known = labels.where(usable & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    rows = labelled_sample(docs, known, sample)
     chosen = telling_signs(rows, features)
     chosen += sorted({s for term in KIND for s in signs(term)} - set(chosen))
     index = {sign: i for i, sign in enumerate(chosen)}
@@ -119,9 +120,13 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE
     if not table:
         return Model({}, -50.0)
     target = np.array([row["toxic"] for row in table], float)
+    labelled = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    sampled = Counter(row["toxic"] for row in table)
+    mass = np.array([labelled[row["toxic"]] / sampled[row["toxic"]] for row in table])
     pairs = [(row["here"], other) for row in table for other in row["there"]]
-    weights, bias = descend(Sparse([r["here"] for r in table], len(chosen)), target,
-                            Sparse([a for a, _ in pairs], len(chosen)), Sparse([b for _, b in pairs], len(chosen)))
+    weights, bias = descend(Sparse([r["here"] for r in table], len(chosen)), target, mass,
+                            Sparse([a for a, _ in pairs], len(chosen)), Sparse([b for _, b in pairs], len(chosen)),
+                            np.repeat(mass, [len(row["there"]) for row in table]))
     return Model({sign: float(w) for sign, w in zip(chosen, weights) if w}, bias)
 
 
@@ -140,20 +145,25 @@ class Sparse:
         return np.bincount(self.column, values[self.row], self.width)
 
 
-def descend(x: Sparse, target: np.ndarray, here: Sparse, there: Sparse, steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, float]:
-    """Minimise log loss, a small ridge and the squared score differences of swapped pairs (Adam)."""
-    share = np.clip(target.mean(), 1e-6, 1 - 1e-6)
+def descend(x: Sparse, target: np.ndarray, mass: np.ndarray, here: Sparse, there: Sparse, pair_mass: np.ndarray,
+            steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, float]:
+    """Minimise log loss, a small ridge and the squared score differences of swapped pairs (Adam).
+
+    ``mass`` and ``pair_mass`` say how much each row and each pair counts.
+    """
+    mass, pair_mass = mass / mass.sum(), pair_mass / max(pair_mass.sum(), 1e-300)
+    share = np.clip(mass @ target, 1e-6, 1 - 1e-6)
     state = np.zeros(x.width + 1)
     state[-1] = np.log(share / (1 - share))
     mean, square = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, steps + 1):
         weights = state[:-1]
-        error = 1 / (1 + np.exp(-np.clip(x.times(weights) + state[-1], -50, 50))) - target
-        slope = x.transposed_times(error) / len(target) + 1e-4 * weights
+        error = mass * (1 / (1 + np.exp(-np.clip(x.times(weights) + state[-1], -50, 50))) - target)
+        slope = x.transposed_times(error) + 1e-4 * weights
         if here.height:
-            gap = here.times(weights) - there.times(weights)
-            slope += 2 * FAIRNESS * (here.transposed_times(gap) - there.transposed_times(gap)) / here.height
-        slope = np.append(slope, error.mean())
+            gap = pair_mass * (here.times(weights) - there.times(weights))
+            slope += 2 * FAIRNESS * (here.transposed_times(gap) - there.transposed_times(gap))
+        slope = np.append(slope, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         state = state - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return state[:-1], float(state[-1])

@@ -169,6 +169,18 @@ def test_toxicity_on_held_out_texts_and_neutral_mentions(spark):
     assert toxicity.fit(labelled, labelled.where("false"), F.lit(True)).score("anything") < 0.01
 
 
+def test_toxicity_scores_do_not_depend_on_how_many_of_each_class_are_sampled(spark):
+    # Made up for the test: a tenth is toxic, and the telling word also stands in some clean texts.
+    rng = random.Random(3)
+    fill = lambda: " ".join(rng.choices(["river", "stone", "green", "walk", "table", "music", "cloud", "paper"], k=12))
+    rows = [(i, f"{fill()} {'grumbos' if rng.random() < (0.05 if i % 10 else 0.6) else ''}", int(i % 10 == 0)) for i in range(4_000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    natural, equal = (toxicity.fit(labelled, labelled, F.lit(True), sample) for sample in (4_000, 400))
+    mean = lambda model, word: sum(model.score(text) for _, text, _ in rows if word in text) / sum(word in text for _, text, _ in rows)
+    assert abs(mean(natural, "grumbos") - mean(equal, "grumbos")) < 0.1
+    assert abs(mean(natural, "") - mean(equal, "")) < 0.03
+
+
 def test_quality_tells_text_from_noise(spark):
     rng = random.Random(2)
     word = lambda: rng.choice(["the", "and", "water", "stone", "over", "under", "light", "house"])
