@@ -1,12 +1,12 @@
 """Finds benchmark items inside documents.
 
 A document leaks an item if some window of the item's length has nearly the
-same word shingles. Such a window shares most of its shingles with the
-benchmark, so only windows where enough of them stand are looked at. Each gets a
-SimHash. Its bytes are looked up in an index that holds, for every item of that
-length, all byte values within ``FLIPS`` bits, which finds every fingerprint
-within ``RADIUS`` bits. The pairs found are verified by their shingles, each
-weighted by how often it occurs.
+same word shingles. Such a document shares most of the item's shingles, in
+whatever order, so only documents where enough of them stand are looked at. Every
+window of the item's length that holds one of them gets a SimHash. Its bytes are
+looked up in an index that holds, for every item of that length, all byte values
+within ``FLIPS`` bits, which finds every fingerprint within ``RADIUS`` bits. The
+pairs found are verified by their shingles, each weighted by how often it occurs.
 """
 
 from __future__ import annotations
@@ -55,28 +55,30 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     count as further texts of that id. Further columns are not read.
     """
     items = benchmark.where("item_id is not null").select("item_id", words(F.col("text")).alias("words"))
-    items = items.select("item_id", F.size("words").alias("length"), F.posexplode(grams(F.col("words"), WIDTH)).alias("q", "run"))
-    items = items.select("item_id", "length", "q", F.xxhash64("run").alias("hash"))
+    items = items.select("item_id", F.size("words").alias("length"), F.explode(grams(F.col("words"), WIDTH)).alias("run"))
+    items = items.select("item_id", "length", F.xxhash64("run").alias("hash"))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
 
     shingles = texts.select("doc_id", words(F.col("text")).alias("words"))
     shingles = shingles.select("doc_id", F.posexplode(grams(F.col("words"), WIDTH)).alias("p", "run"))
     shingles = shingles.select("doc_id", "p", F.xxhash64("run").alias("hash"))
-    votes = shingles.join(broadcast_small(items), "hash").groupBy("doc_id", "item_id", "length", (F.col("p") - F.col("q")).alias("start")).count()
-    total = votes.groupBy("doc_id", "item_id").agg(
-        F.sum("count").alias("votes"), F.first("length").alias("length"), F.collect_set("start").alias("starts")
+    total = shingles.join(broadcast_small(items), "hash").groupBy("doc_id", "item_id", "length").agg(
+        F.count("hash").alias("votes"), F.sort_array(F.collect_set("p")).alias("places")
     )
-    # Two sets of n shingles with similarity s share 2 n s / (1 + s) of them.
-    enough = F.col("votes") >= (F.col("length") - (WIDTH - 1)) * (2 * similarity / (1 + similarity)) - 1e-6
-    windows = total.where(enough).select("doc_id", "length", F.explode("starts").alias("start")).distinct()
+    runs = F.col("length") - (WIDTH - 1)
+    # A set as similar as s to one of n shingles shares at least s n of them; a text may be shorter than the item.
+    enough = total.where(F.col("votes") >= runs * similarity - 1e-6)
+    # The starts of all windows that hold a shared shingle, each once.
+    starts = F.flatten(F.transform("places", lambda p, i: F.sequence(F.greatest(p - runs + 1, F.get("places", i - 1) + 1), p)))
+    windows = enough.select("doc_id", "length", F.explode(starts).alias("start")).where("start >= 0").distinct()
     asked = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
 
-    begin = F.greatest(F.least(F.col("w.start"), F.size("words") - F.col("w.length")), F.lit(0))
-    cut = texts.join(asked, "doc_id").select("doc_id", words(F.col("text")).alias("words"), F.explode("windows").alias("w")).select(
-        "doc_id", F.col("w.length").alias("length"), begin.alias("start"), F.slice("words", begin + 1, F.col("w.length")).alias("words")
-    )
-    inside = cut.distinct().select("doc_id", "length", "start", F.explode(grams(F.col("words"), WIDTH)).alias("run"))
-    prints = simhash_of(inside.withColumn("hash", F.xxhash64("run")), ["doc_id", "length", "start"])
+    hashes = F.transform(grams(words(F.col("text")), WIDTH), lambda run: F.xxhash64(run))
+    cut = texts.join(asked, "doc_id").distinct().select("doc_id", hashes.alias("hashes"), "windows")
+    cut = cut.select("doc_id", "hashes", F.explode("windows").alias("w")).select("doc_id", "hashes", "w.length", "w.start")
+    cut = cut.where(F.col("start") <= F.greatest(F.size("hashes") - runs, F.lit(0)))
+    inside = cut.select("doc_id", "length", "start", F.explode(F.slice("hashes", F.col("start") + 1, runs)).alias("hash"))
+    prints = simhash_of(inside, ["doc_id", "length", "start"])
     index = simhash_of(items, ["item_id", "length"]).select(
         "item_id", "length", F.col("print").alias("item_print"), F.col("hashes").alias("item_hashes"), "print"
     )

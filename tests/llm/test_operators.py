@@ -122,6 +122,16 @@ def test_benchmark_leaks(spark, docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*texts, None} - {i for i, _ in want}
 
 
+def test_benchmark_item_with_swapped_halves_and_cut_short(spark):
+    item = [f"w{i}" for i in range(59)]
+    texts = {1: "lead in " + " ".join(item[30:] + item[:30]) + " and out", 2: " ".join(item[:50]), 3: " ".join(item[:40]),
+             4: " ".join(item[40:] + item[20:40] + item[:20]) + " end", 5: " ".join(item[::-1]), 6: "a b " + " ".join(item[:25] + ["x"] * 9 + item[25:])}
+    want = {i for i, text in texts.items() if plain.leaks(text, " ".join(item), 0.8)}
+    found = decontaminate.leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {1, 2} <= want and {r.doc_id for r in found.collect()} == want
+
+
 def test_license_phrases(docs, texts, empty):
     for row in licenses.license_notices(docs).where("doc_id is not null").collect():
         found = plain.words(texts[row.doc_id])
