@@ -54,15 +54,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     texts. Rows without a doc_id or item_id are not searched. Rows that repeat an id
     count as further texts of that id. Further columns are not read.
     """
-    items = benchmark.where("item_id is not null").select("item_id", words(F.col("text")).alias("words"))
-    items = items.select("item_id", F.size("words").alias("length"), F.explode(grams(F.col("words"), WIDTH)).alias("run"))
-    items = items.select("item_id", "length", F.xxhash64("run").alias("hash"))
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-
-    shingles = texts.select("doc_id", words(F.col("text")).alias("words"))
-    shingles = shingles.select("doc_id", F.posexplode(grams(F.col("words"), WIDTH)).alias("p", "run"))
-    shingles = shingles.select("doc_id", "p", F.xxhash64("run").alias("hash"))
-    total = shingles.join(broadcast_small(items), "hash").groupBy("doc_id", "item_id", "length").agg(
+    # Texts that share an id are told apart by a hash until the end.
+    items = benchmark.where("item_id is not null").select("item_id", words(F.col("text")).alias("words")).distinct()
+    items = items.select(F.struct("item_id", F.xxhash64("words").alias("version")).alias("item"), "words")
+    items = items.select("item", F.size("words").alias("length"), F.explode(grams(F.col("words"), WIDTH)).alias("run"))
+    items = items.select("item", "length", F.xxhash64("run").alias("hash"))
+    texts = docs.where("doc_id is not null").select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
+
+    shingles = texts.select("doc", words(F.col("text")).alias("words"))
+    shingles = shingles.select("doc", F.posexplode(grams(F.col("words"), WIDTH)).alias("p", "run"))
+    shingles = shingles.select("doc", "p", F.xxhash64("run").alias("hash"))
+    total = shingles.join(broadcast_small(items), "hash").groupBy("doc", "item", "length").agg(
         F.count("hash").alias("votes"), F.sort_array(F.collect_set("p")).alias("places")
     )
     runs = F.col("length") - (WIDTH - 1)
@@ -70,30 +72,30 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     enough = total.where(F.col("votes") >= runs * similarity - 1e-6)
     # The starts of all windows that hold a shared shingle, each once.
     starts = F.flatten(F.transform("places", lambda p, i: F.sequence(F.greatest(p - runs + 1, F.get("places", i - 1) + 1), p)))
-    windows = enough.select("doc_id", "length", F.explode(starts).alias("start")).where("start >= 0").distinct()
-    asked = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
+    windows = enough.select("doc", "length", F.explode(starts).alias("start")).where("start >= 0").distinct()
+    asked = windows.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
 
     hashes = F.transform(grams(words(F.col("text")), WIDTH), lambda run: F.xxhash64(run))
-    cut = texts.join(asked, "doc_id").distinct().select("doc_id", hashes.alias("hashes"), "windows")
-    cut = cut.select("doc_id", "hashes", F.explode("windows").alias("w")).select("doc_id", "hashes", "w.length", "w.start")
+    cut = texts.join(asked, "doc").distinct().select("doc", hashes.alias("hashes"), "windows")
+    cut = cut.select("doc", "hashes", F.explode("windows").alias("w")).select("doc", "hashes", "w.length", "w.start")
     cut = cut.where(F.col("start") <= F.greatest(F.size("hashes") - runs, F.lit(0)))
-    inside = cut.select("doc_id", "length", "start", F.explode(F.slice("hashes", F.col("start") + 1, runs)).alias("hash"))
-    prints = simhash_of(inside, ["doc_id", "length", "start"])
-    index = simhash_of(items, ["item_id", "length"]).select(
-        "item_id", "length", F.col("print").alias("item_print"), F.col("hashes").alias("item_hashes"), "print"
+    inside = cut.select("doc", "length", "start", F.explode(F.slice("hashes", F.col("start") + 1, runs)).alias("hash"))
+    prints = simhash_of(inside, ["doc", "length", "start"])
+    index = simhash_of(items, ["item", "length"]).select(
+        "item", "length", F.col("print").alias("item_print"), F.col("hashes").alias("item_hashes"), "print"
     )
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     pairs = byte_keys(prints, 0).join(byte_keys(index, FLIPS).drop("print"), ["length", "part", "value"]).where(near)
-    pairs = pairs.groupBy("doc_id", "start", "length", "item_id").agg(F.first("hashes").alias("hashes"), F.first("item_hashes").alias("item_hashes"))
-    sides = pairs.select("doc_id", "start", "item_id", F.explode("hashes").alias("hash"), F.lit(1).alias("here"), F.lit(0).alias("there")).union(
-        pairs.select("doc_id", "start", "item_id", F.explode("item_hashes"), F.lit(0), F.lit(1))
+    pairs = pairs.groupBy("doc", "start", "length", "item").agg(F.first("hashes").alias("hashes"), F.first("item_hashes").alias("item_hashes"))
+    sides = pairs.select("doc", "start", "item", F.explode("hashes").alias("hash"), F.lit(1).alias("here"), F.lit(0).alias("there")).union(
+        pairs.select("doc", "start", "item", F.explode("item_hashes"), F.lit(0), F.lit(1))
     )
-    weights = sides.groupBy("doc_id", "start", "item_id", "hash").agg(F.sum("here").alias("here"), F.sum("there").alias("there"))
-    alike = weights.groupBy("doc_id", "start", "item_id").agg(
+    weights = sides.groupBy("doc", "start", "item", "hash").agg(F.sum("here").alias("here"), F.sum("there").alias("there"))
+    alike = weights.groupBy("doc", "start", "item").agg(
         (F.sum(F.least("here", "there")) / F.sum(F.greatest("here", "there"))).alias("similarity")
     ).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")
-    return alike.groupBy("doc_id", "item_id").agg(best).select(
+    return alike.groupBy("doc.doc_id", "item.item_id").agg(best).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("start")
     )
 

@@ -132,6 +132,16 @@ def test_benchmark_item_with_swapped_halves_and_cut_short(spark):
     assert {1, 2} <= want and {r.doc_id for r in found.collect()} == want
 
 
+def test_benchmark_texts_that_share_an_id(spark):
+    text = lambda letter, count: " ".join(f"{letter}{i}" for i in range(count))
+    benchmark = spark.createDataFrame([(1, text("a", 30)), (1, text("a", 30)), (2, text("b", 30)), (2, text("c", 30)), (2, text("d", 45))],
+                                      "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"so {text(letter, 50)} on") for i, letter in enumerate("abcde")] + [(4, f"so {text('a', 50)} on"), (0, None)],
+                                 "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.similarity) for r in decontaminate.leaks(docs, benchmark).collect()}
+    assert found == {(0, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0), (3, 2, 1.0), (4, 1, 1.0)}
+
+
 def test_license_phrases(docs, texts, empty):
     for row in licenses.license_notices(docs).where("doc_id is not null").collect():
         found = plain.words(texts[row.doc_id])
