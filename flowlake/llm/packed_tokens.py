@@ -17,7 +17,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, chain, pairwise
-from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -138,12 +137,17 @@ class LibraryTokens:
         self.words = WordIds(self.word_ids)
 
     @staticmethod
-    def lowered(text: str) -> str:
-        """The text in lower case, as the tokenizer would make it, so that fewer words are distinct.
+    def split(text: str) -> list[str]:
+        """The words of a text, in lower case where that can't change their ids, so that fewer are distinct.
 
-        Python turns a final sigma into another letter than the tokenizer does.
+        The tokenizer looks for special tokens, which start with ``<|``, and composes
+        letters with their marks before it makes letters small. Only ASCII words
+        without that start are the same either way.
         """
-        return text.lower() if "Σ" not in text and is_normalized("NFC", text) else text
+        plain = lambda some: some.isascii() and "<|" not in some
+        if plain(text):
+            return text.lower().replace("\n", " ").split(" ")
+        return [word.lower() if plain(word) else word for word in text.replace("\n", " ").split(" ")]
 
     def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of single words, and where each word's ids end."""
@@ -157,7 +161,7 @@ class LibraryTokens:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids end."""
-        return self.words.encode_all(self.lowered(text).replace("\n", " ").split(" ") for text in texts)
+        return self.words.encode_all(map(self.split, texts))
 
 
 @lru_cache(maxsize=2)

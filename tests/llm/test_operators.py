@@ -66,6 +66,14 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert [r.start for r in rows] == np.cumsum([0, *(len(r.ids) for r in rows)])[:-1].tolist()
 
 
+def test_token_ids_of_capitals_equal_the_library():
+    # Made up for the test: special tokens in capitals, and capitals with marks that compose only before they are made small.
+    texts = ["a <|ENDOFTEXT|> b", "<|EndOfText|>", "x<|endoftext|>Y", "J\u030c T\u0308 H\u0331 W\u030a", "ΣΑΣ İ É E\u0301 Plain WORDS", *odd_strings(500)]
+    vocabulary = bpe.vocabulary_text("word_bpe_49k.json")
+    ids, ends = packed_tokens.LibraryTokens(vocabulary).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == library_ids(vocabulary, texts)
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 3_000])
 def test_packed_numbers_round_trip(size):
     rng = np.random.default_rng(size)
