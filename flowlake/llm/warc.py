@@ -133,7 +133,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     rows = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
     copies = rows.where((F.octet_length("html") >= LEAST) & F.col("page_id").isNotNull()).select("page_id", "digest")
     firsts = copies.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = copies.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    again = copies.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer = None
@@ -149,7 +149,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
                 out.append(writer.compress(record(whole[0], url, body, digest, whole[1], date)))
             yield pd.DataFrame({"data": out})
 
-    marked = rows.join(again, "page_id", "left").select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string"))
+    marked = rows.join(again, ["page_id", "digest"], "left").select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string"))
     # The text writer copies the bytes of a string as they are.
     marked.mapInPandas(compress, "data binary").select(F.col("data").cast("string")).write.option("lineSep", GAP).text(path)
 

@@ -178,6 +178,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert {r.fault for r in rows.values()} == {None}
 
 
+def test_a_page_archived_again_with_other_content_keeps_both(spark, tmp_path):
+    first, second = "<html>first " + "text " * 50, "<html>second " + "text " * 50
+    pages = spark.createDataFrame([(1, "u", first), (5, "u", first), (5, "u", second)], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{tmp_path}/warc")
+    rows = warc.read_archives(spark, f"{tmp_path}/warc").collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in rows) == [
+        (1, "response", 0, first), (5, "response", 0, second), (5, "revisit", 1, "")]
+
+
 def test_a_damaged_record_is_named():
     data = warc.record(1, "u", b"body", hashlib.sha256(b"body").hexdigest(), None, "2026-01-01T00:00:00Z")
     assert warc.parse(data)["fault"] is None
