@@ -226,3 +226,20 @@ def test_quality_tells_text_from_noise(spark):
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     kept = {r.doc_id: r.kept for r in quality.judge_quality(docs, docs.where("doc_id < 50").select("doc_id")).collect()}
     assert len(kept) == 66 and not any(kept[100 + i] for i in range(5)) and sum(kept[i] for i in range(60)) >= 54
+
+
+def test_quality_tells_word_order(spark):
+    # Made up for the test: each word is mostly followed by the next of the list.
+    rng = random.Random(4)
+    names = [f"{letter}an" for letter in "bcdfghjklmnprstvwz"]
+
+    def text(order):
+        at = [0]
+        for _ in range(200):
+            at.append((at[-1] + 1) % len(names) if rng.random() < order else rng.randrange(len(names)))
+        return " ".join(names[i] for i in at)
+
+    rows = [(i, "en", text(0.9)) for i in range(100)] + [(100 + i, "en", text(0)) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(docs, docs.where("doc_id < 80").select("doc_id")).collect()}
+    assert not any(kept[100 + i] for i in range(10)) and sum(kept[i] for i in range(100)) >= 85
