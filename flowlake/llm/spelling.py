@@ -178,7 +178,9 @@ def near_words(words: DataFrame) -> DataFrame:
     filed = filed.withColumn("part", F.pmod(F.xxhash64("word"), "parts")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     filed = filed.select("group", "key", F.least("part", "with").alias("a"), F.greatest("part", "with").alias("b"), "part", "word", "n")
     cell = ["group", "key", "a", "b"]
-    links = filed.repartition(*cell).sortWithinPartitions(*cell, "word").mapInArrow(compare, "word string, n_near long, near string, near_n long")
+    # Comparing takes far longer than its bytes suggest, so the number of tasks follows from the words.
+    tasks = words.count() * GROUPS // PART + 8
+    links = filed.repartition(tasks, *cell).sortWithinPartitions(*cell, "word").mapInArrow(compare, "word string, n_near long, near string, near_n long")
     best = F.min_by(F.struct("near", "near_n"), F.struct(-F.col("near_n"), "near"))
     return links.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select("word", "n_near", "best.*")
 
