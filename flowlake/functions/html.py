@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column
@@ -24,76 +25,85 @@ from flowlake.schemas import HTML_TABLES
 # A tag's body: a value after '=' may be quoted and then hold '>'; a quote elsewhere is an ordinary character.
 _BODY = r"""(?:[^>=]|=\s*+(?>"[^"]*"|'[^']*'|[^\s>]*))*+"""
 # Comments, declarations, elements whose content is no markup, and tags; all else is text.
+# Whatever stays open runs to the end of the page, so no part of a page is read again and again.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     rf"|<(?P<raw>script|style)(?=[\s/>]){_BODY}>(?P<code>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"
-    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*){_BODY}>",
+    rf"|<(?P<tag>/?[a-z][^\s/>]*){_BODY}(?:>|(?P<open>\Z))",
     re.S | re.I,
 )
+_TABLE_TAGS = {"table": "table", "tr": "row", "td": "cell", "th": "cell"}
 
 
-def _text_places(text: str) -> tuple[dict[tuple[int, int], int], int, dict[tuple[int, int, int], list[str]]]:
-    """Where the text of a page stands: cells per (table, row), the number of tables, and chunks per cell.
+def markup(text: str) -> tuple[list[str], list[str]]:
+    """The table tags of a page ('cell' for td and th, '/cell' where one ends), and the text behind each.
 
-    Text belongs to the cell opened last. Closing a cell, row or table ends that
-    place for good, so what follows an inner table is outside the outer row.
+    The text before the first tag stands behind an empty one. Other tags are left out; an unfinished one is text.
     """
-    widths: dict[tuple[int, int], int] = {}
-    heights: list[int] = []
-    chunks: dict[tuple[int, int, int], list[str]] = {}
-    inside: list[int] = []
-    line = place = None
+    tags, chunks = [""], [[]]
     done = 0
-
-    def add(chunk: str) -> None:
-        if place and chunk:
-            chunks[place].append(chunk)
-
     for mark in _MARKUP.finditer(text):
-        add(html.unescape(text[done:mark.start()]))
-        done = mark.end()
-        add(mark["code"] or "")
-        tag = (mark["tag"] or "").lower()
-        if not mark["end"]:
-            if tag == "table":
-                inside.append(len(heights))
-                heights.append(0)
-            elif tag == "tr" and inside:
-                line = inside[-1], heights[inside[-1]]
-                heights[inside[-1]] += 1
-                widths[line] = 0
-            elif tag in ("td", "th") and inside and line:
-                place = *line, widths[line]
-                widths[line] += 1
-                chunks[place] = []
-        if mark["end"] or mark[0].endswith("/>"):
-            place = None if tag in ("td", "th") else place
-            line = None if tag == "tr" else line
-            inside = inside[:-1] if tag == "table" else inside
-    add(html.unescape(text[done:]))
-    return widths, len(heights), chunks
+        chunks[-1].append(html.unescape(text[done:mark.start()]))
+        done = mark.end() if mark["open"] is None else mark.start()
+        chunks[-1].append(mark["code"] or "")
+        name = (mark["tag"] or "").lower()
+        kind = _TABLE_TAGS.get(name.lstrip("/"))
+        if kind:
+            ends = ["/" + kind] if name[0] == "/" or mark[0].endswith("/>") else []
+            for tag in ([] if name[0] == "/" else [kind]) + ends:
+                tags.append(tag)
+                chunks.append([])
+    chunks[-1].append(html.unescape(text[done:]))
+    return tags, ["".join(some) for some in chunks]
 
 
 def table_rows(text: str | None) -> list[dict] | None:
     """Tables of one HTML text as ``[{"rows": [[cell, ...], ...]}, ...]``, in the order of their start tags.
 
-    White space in a cell, no-break and ideographic spaces included, counts as one space.
+    A cell's text runs to the next tag of a cell, so text behind an inner table is
+    lost. White space in it, no-break and ideographic spaces included, counts as one space.
     """
     if text is None:
         return None
-    widths, count, chunks = _text_places(text)
-    tables: list[dict] = [{"rows": []} for _ in range(count)]
-    for (table, row), width in sorted(widths.items()):
-        tables[table]["rows"].append([" ".join("".join(chunks[table, row, cell]).split()) for cell in range(width)])
+    tags, chunks = markup(text)
+    # The innermost table around each tag.
+    tables: list[dict] = []
+    around: list[list[dict]] = []
+    nested: list[dict] = []
+    for tag in tags:
+        if tag == "table":
+            tables.append({"rows": []})
+            nested = [*nested, tables[-1]]
+        around.append(nested := nested[:-1] if tag == "/table" else nested)
+    # The row each tag stands in: the one that started last, unless it has ended.
+    rows: list[list[str] | None] = []
+    for tag, inside in zip(tags, around):
+        row = [] if tag == "row" and inside else None if tag == "/row" or not rows else rows[-1]
+        if tag == "row" and inside:
+            inside[-1]["rows"].append(row)
+        rows.append(row)
+    bounds = [k for k, tag in enumerate(tags) if tag == "/cell" or tag == "cell" and around[k] and rows[k] is not None]
+    for start, end in pairwise([*bounds, len(tags)]):
+        if tags[start] == "cell":
+            rows[start].append(" ".join("".join(chunks[start:end]).split()))
     return tables
 
 
+def valid_text(text: str) -> str:
+    """The text with half surrogate pairs, which no encoding can write, replaced by U+FFFD."""
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return re.sub("[\ud800-\udfff]", "\ufffd", text)
+    return text
+
+
 def decode_bytes(content: bytes | None, encoding: str | None) -> str | None:
     """Bytes as text in ``encoding``; bad bytes become U+FFFD; NULL for a charset that is unknown or no charset."""
     if content is None:
         return None
     try:
-        return bytes(content).decode(encoding or "utf-8", "replace")
+        return valid_text(bytes(content).decode(encoding or "utf-8", "replace"))
     except (LookupError, ValueError):
         return None
 

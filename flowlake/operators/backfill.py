@@ -27,7 +27,7 @@ def read_run_logs(logs: DataFrame) -> DataFrame:
     """(run_id, name, value) from each run's first ``Finished.`` line with counters.
 
     Narrow: the line is found and its pairs read with array functions on the
-    row; a name repeated on the line keeps its last value.
+    row; a name repeated on the line keeps its last value; digits beyond a bigint give NULL.
     """
     lines = F.split(F.col("output"), r"\r?\n")
     final = F.get(F.filter(lines, lambda l: l.contains(FINISHED) & l.rlike(_COUNTER)), 0)
@@ -46,7 +46,7 @@ def read_run_logs(logs: DataFrame) -> DataFrame:
         ),
     )
     out = pairs.select("run_id", F.explode(last).alias("c"))
-    return out.select("run_id", F.col("c.name").alias("name"), F.col("c.value").cast("bigint").alias("value"))
+    return out.select("run_id", F.col("c.name").alias("name"), F.col("c.value").try_cast("bigint").alias("value"))
 
 
 def run_counters(counters: DataFrame, names: Sequence[str]) -> DataFrame:

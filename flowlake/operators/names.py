@@ -16,33 +16,33 @@ def broker_from_branch_name(branch_name: Column) -> Column:
 def resolve_flow_names(rows: DataFrame, brokers: DataFrame, branches: DataFrame) -> DataFrame:
     """Adds broker_name and branch_name to rows with broker_code and branch_code_raw.
 
-    broker_name is the stored broker's name; when it is unknown, the branch name's
-    text before its first '-'. branch_name is the stored name of the raw branch
+    broker_name is the stored broker's name; when the broker is not stored, the
+    branch name's text before its first '-'. branch_name is the stored name of the raw branch
     code: the row's own broker's entry when it has one, else the entry of the raw
-    code alone (the lowest broker code when several brokers share it). Unknown
-    names are NULL and '' stays ''. All three lookups are broadcast hash joins
+    code alone (the lowest broker code when several brokers share it). Names
+    of codes that are not stored are NULL; a stored name that is NULL gives ''. All three lookups are broadcast hash joins
     behind a size check, so the flow rows are never shuffled for them.
     """
     broker_names = bounded_broadcast(
-        brokers.select(F.col("broker_code").alias("_bk"), F.col("broker_name").alias("_broker_name"))
+        brokers.select(F.col("broker_code").alias("_bk"), F.coalesce("broker_name", F.lit("")).alias("_broker_name"))
     )
     pair_names = bounded_broadcast(
         branches.select(
             F.col("broker_code").alias("_pk"), F.col("branch_code_raw").alias("_pr"),
-            F.col("branch_name").alias("_pair_name"), F.lit(True).alias("_pair_hit"),
+            F.coalesce("branch_name", F.lit("")).alias("_pair_name"),
         )
     )
     raw_names = bounded_broadcast(
         branches.groupBy(F.col("branch_code_raw").alias("_rr"))
-        .agg(F.min_by("branch_name", "broker_code").alias("_raw_name"))
+        .agg(F.min_by(F.coalesce("branch_name", F.lit("")), "broker_code").alias("_raw_name"))
     )
     joined = (
         rows.join(broker_names, rows["broker_code"] == F.col("_bk"), "left")
         .join(pair_names, (rows["broker_code"] == F.col("_pk")) & (rows["branch_code_raw"] == F.col("_pr")), "left")
         .join(raw_names, rows["branch_code_raw"] == F.col("_rr"), "left")
     )
-    branch_name = F.when(F.col("_pair_hit"), F.col("_pair_name")).otherwise(F.col("_raw_name"))
+    branch_name = F.coalesce("_pair_name", "_raw_name")
     broker_name = F.coalesce(F.col("_broker_name"), broker_from_branch_name(branch_name))
     return joined.withColumn("branch_name", branch_name).withColumn("broker_name", broker_name).drop(
-        "_bk", "_broker_name", "_pk", "_pr", "_pair_name", "_pair_hit", "_rr", "_raw_name"
+        "_bk", "_broker_name", "_pk", "_pr", "_pair_name", "_rr", "_raw_name"
     )

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions import text as T
+from flowlake.functions.html import valid_text
 from flowlake.operators.dims import bounded_broadcast
 from flowlake.session import run_folder
 from flowlake.sinks.files import write_and_read
@@ -42,7 +44,7 @@ def accepted_urls(body: str | None) -> list[dict] | None:
     for position, item in enumerate(listed if isinstance(listed, list) else []):
         url = item.get("url") if isinstance(top, dict) and isinstance(item, dict) else item
         if isinstance(url, str):
-            found.append({"position": position, "url": url})
+            found.append({"position": position, "url": valid_text(url)})
     return found
 
 
@@ -99,32 +101,39 @@ def grid_branches(branches: DataFrame) -> DataFrame:
     return with_codes(branches).withColumn("branch_pos", F.row_number().over(w) - 1)
 
 
-def target_grid(branches: DataFrame, start: str, end: str, base_url: str, metric: str = "both") -> DataFrame:
+def weekdays(start: str, end: str) -> list[date]:
+    """Mondays to Fridays of an inclusive range; a reversed range has none."""
+    first, last = date.fromisoformat(start), date.fromisoformat(end)
+    days = (first + timedelta(n) for n in range((last - first).days + 1))
+    return [day for day in days if day.weekday() < 5]
+
+
+def target_grid(branches: DataFrame, start: str, end: str, base_url: str, metric: str = "both",
+                first: int | None = None) -> DataFrame:
     """One single-day URL per metric × weekday × branch, in that order, with seq.
 
-    Each branch row generates its own days and metrics (no join), and seq is
-    arithmetic on the three positions, so the grid needs no global sort. A
-    repeated URL keeps its first seq.
+    Every target is worked out from its number alone: the remainder names the
+    branch, the quotient the day and the metric. So the grid is built in as many
+    tasks as its length asks for, and ``first`` targets cost only their own rows.
+    A repeated URL keeps its first seq.
     """
-    metrics = metric_list(metric)
-    b = bounded_broadcast(grid_branches(branches))
-    n_branches = b.count()
-    days = F.filter(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end))), lambda d: F.weekday(d) < 5)
-    guarded = F.when(F.to_date(F.lit(start)) <= F.to_date(F.lit(end)), days).otherwise(F.array().cast("array<date>"))
-    n_days = F.size(guarded)
-    g = b.select("*", F.posexplode(F.array(*[F.lit(m) for m in metrics])).alias("metric_pos", "metric_type"))
-    g = g.select("*", F.posexplode(guarded).alias("day_pos", "trade_date"))
-    seq = (F.col("metric_pos") * n_days * F.lit(n_branches) + F.col("day_pos") * F.lit(n_branches)
-           + F.col("branch_pos") + 1).cast("bigint")
-    date_text = F.date_format("trade_date", "yyyy-MM-dd")
-    rows = g.select(
-        seq.alias("seq"),
-        target_url(base_url, F.col("broker_code"), F.col("branch_code_raw"), F.col("metric_type"),
-                   date_text, date_text).alias("url"),
-        "trade_date", "broker_code", "branch_code_raw", "metric_type",
-    )
-    return keep_first(rows, "url", ["seq"]).select("seq", "url", "trade_date", "broker_code",
-                                                   "branch_code_raw", "metric_type")
+    metrics, days = metric_list(metric), weekdays(start, end)
+    numbered = grid_branches(branches)
+    per_day = numbered.count()
+    total = len(metrics) * len(days) * per_day
+    wanted = total if first is None else min(first, total)
+    place = F.col("id")
+    day_no = F.floor(place / max(1, per_day)) % max(1, len(days))
+    metric_no = F.floor(place / max(1, per_day * len(days)))
+    pick = lambda values, at: F.get(F.array(*map(F.lit, values or [None])), at.cast("int"))
+    grid = branches.sparkSession.range(wanted).select(
+        (place + 1).alias("seq"), (place % max(1, per_day)).alias("branch_pos"),
+        pick(days, day_no).cast("date").alias("trade_date"), pick(metrics, metric_no).alias("metric_type"))
+    rows = grid.join(bounded_broadcast(numbered), "branch_pos")
+    day = F.date_format("trade_date", "yyyy-MM-dd")
+    url = target_url(base_url, F.col("broker_code"), F.col("branch_code_raw"), F.col("metric_type"), day, day)
+    columns = ["seq", "url", "trade_date", "broker_code", "branch_code_raw", "metric_type"]
+    return keep_first(rows.withColumn("url", url).select(*columns), "url", ["seq"]).select(*columns)
 
 
 def global_seq(df: DataFrame, order: Sequence[str], name: str = "seq") -> DataFrame:

@@ -96,9 +96,10 @@ def _lots_records(records: DataFrame) -> DataFrame:
 
 def new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted lots rows whose key is not stored yet; repeats among them stay."""
-    v = L.with_validation(conform_records(_lots_records(_records(spark, folder))))
-    accepted = v.filter("accepted")
-    fresh = L.absent_rows(accepted, _stored_flows(spark, folder), FACT_KEY, "da")
+    checked = L.with_validation(conform_records(_lots_records(_records(spark, folder))))
+    # The rows are needed twice, for their days and for their keys: pages are parsed once.
+    accepted = stage(spark, checked, run_folder(spark, "new_rows")).filter("accepted")
+    fresh = L.absent_rows(accepted, _stored_flows(spark, folder), FACT_KEY, "da", materialized=True)
     return fresh.select("source_url", "fetched_ts", "rank_side", "rank_order", *FACT_KEY)
 
 
@@ -160,7 +161,9 @@ def load_stats_of(records: DataFrame, stored: DataFrame, now: str = DEFAULT_NOW)
     Inserted is the number of distinct accepted keys absent from ``stored`` — the
     rows an insert-if-absent load appends — computed in the same aggregation.
     """
-    return validated_load_stats(checked_flows(records, now), stored)
+    spark = records.sparkSession
+    incoming = stage(spark, checked_flows(records, now), run_folder(spark, "load_stats"))
+    return validated_load_stats(incoming, stored, materialized=True)
 
 
 def validated_load_stats(incoming: DataFrame, stored: DataFrame, materialized: bool = False) -> DataFrame:
@@ -289,8 +292,7 @@ def load_csv_rows(spark: SparkSession, rows: DataFrame, stored: DataFrame, now:
     out = out or run_folder(spark, "load_flow_csvs")
     read, added = Observation("read"), Observation("inserted")
     rows = spread(rows).observe(read, F.count(F.lit(1)).alias("rows_read"))
-    lots = rows.filter(F.col("metric_type") == "lots")
-    lots = lots.filter(F.coalesce(F.nullif(T.strip_ws(F.col("lookback_days")), F.lit("")), F.lit("1")) == "1")
+    lots = rows.filter((F.col("metric_type") == "lots") & (T.is_blank("lookback_days") | (F.col("lookback_days") == "1")))
     validated = stage(spark, L.with_validation(conform_csv_rows(lots, now)), f"{out}/incoming")
     accepted = validated.filter("accepted")
     fresh = L.absent_rows(accepted, stored, FACT_KEY, "da", materialized=True)
@@ -383,7 +385,7 @@ def clean_quantities(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "flow_csv_rows").select("file_path", "line_no", *QUANTITY_COLUMNS)
     # Rows equal in (file_path, line_no) are copies: drop them before the six
     # cells of a row are unpivoted, so the shuffle carries each row once.
-    rows = spread(rows.dropDuplicates(["file_path", "line_no"]))
+    rows = spread(rows, "file_path", "line_no").dropDuplicates(["file_path", "line_no"])
     cells = rows.select(
         "file_path", "line_no",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value_text"))
@@ -447,13 +449,13 @@ def publish_flow_csv(spark: SparkSession, records: DataFrame, target: str, pages
     The rebuilt dates are staged in a separate folder first, so the target is
     never read and overwritten by the same job. ``pages`` (date_part, slug) names
     the pages of this run: those that no longer give rows lose their old ones. A
-    date left without rows keeps one line that holds only a page key. Returns the
-    rows of this run.
+    date left without rows keeps files that hold only a header. Returns the rows
+    of this run.
     """
     new = records.select(*FLOW_COLUMNS, "slug", "date_part")
     if not path_exists(spark, target):
         # A new folder: nothing to keep, written once.
-        write_csv(new, target, partition_by=["date_part"])
+        write_csv(new.hint("rebalance", "date_part"), target, partition_by=["date_part"])
         return read_csv(spark, target, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "date_part", "slug")
     staging = f"{target.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
     write_csv(new, staging, partition_by=["date_part"])
@@ -465,11 +467,12 @@ def publish_flow_csv(spark: SparkSession, records: DataFrame, target: str, pages
     kept = old.join(touched, "date_part", "left_semi").join(rewritten, ["date_part", "slug"], "left_anti")
     merged_path = f"{staging}-merged"
     full = new.unionByName(kept)
-    emptied = rewritten.join(touched, "date_part").groupBy("date_part").agg(F.min("slug").alias("slug")).join(
-        full.select("date_part").distinct(), "date_part", "left_anti")
-    write_csv(full.unionByName(emptied, allowMissingColumns=True), merged_path, partition_by=["date_part"])
-    merged = read_csv(spark, merged_path, WRITTEN_FLOW_SCHEMA)
-    overwrite_csv_partitions(merged.select(*FLOW_COLUMNS, "slug", "date_part"), target, ["date_part"])
+    write_csv(full.hint("rebalance", "date_part"), merged_path, partition_by=["date_part"])
+    merged = read_csv(spark, merged_path, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
+    emptied = touched.join(merged.select("date_part").distinct(), "date_part", "left_anti").toLocalIterator()
+    overwrite_csv_partitions(merged.hint("rebalance", "date_part"), target, ["date_part"])
+    for row in emptied:  # at most one per calendar day
+        write_csv(merged.drop("date_part").limit(0), f"{target.rstrip('/')}/date_part={row['date_part']}", mode="overwrite")
     return new.select(*FLOW_COLUMNS, "date_part", "slug")
 
 
@@ -559,7 +562,7 @@ def scrape_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "scrape_to_csv")
     landed, brokers, branches = _page_inputs(spark, folder)
     pages = write_and_read(spark, P.page_rows(landed), f"{out}/pages")
-    write_parquet(archive_pages(landed), f"{out}/raw", partition_by=["date_part"])
+    write_parquet(archive_pages(landed).hint("rebalance", "date_part"), f"{out}/raw", partition_by=["date_part"])
     write_parquet(pages.filter(F.col("status").isin("parse_error", "fetch_error"))
                   .select("url", "fetched_at", "status_code", "status", "error").distinct(), f"{out}/quarantine")
     write_parquet(run_stats_of(P.distinct_pages(pages)), f"{out}/run_stats")

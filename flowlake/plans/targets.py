@@ -52,12 +52,13 @@ def target_urls(spark: SparkSession, folder: str, base_url: str = BASE_URL, metr
 
 def target_grid(spark: SparkSession, folder: str, start: str = GRID_START, end: str = GRID_END,
                 metric: str = "both", base_url: str = BASE_URL) -> DataFrame:
+    """One single-day URL for each metric, weekday and stored branch, in that order."""
     return TG.target_grid(read_table(spark, folder, "stored_branches"), start, end, base_url, metric)
 
 
 def limit_targets(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
-    """The first ``n`` targets of the grid, in grid order."""
-    return target_grid(spark, folder).filter(F.col("seq") <= n)
+    """The first ``n`` targets of the grid, in grid order; no others are built."""
+    return TG.target_grid(read_table(spark, folder, "stored_branches"), GRID_START, GRID_END, BASE_URL, first=n)
 
 
 def union_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,24 +69,25 @@ def plan_targets(spark: SparkSession, folder: str, max_targets: int | None = Non
     """Whole planning job: file targets, then generated ones (optionally only the
     first ``max_targets`` of the grid), de-duplicated and numbered; the list is
     written as a table. An empty list is an error."""
-    grid = target_grid(spark, folder)
-    if max_targets is not None:
-        grid = grid.filter(F.col("seq") <= max_targets)
+    grid = TG.target_grid(read_table(spark, folder, "stored_branches"), GRID_START, GRID_END, BASE_URL, first=max_targets)
     targets = TG.union_targets(target_list_urls(spark, folder), grid)
     out = run_folder(spark, "plan_targets")
     return write_and_read(spark, targets, out).select("seq", "url", "source")
 
 
-def _attempts(spark: SparkSession, folder: str) -> DataFrame:
-    pages = P.page_table(read_table(spark, folder, "landed_pages"))
-    return pages.select("url", "fetched_at", "status")
+def _attempts(spark: SparkSession, folder: str, targets: DataFrame) -> DataFrame:
+    """Every fetch of a target with its outcome; pages of other URLs are never parsed."""
+    landed = read_table(spark, folder, "landed_pages").join(targets.select("url"), "url", "left_semi")
+    return P.page_table(landed).select("url", "fetched_at", "status")
 
 
 def retry_worklist(spark: SparkSession, folder: str, retry_count: int = 2, retry_delay: float = 1.0) -> DataFrame:
-    return TG.retry_worklist(union_targets(spark, folder), _attempts(spark, folder), retry_count, retry_delay)
+    targets = union_targets(spark, folder)
+    return TG.retry_worklist(targets, _attempts(spark, folder, targets), retry_count, retry_delay)
 
 
 def retry_rounds(spark: SparkSession, folder: str, retry_count: int = 2, retry_delay: float = 1.0) -> DataFrame:
     """Retry rounds of the planned targets, rebuilt from the landed fetch history."""
-    return TG.retry_rounds(union_targets(spark, folder), _attempts(spark, folder), retry_count, retry_delay)
+    targets = union_targets(spark, folder)
+    return TG.retry_rounds(targets, _attempts(spark, folder, targets), retry_count, retry_delay)
 

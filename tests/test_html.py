@@ -1,5 +1,7 @@
 """The Python side of the page pipeline: charset decoding and table tokenizing."""
 
+import time
+
 import pytest
 
 import brute
@@ -73,3 +75,15 @@ def test_tables_equal_those_of_the_standard_parser(small):
         for charset in ("big5", "utf-8"):
             text = decode_bytes(page["content"], charset)
             assert table_rows(text) == brute.table_rows(text)
+
+
+def test_open_tags_take_time_in_proportion():
+    start = time.perf_counter()
+    # Made up for the test: a page of a megabyte in which no tag ends.
+    assert table_rows("<table><tr><td>" + "<a " * 350_000) == [{"rows": [["<a " * 349_999 + "<a"]]}]
+    assert len(table_rows("<table><tr>" + "<td x='" * 150_000)) == 1
+    assert time.perf_counter() - start < 3
+
+
+def test_half_a_surrogate_pair_becomes_a_replacement_character():
+    assert decode_bytes(b"a+2AA-b", "utf-7") == "a�b"
