@@ -331,18 +331,22 @@ def reload_csv_files(spark: SparkSession, root: str, stored: DataFrame, start: s
     return load_csv_rows(spark, read_flow_csv_files(spark, root, start, end), stored, now)
 
 
+def latest_first() -> Column:
+    """Order of repeated processed rows: the one fetched last, then the first by file and line."""
+    return F.struct(F.coalesce(-F.unix_micros("fetched_at"), F.lit((1 << 63) - 1)), "file_path", "line_no")
+
+
 def side_by_side(rows: DataFrame) -> DataFrame:
     """One row per day, branch and stock from typed processed rows: lots, amounts and prices per lot.
 
-    Of repeated rows of a metric the one fetched last counts, then the first by file and line.
+    Of repeated rows of a metric the first by ``latest_first`` counts.
     """
-    latest_first = F.struct(F.coalesce(-F.unix_micros("fetched_at"), F.lit((1 << 63) - 1)), "file_path", "line_no")
     values = [c.removesuffix("_lots") for c in QUANTITY_COLUMNS[:3]]
 
     def best(metric: str) -> Column:
         mine = F.col("metric_type") == metric
         row = F.struct("stock_name", *[F.col(f"{v}_{metric}") for v in values])
-        return F.min_by(row, F.when(mine, latest_first)).alias(metric)
+        return F.min_by(row, F.when(mine, latest_first())).alias(metric)
 
     merged = rows.groupBy("trade_date", "broker_code", "branch_code", "code").agg(best("lots"), best("amount"))
     per_lot = lambda side: F.col(f"amount.{side}_amount") / F.nullif(F.col(f"lots.{side}_lots"), F.lit(0))
@@ -354,13 +358,9 @@ def side_by_side(rows: DataFrame) -> DataFrame:
     )
 
 
-def publish_flow_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """All processed CSV rows as one typed table with lots and amounts side by side.
-
-    The table is written by trade date under ``out``, and rows without a readable
-    date or a code go to a quarantine beside it.
-    """
-    out = out or run_folder(spark, "publish_flow_table")
+def typed_csv_rows(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Single-day processed CSV rows of both metrics, typed; rows without a readable
+    date or a code go to a quarantine under ``out``."""
     rows = read_table(spark, folder, "flow_csv_rows")
     rows = rows.filter(F.col("metric_type").isin("lots", "amount") & (T.is_blank("lookback_days") | (F.col("lookback_days") == "1")))
     typed = rows.select(
@@ -371,7 +371,14 @@ def publish_flow_table(spark: SparkSession, folder: str, out: str | None = None)
     broken = F.col("trade_date").isNull() | T.is_blank("broker_code") | T.is_blank("branch_code") | T.is_blank("code")
     typed = stage(spark, typed.withColumn("broken", broken), f"{out}/incoming")
     write_parquet(typed.filter("broken").drop("broken"), f"{out}/quarantine")
-    table = side_by_side(typed.filter("not broken"))
+    return typed.filter("not broken").drop("broken")
+
+
+def publish_flow_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All processed CSV rows as one typed table with lots and amounts side by side,
+    written by trade date under ``out`` beside the quarantine of unreadable rows."""
+    out = out or run_folder(spark, "publish_flow_table")
+    table = side_by_side(typed_csv_rows(spark, folder, out))
     return write_and_read(spark, table.hint("rebalance", "trade_date"), f"{out}/flows", ["trade_date"]).select(*table.columns)
 
 

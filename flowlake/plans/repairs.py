@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.functions import text as T
+from flowlake.operators import backfill as B
 from flowlake.operators import loading as L
 from flowlake.operators import pages as P
 from flowlake.operators import targets as TG
-from flowlake.plans.loads import DEFAULT_NOW, checked_flows
+from flowlake.plans.loads import DEFAULT_NOW, checked_flows, csv_folder_day
 from flowlake.plans.pages import flow_records
 from flowlake.plans.targets import BASE_URL
 from flowlake.schemas import FACT_COLUMNS, FACT_KEY
@@ -73,12 +74,13 @@ def branch_days(branches: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def last_fetches(landed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Status and time of the latest fetch of each wanted branch and day: only those pages are parsed."""
-    key = ["trade_date", "broker_code", "branch_code_raw"]
+    """Status and time of the latest fetch of each wanted branch, day and metric: only those pages are parsed."""
+    key = ["trade_date", "metric_type", "broker_code", "branch_code_raw"]
     param = {name: T.query_param("url", name) for name in "abcdef"}
-    single_day = (param["c"] == "E") & (param["e"] == param["f"]) & (F.coalesce(param["d"], F.lit("1")) == "1")
+    metric = F.when(param["c"] == "E", "lots").when(param["c"] == "B", "amount")
+    single_day = metric.isNotNull() & (param["e"] == param["f"]) & (F.coalesce(param["d"], F.lit("1")) == "1")
     asked = landed.where(single_day).select(
-        param["e"].try_cast("date").alias("trade_date"), param["a"].alias("broker_code"),
+        param["e"].try_cast("date").alias("trade_date"), metric.alias("metric_type"), param["a"].alias("broker_code"),
         param["b"].alias("branch_code_raw"), "url", "fetched_at")
     latest = asked.join(wanted, key, "left_semi").groupBy(*key).agg(F.max(F.struct("fetched_at", "url")).alias("last"))
     latest = latest.select(*key, "last.*")
@@ -98,9 +100,9 @@ def repair_gaps(spark: SparkSession, folder: str, base_url: str = BASE_URL, out:
     flows = read_table(spark, folder, "stored_flows")
     held = flows.select(F.to_date("da").alias("trade_date"), "broker_code", "branch_code").distinct()
     missing = branch_days(read_table(spark, folder, "stored_branches"), flows).join(held, held.columns, "left_anti")
-    missing = write_and_read(spark, missing, f"{out}/missing")
+    missing = write_and_read(spark, missing.withColumn("metric_type", F.lit("lots")), f"{out}/missing")
     key = ["trade_date", "broker_code", "branch_code_raw"]
-    gaps = missing.join(last_fetches(read_table(spark, folder, "landed_pages"), missing), key, "left")
+    gaps = missing.join(last_fetches(read_table(spark, folder, "landed_pages"), missing), [*key, "metric_type"], "left")
     day = F.date_format("trade_date", "yyyy-MM-dd")
     gaps = gaps.where(~F.col("last_status").eqNullSafe(F.lit("empty"))).select(
         *key, "branch_code", F.when(F.col("last_status") == "ok", "load").otherwise("fetch").alias("action"),
@@ -112,3 +114,45 @@ def repair_gaps(spark: SparkSession, folder: str, base_url: str = BASE_URL, out:
     write_parquet(lists.select(F.unix_date("trade_date").cast("bigint").alias("list_id"),
                                F.concat(F.lit("gaps-"), day, F.lit(".json")).alias("file_name"), "body"), f"{out}/target_lists.parquet")
     return gaps
+
+
+def loaded_branches(csv_rows: DataFrame) -> DataFrame:
+    """Day, metric and branch of every single-day page that processed CSVs hold."""
+    day = F.try_to_date(csv_folder_day(), "yyyyMMdd")
+    single_day = T.is_blank("lookback_days") | (F.col("lookback_days") == "1")
+    return csv_rows.where(single_day).select(day.alias("trade_date"), "metric_type", "broker_code", "branch_code_raw").distinct()
+
+
+def branch_completeness(spark: SparkSession, folder: str, start: str = "2025-11-03", end: str = "2026-04-10",
+                        metrics: tuple[str, ...] = ("lots", "amount"), out: str | None = None) -> DataFrame:
+    """How many branches are really done on each weekday, per metric, beside what the ledger says.
+
+    A branch is loaded if the processed CSVs hold it; otherwise its page fetched
+    last tells whether it is to load, empty or failed, and without one it is missing.
+    The branches still to do are written under ``out``.
+    """
+    out = out or run_folder(spark, "branch_completeness")
+    key = ["trade_date", "metric_type", "broker_code", "branch_code_raw"]
+    days = F.array(*map(F.lit, TG.weekdays(start, end)))
+    branches = TG.with_codes(read_table(spark, folder, "stored_branches"))
+    branches = write_and_read(spark, branches, f"{out}/branches")
+    # Each branch makes its own days; the joins spread them.
+    grid = branches.withColumn("trade_date", F.explode(days)).withColumn("metric_type", F.explode(F.array(*map(F.lit, metrics))))
+    open_ = grid.join(loaded_branches(read_table(spark, folder, "flow_csv_rows")), key, "left_anti")
+    open_ = write_and_read(spark, open_, f"{out}/open")
+    fetched = last_fetches(read_table(spark, folder, "landed_pages"), open_)
+    status = F.col("last_status")
+    state = F.when(status.isNull(), "missing").when(status == "ok", "to_load").when(status == "empty", "empty").otherwise("failed")
+    states = write_and_read(spark, open_.join(fetched, key, "left").select(*key, state.alias("state")), f"{out}/states")
+    write_parquet(states.where("state <> 'empty'"), f"{out}/to_do")
+    names = ["to_load", "empty", "failed", "missing"]
+    counts = states.groupBy("trade_date", "metric_type").agg(*[F.count_if(F.col("state") == name).alias(name) for name in names])
+    ledger = B.fold_ledger(B.events_per_metric(read_table(spark, folder, "day_events"), metrics))
+    calendar = spark.range(1).select(F.explode(days).alias("trade_date")).withColumn("metric_type", F.explode(F.array(*map(F.lit, metrics))))
+    # One row per weekday and metric from here on.
+    per_day = calendar.join(counts, ["trade_date", "metric_type"], "left").join(
+        ledger.select("trade_date", "metric_type", "completed_at"), ["trade_date", "metric_type"], "left").fillna(0, names)
+    total = F.lit(branches.count())
+    return per_day.select(
+        "trade_date", "metric_type", total.alias("branches"), (total - sum(map(F.col, names))).alias("loaded"), *names,
+        (F.col("to_load") + F.col("failed") + F.col("missing") == 0).alias("complete"), F.col("completed_at").isNotNull().alias("recorded"))

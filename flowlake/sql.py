@@ -623,6 +623,85 @@ SELECT trade_date, broker_code, branch_code, code,
 FROM l FULL JOIN a USING (trade_date, broker_code, branch_code, code)
 """
 
+# Flows of the table and of the processed rows that are not the same on both sides.
+RECONCILE_FLOWS = f"""
+WITH f AS (
+  SELECT trade_date, broker_code, branch_code, code, coalesce(buy_lots, 0) AS buy, coalesce(sell_lots, 0) AS sell, {_NET} AS net
+  FROM ({PUBLISH_FLOW_TABLE.replace("FULL JOIN", "LEFT JOIN")})
+), t AS (
+  SELECT CAST(da AS DATE) AS trade_date, broker_code, branch_code, code, coalesce(buy_lots, 0) AS buy, coalesce(sell_lots, 0) AS sell, {_NET} AS net
+  FROM stored_flows
+)
+SELECT trade_date, broker_code, branch_code, code,
+       CASE WHEN t.net IS NULL THEN 'only_file' WHEN f.net IS NULL THEN 'only_table' ELSE 'different' END AS status,
+       f.buy, f.sell, f.net, t.buy, t.sell, t.net
+FROM f FULL JOIN t USING (trade_date, broker_code, branch_code, code)
+WHERE f.net IS NULL OR t.net IS NULL OR (f.buy, f.sell, f.net) <> (t.buy, t.sell, t.net)
+"""
+
+# Returns of the stocks each branch net-bought, until the next day with a price.
+SCORE_BRANCHES = f"""
+WITH flows AS ({PUBLISH_FLOW_TABLE}), prices AS (
+  SELECT code, trade_date, sum(buy_amount + sell_amount) / sum(buy_lots + sell_lots) AS price
+  FROM flows WHERE buy_lots IS NOT NULL AND sell_lots IS NOT NULL AND buy_amount IS NOT NULL AND sell_amount IS NOT NULL
+  GROUP BY ALL HAVING sum(buy_amount + sell_amount) > 0 AND sum(buy_lots + sell_lots) > 0
+), moves AS (SELECT *, lead(price) OVER (PARTITION BY code ORDER BY trade_date) AS later FROM prices)
+SELECT broker_code, branch_code, count(*) AS signals, count(later) AS priced_signals,
+       count(*) FILTER (later > price) AS wins, round(avg(later / price - 1), 9) AS mean_return
+FROM flows LEFT JOIN moves USING (code, trade_date) WHERE net_lots > 0 GROUP BY ALL
+"""
+
+# Stored rows without the totals of brokers that have branch rows.
+_BRANCH_ROWS = f"""
+  SELECT CAST(da AS DATE) AS day, code, broker_code, branch_code, {_NET} AS net, coalesce(buy_lots, 0) + coalesce(sell_lots, 0) AS traded
+  FROM stored_flows s
+  WHERE NOT coalesce(broker_code IN (branch_code, branch_code_raw), false) OR NOT EXISTS (
+    FROM stored_flows o WHERE o.broker_code = s.broker_code AND NOT coalesce(o.broker_code IN (o.branch_code, o.branch_code_raw), false))
+"""
+
+# The greatest buyers and sellers of each stock over the market days up to each day.
+FLOW_CONCENTRATION = f"""
+WITH r AS MATERIALIZED ({_BRANCH_ROWS}), days AS (
+  SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT DISTINCT CAST(da AS DATE) AS day FROM stored_flows)
+), asked AS (
+  SELECT DISTINCT code, n, size FROM r JOIN days USING (day), (VALUES (5), (20)) w(size)
+), nets AS (
+  SELECT a.code, a.n, a.size, broker_code, branch_code, sum(net) AS net, sum(traded) AS traded
+  FROM asked a JOIN (r JOIN days USING (day)) x ON x.code = a.code AND x.n BETWEEN a.n - a.size + 1 AND a.n GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY code, n, size ORDER BY net DESC) AS top,
+         row_number() OVER (PARTITION BY code, n, size ORDER BY net) AS low FROM nets
+)
+SELECT day AS trade_date, code, CAST(size AS INT) AS window_days,
+       CAST(coalesce(sum(net) FILTER (net > 0 AND top <= 15), 0) AS BIGINT) AS top_buy_lots,
+       CAST(coalesce(sum(net) FILTER (net < 0 AND low <= 15), 0) AS BIGINT) AS top_sell_lots, CAST(sum(traded) AS BIGINT) AS traded_lots,
+       (coalesce(sum(net) FILTER (net > 0 AND top <= 15), 0) + coalesce(sum(net) FILTER (net < 0 AND low <= 15), 0)) / nullif(sum(traded), 0) AS concentration
+FROM placed JOIN days USING (n) GROUP BY day, code, size
+"""
+
+# Pairs of branches with at least five purchases of the same stock on the same day.
+LINKED_BRANCHES = f"""
+WITH bought AS (SELECT broker_code AS k, branch_code AS b, day, code FROM ({_BRANCH_ROWS}) GROUP BY ALL HAVING sum(net) > 0),
+     sizes AS (SELECT k, b, count(*) AS n FROM bought GROUP BY ALL),
+     pairs AS (
+  SELECT x.k AS k1, x.b AS b1, y.k AS k2, y.b AS b2, count(*) AS shared
+  FROM bought x JOIN bought y USING (day, code) WHERE (x.k, x.b) < (y.k, y.b) GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT k1, b1, k2, b2, s.n, t.n, shared, shared / (s.n + t.n - shared) AS similarity
+FROM pairs JOIN sizes s ON (s.k, s.b) = (k1, b1) JOIN sizes t ON (t.k, t.b) = (k2, b2)
+"""
+
+# What is stored of each stock and of each branch.
+LOOKUP_CATALOGUE = """
+SELECT 'stock' AS kind, code, '' AS broker_code, '' AS branch_code, count(*) AS flows, count(DISTINCT CAST(da AS DATE)) AS days,
+       CAST(min(da) AS DATE) AS first_day, CAST(max(da) AS DATE) AS last_day, count(DISTINCT (broker_code, branch_code)) AS partners
+FROM stored_flows GROUP BY code
+UNION ALL
+SELECT 'branch', '', broker_code, branch_code, count(*), count(DISTINCT CAST(da AS DATE)), CAST(min(da) AS DATE), CAST(max(da) AS DATE), count(DISTINCT code)
+FROM stored_flows GROUP BY broker_code, branch_code
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "table_coverage": TABLE_COVERAGE,
     "stock_history": STOCK_HISTORY,
@@ -661,4 +740,9 @@ ORACLE_SQL: dict[str, str] = {
     "accumulation_runs": ACCUMULATION_RUNS,
     "compare_institutional": COMPARE_INSTITUTIONAL,
     "publish_flow_table": PUBLISH_FLOW_TABLE,
+    "reconcile_flows": RECONCILE_FLOWS,
+    "score_branches": SCORE_BRANCHES,
+    "flow_concentration": FLOW_CONCENTRATION,
+    "linked_branches": LINKED_BRANCHES,
+    "publish_flow_lookups": LOOKUP_CATALOGUE,
 }

@@ -49,13 +49,19 @@ JOBS = {
     "accumulation_runs": market.accumulation_runs,
     "compare_institutional": market.compare_institutional,
     "publish_flow_table": loads.publish_flow_table,
+    "reconcile_flows": market.reconcile_flows,
+    "score_branches": market.score_branches,
+    "flow_concentration": market.flow_concentration,
+    "linked_branches": market.linked_branches,
+    "publish_flow_lookups": retrieval.publish_flow_lookups,
 }
 
 
 def norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return v
+    # Sums of doubles depend on their order in the last digits.
+    return round(v, 9) if isinstance(v, float) else v
 
 
 def duck(folder, sql):
