@@ -1,15 +1,14 @@
 """CSV files read as text, columns matched by each file's own header.
 
 Files written by different versions of a writer may order or name their columns
-differently, and may be of any width. All files are read as lines in one scan;
-each line is split into fields, and each file's header line says which field is
-which (a missing column is NULL). The header rows are one per file, so they are
-broadcast behind a size check.
-
-Line numbers count from the header (line 1); blank lines do not count. A file
-smaller than ``spark.sql.files.maxPartitionBytes`` is read whole by one task, in
-order, so the position of a row within its task gives its line; larger files
-fall back to that order within each split. A quoted field may not hold a line break.
+differently, and may be of any width. Spark's CSV reader parses them all in one
+scan, as wide as the widest header, and each file's first row then says which
+field is which (a missing column is NULL). The header rows are one per file, so
+they are broadcast behind a size check.
+
+Rows are numbered from the header (line 1); blank lines do not count. A quoted
+field may hold line breaks, so a file is read whole by one task. Files that
+cannot be read are skipped.
 """
 
 from __future__ import annotations
@@ -20,36 +19,36 @@ from pyspark.sql import functions as F
 from flowlake.operators.dims import bounded_broadcast
 from flowlake.schemas import FLOW_COLUMNS
 
-# A comma and the field behind it: quoted, with quotes inside doubled, or plain.
-_FIELD = r''',("(?:[^"]++|"")*+"|[^,]*+)'''
 # The date folder: YYYYMMDD, or date_part=YYYYMMDD as partitioned writers name it.
 _DATE_FOLDER = r"/(?:date_part=)?([0-9]{8})/[^/]+\.csv$"
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line; an empty field is NULL, a quoted empty one ''."""
-    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
-    return F.transform(found, lambda f: F.when(f.startswith('"'), F.replace(
-        F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).when(f != "", f))
-
-
 def field(*names: str) -> Column:
     """The field under the first of ``names`` that the file's header has, else NULL."""
     at = [F.array_position("header", name) for name in names]
     return F.coalesce(*[F.when(i > 0, F.get("fields", (i - 1).cast("int"))) for i in at])
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of CSV files: file_path, line_no, fields and the file's header.
+def numbered_lines(spark: SparkSession, path: str, wanted: Column | None = None, **options: object) -> DataFrame:
+    """Data rows of CSV files: file_path, line_no, fields and the file's header.
 
-    ``lines`` is a text read with ``file_path`` added.
+    ``wanted`` is a condition on ``file_path``; ``options`` choose the files under ``path``.
     """
-    rows = lines.filter(F.col("value") != "").select(
-        "file_path", F.monotonically_increasing_id().alias("_pos"), csv_fields(F.col("value")).alias("fields"))
-    # Each file's first line, by one aggregation with a map-side step (one row
-    # per file). A leading byte-order mark belongs to the first header name.
-    first = F.transform(F.min_by("fields", "_pos"), lambda h: F.regexp_replace(h, '^\\x{FEFF}"?|"$', ""))
-    headers = rows.groupBy(F.col("file_path").alias("_file")).agg(first.alias("header"))
+    reader = lambda: spark.read.options(ignoreCorruptFiles=True, **options)
+    name = F.col("_metadata.file_path").alias("file_path")
+    keep = F.lit(True) if wanted is None else wanted
+    lines = reader().text(path).select("value", name).where(keep & (F.col("value") != ""))
+    lines = lines.withColumn("_pos", F.monotonically_increasing_id())
+    first = lines.groupBy("file_path").agg(F.min_by("value", "_pos").alias("line"))
+    width = (first.agg(F.max(F.length("line") - F.length(F.replace("line", F.lit(","))))).first()[0] or 0) + 1
+    columns = [f"c{i}" for i in range(width)]
+    # A quoted empty field reads as '', an empty one as NULL.
+    parsed = reader().options(multiLine=True, escape='"', nullValue="\0", emptyValue="", encoding="UTF-8").csv(
+        path, schema=", ".join(f"{c} string" for c in columns))
+    rows = parsed.select(F.array(*columns).alias("fields"), name).where(keep).withColumn("_pos", F.monotonically_increasing_id())
+    # Each file's first row, by one aggregation with a map-side step. A leading byte-order mark belongs to the first header name.
+    header = F.transform(F.min_by("fields", "_pos"), lambda h: F.regexp_replace(h, '^\\x{FEFF}"?|"$', ""))
+    headers = rows.groupBy(F.col("file_path").alias("_file")).agg(header.alias("header"))
     numbered = rows.withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("_pos")).cast("int"))
     body = numbered.filter(F.col("line_no") > 1).join(bounded_broadcast(headers), F.col("file_path") == F.col("_file"))
     return body.select("file_path", "line_no", "fields", "header")
@@ -65,11 +64,9 @@ def read_flow_csv_files(spark: SparkSession, root: str, start: str | None = None
     """Rows of the processed CSVs under ``root`` whose date folder lies in the
     inclusive range (the whole tree when a bound is missing), as text with
     ``file_path``, ``line_no`` and the 26 flow columns by header name."""
-    lines = spark.read.text(csv_files(root)).select("value", F.col("_metadata.file_path").alias("file_path"))
     folder = F.regexp_extract("file_path", _DATE_FOLDER, 1)
-    if start is not None and end is not None:
-        lines = lines.filter((folder != "") & (folder >= start) & (folder <= end))
-    return numbered_lines(lines).select("file_path", "line_no", *[field(c).alias(c) for c in FLOW_COLUMNS])
+    wanted = None if start is None or end is None else (folder != "") & (folder >= start) & (folder <= end)
+    return numbered_lines(spark, csv_files(root), wanted).select("file_path", "line_no", *[field(c).alias(c) for c in FLOW_COLUMNS])
 
 
 def read_branch_files(spark: SparkSession, root: str) -> DataFrame:
@@ -77,9 +74,7 @@ def read_branch_files(spark: SparkSession, root: str) -> DataFrame:
 
     The names may stand under Chinese or English headers.
     """
-    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.{csv,txt}").text(root)
-             .select("value", F.col("_metadata.file_path").alias("file_path")))
-    return numbered_lines(lines).select(
+    return numbered_lines(spark, root, recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}").select(
         F.col("file_path").alias("source_file"), "line_no",
         field("broker_name", "券商中文").alias("broker_name"), field("branch_name", "分行中文").alias("branch_name"),
         field("code1", "broker_code").alias("code1"), field("code2", "branch_code_raw").alias("code2"),

@@ -2,10 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from flowlake.plans.directory import load_branch_files
+from flowlake.plans.directory import export_directory, load_branch_files
 from flowlake.plans.pages import import_page_folder
 from flowlake.schemas import TABLE_SCHEMAS
-from flowlake.sources.csv_folder import read_flow_csv_files
+from flowlake.sources.csv_folder import read_branch_files, read_flow_csv_files
 
 
 def test_columns_far_to_the_right_and_quoted_fields_are_read(spark, tmp_path):
@@ -19,6 +19,22 @@ def test_columns_far_to_the_right_and_quoted_fields_are_read(spark, tmp_path):
         (2, 'a "b", c', "", " 2330 ", None), (3, "short", None, None, None)]
 
 
+def test_quoted_line_breaks_other_layouts_and_a_range_of_days(spark, tmp_path):
+    for day, text in {"20260301": "stock_code\nearly\n", "20260302": 'stock_name,stock_code\n"a\nb",1\n\n"c",2\n',
+                      "20260303": "stock_code,extra,stock_name\n3,x,d\n", "20260304": "stock_code\nlate\n"}.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "p.csv").write_text(text)
+    rows = read_flow_csv_files(spark, str(tmp_path), "20260302", "20260303").orderBy("stock_code").collect()
+    assert [(r.line_no, r.stock_code, r.stock_name) for r in rows] == [(2, "1", "a\nb"), (3, "2", "c"), (2, "3", "d")]
+
+
+def test_an_exported_branch_file_reads_back(spark, small, tmp_path):
+    exported = export_directory(spark, small, out=str(tmp_path)).collect()
+    read = read_branch_files(spark, f"{tmp_path}/branches").collect()
+    assert exported and sorted((r.code1, r.code2, r.branch_name) for r in read) == sorted(
+        (r.code1, r.code2, r.branch_name) for r in exported)
+
+
 def test_branch_files_add_new_brokers_and_branches(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         "﻿券商中文,分行中文,code1,code2,is_broker_level\n甲,甲本,1000,1000,false\n甲,甲東,1000,0031003000300041,\n,,,,\n乙,,2000,\n", "utf-8")
