@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 
@@ -30,8 +30,9 @@ from flowlake.session import run_folder
 
 MAGIC = b"PFOR"
 BLOCK = 256
-#: Documents in a chunk, at most.
+#: Documents in a chunk, at most, and chunks in a file: readers hold one file at a time.
 CHUNK = 1_000
+CHUNKS = 20
 SHARE = 0.9
 HEAD = np.dtype([("least", "<i8"), ("width", "u1"), ("start", "<u4"), ("exception", "<u4")])
 EXCEPTION = np.dtype([("at", "<u2"), ("value", "<u8")])
@@ -184,49 +185,57 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> No
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).orderBy("doc_id")
     # The text writer copies the bytes of a string as they are.
-    rows.mapInArrow(encoded, "data binary").select(F.col("data").cast("string")).write.text(path)
+    rows.mapInArrow(encoded, "data binary").select(F.col("data").cast("string")).write.option("maxRecordsPerFile", CHUNKS).text(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a folder of token files: doc_id, start (ids of all documents before it), ids."""
+def map_documents(spark: SparkSession, path: str, summary: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str) -> DataFrame:
+    """Documents of a folder of token files: doc_id, start (ids of all documents before it), n_tokens and ``value``.
+
+    ``summary`` makes the values, of type ``kind``, from the ids of a chunk and the places where its documents end.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_tokens.cache_clear()  # a worker that has written tokens needs its memory now
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"]):
                 before = 0
                 for streams in chunks(content.as_py()):
                     docs, lengths, ids = map(unpack, streams)
                     ends = np.concatenate([[0], np.cumsum(lengths)])
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([file.as_py()] * len(docs)),
-                        pa.array(docs, mask=docs == NO_ID),
-                        pa.array(before + ends[:-1]),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
-                    ], ["path", "doc_id", "start", "ids"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([file.as_py()] * len(docs)), pa.array(docs, mask=docs == NO_ID), pa.array(before + ends[:-1]),
+                         pa.array(lengths), summary(ids, ends)], ["path", "doc_id", "start", "n_tokens", "value"])
                     before += int(ends[-1])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_tokens.cache_clear()
         for batch in batches:
             sizes = [sum(int(unpack(lengths).sum()) for _, lengths, _ in chunks(c.as_py())) for c in batch["content"]]
             yield pa.RecordBatch.from_arrays([batch["path"], pa.array(sizes, pa.int64())], ["path", "n"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
-    docs = files.mapInArrow(read, "path string, doc_id long, start long, ids array<int>")
-    # One short row per file, and a file holds a whole shuffle partition.
+    docs = files.mapInArrow(read, f"path string, doc_id long, start long, n_tokens long, value {kind}")
+    # One short row per file. A task's files follow each other; both stand as numbers of any length in the name.
     sizes = files.mapInArrow(measure, "path string, n long")
-    before = sizes.select("path", (F.sum("n").over(Window.orderBy("path")) - F.col("n")).alias("before"))
-    return docs.join(F.broadcast(before), "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    number = lambda pattern: F.regexp_extract("path", pattern, 1).cast("long")
+    order = Window.orderBy(number(r"part-(\d+)-[^/]*$"), number(r"-c(\d+)[^/]*$"))
+    before = sizes.select("path", (F.sum("n").over(order) - F.col("n")).alias("before"))
+    return docs.join(F.broadcast(before), "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "value")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of a folder of token files: doc_id, start (ids of all documents before it), ids."""
+    lists = lambda ids, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+    return map_documents(spark, path, lists, "array<int>").select("doc_id", "start", F.col("value").alias("ids"))
+
+
+def checksums(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Per document the unsigned CRC-32 of its ids as little-endian 32-bit numbers."""
+    data = memoryview(ids.astype("<u4").tobytes())
+    return pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in pairwise(ends.tolist())], pa.int64())
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back and summarise what each document holds."""
     path = run_folder(spark, "tokens")
     write_tokens(spark.read.parquet(f"{folder}/documents.parquet"), path, vocabulary_text("word_bpe_49k.json"), end_id=2)
-
-    @F.arrow_udf("long")
-    def crc32(rows: pa.Array) -> pa.Array:
-        data, ends = rows.flatten().to_numpy().astype("<u4").tobytes(), rows.offsets.to_numpy()
-        ends = 4 * (ends - ends[0]).astype(np.int64)
-        return pa.array([zlib.crc32(data[a:b]) for a, b in pairwise(ends.tolist())], pa.int64())
-
-    tokens = read_tokens(spark, path)
-    return tokens.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+    return map_documents(spark, path, checksums, "long").withColumnRenamed("value", "ids_crc32")

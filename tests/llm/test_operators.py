@@ -243,3 +243,14 @@ def test_quality_tells_word_order(spark):
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     kept = {r.doc_id: r.kept for r in quality.judge_quality(docs, docs.where("doc_id < 80").select("doc_id")).collect()}
     assert not any(kept[100 + i] for i in range(10)) and sum(kept[i] for i in range(100)) >= 85
+
+
+def test_token_files_stay_small_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packed_tokens, "CHUNK", 2)
+    monkeypatch.setattr(packed_tokens, "CHUNKS", 1)
+    docs = spark.createDataFrame([(i, "word " * (i % 7)) for i in range(60)], "doc_id long, text string")
+    packed_tokens.write_tokens(docs, f"{tmp_path}/tokens", bpe.vocabulary_text("word_bpe_49k.json"), end_id=2)
+    assert len(list((tmp_path / "tokens").glob("part-*"))) >= 30
+    rows = packed_tokens.read_tokens(spark, f"{tmp_path}/tokens").orderBy("doc_id").collect()
+    assert [len(r.ids) for r in rows] == [i % 7 + 1 for i in range(60)]
+    assert [r.start for r in rows] == np.cumsum([0, *(i % 7 + 1 for i in range(59))]).tolist()
