@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ class Model:
         self.weights, self.bias, self.seen = weights, bias, {}
 
     def score(self, text: str) -> float:
-        if len(self.seen) > 300_000:
+        if len(self.seen) > 100_000:
             self.seen.clear()
         found = set()
         for word in set(WORD.findall(text.lower())):
@@ -171,11 +172,12 @@ def descend(x: Sparse, target: np.ndarray, mass: np.ndarray, here: Sparse, there
 
 def toxicity(text: Column, model: Model) -> Column:
     """Score of a text column from 0 to 1; a null text counts as empty."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(model.score)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # One text at a time, so a batch of texts stands in memory once.
+        return pa.array([model.score(text.as_py() or "") for text in texts], pa.float64())
 
-    return score(F.coalesce(text, F.lit("")))
+    return score(text)
 
 
 def part_of_four(doc_id: Column) -> Column:
@@ -184,7 +186,10 @@ def part_of_four(doc_id: Column) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more; all columns stay as they are."""
+    """``docs`` without the rows that score ``threshold`` or more; all columns stay as they are.
+
+    A null text counts as empty, and rows that repeat share their fate.
+    """
     return docs.where(toxicity(docs["text"], fit(docs, labels, F.lit(True))) < threshold)
 
 
