@@ -17,6 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlake.llm.exact_dedup import without
 from flowlake.llm.words import broadcast_small, grams, words
 
 WIDTH = 5
@@ -47,7 +48,13 @@ def byte_keys(prints: DataFrame, flips: int) -> DataFrame:
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs of a document and a benchmark item that it holds: doc_id, item_id, similarity, start.
+    """Pairs of a document and a benchmark item that it holds: doc_id, item_id, similarity, start."""
+    best = F.max_by(F.struct("similarity", "start"), F.struct("similarity", -F.col("start"))).alias("best")
+    return leaking_texts(docs, benchmark, similarity).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+
+
+def leaking_texts(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``leaks`` for each text by itself, with ``version``, a hash that tells texts of one id apart.
 
     ``start`` is the first word of the most similar window. Items below five words
     are too short to be told from chance and match nothing, as do null and empty
@@ -95,15 +102,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
         (F.sum(F.least("here", "there")) / F.sum(F.greatest("here", "there"))).alias("similarity")
     ).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")
-    return alike.groupBy("doc.doc_id", "item.item_id").agg(best).select(
-        "doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("start")
+    return alike.groupBy("doc", "item.item_id").agg(best).select(
+        "doc.*", "item_id", "best.similarity", (-F.col("best.before")).alias("start")
     )
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay as they are."""
-    leaking = leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaking, docs["doc_id"] == leaking["leaking_id"], "left_anti")
+    """``docs`` without the rows whose text holds a benchmark item; all columns stay as they are.
+
+    Null texts and rows without a doc_id stay; rows that share an id are judged each by its own text.
+    """
+    return without(docs, leaking_texts(docs, benchmark).select("doc_id", "version").distinct())
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

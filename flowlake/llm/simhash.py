@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.llm.components import components
+from flowlake.llm.exact_dedup import without
 from flowlake.llm.staging import stage
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -208,14 +209,14 @@ def group_links(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, group: int = GROUP) -> DataFrame:
     """Per document its fingerprint and the smallest doc_id reachable over linked fingerprints.
 
-    Returns doc_id, print (signed long) and component_id. Fingerprints are linked
+    Returns doc_id, print (signed long), component_id and version, a hash of the text. Fingerprints are linked
     when they differ in at most ``distance`` bits. Equal fingerprints are one class
     before the search, so thousands of copies cost one index entry. A null text
     counts as empty; texts without words share the fingerprint zero. Rows without
     a doc_id get the component of their fingerprint, null if nothing there has an
     id. Further columns of ``docs`` are not read.
     """
-    prints = stage(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")), "prints")
+    prints = stage(docs.select("doc_id", F.xxhash64("text").alias("version"), fingerprints(F.col("text"), shingle).alias("print")), "prints")
     classes = stage(prints.groupBy("print").agg(F.min("doc_id").alias("doc")).where("doc is not null"), "classes")
     rows = stage(index_rows(classes, distance), "index")
     rows = split_large(rows, distance, group)
@@ -226,14 +227,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, group:
     named = classes.join(roots, classes["doc"] == roots["node"], "left").select(
         F.col("print"), F.coalesce("root", "doc").alias("component_id")
     )
-    return prints.join(named, "print", "left").select("doc_id", "print", "component_id")
+    return prints.join(named, "print", "left").select("doc_id", "print", "component_id", "version")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each component; rows without a doc_id stay."""
-    found = near_duplicates(docs, shingle, distance)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with only the smallest doc_id of each component; rows without a doc_id stay.
+
+    Rows that share an id are judged each by its own text; all columns stay as they are.
+    """
+    return without(docs, near_duplicates(docs, shingle, distance).where("doc_id != component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
