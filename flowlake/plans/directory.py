@@ -12,7 +12,7 @@ from flowlake.functions import text as T
 from flowlake.operators import directory as D
 from flowlake.operators import directory_loads as L
 from flowlake.session import run_folder
-from flowlake.sinks.files import write_and_read, write_csv, write_parquet
+from flowlake.sinks.files import publish_folder, write_and_read, write_csv, write_parquet
 from flowlake.sources.csv_folder import read_branch_files
 from flowlake.sources.tables import read_table
 
@@ -201,23 +201,25 @@ def upsert_directory(spark: SparkSession, folder: str, now: str = DEFAULT_NOW, b
 def overwrite_directory_load(spark: SparkSession, folder: str, now: str = DEFAULT_NOW,
                              brokers_only: bool = False, dry_run: bool = False,
                              out: str | None = None) -> DirectoryLoad:
-    """Type-1 upsert of the latest snapshot. The new tables are written as a new
-    snapshot folder and only then published, so readers see the old or the new
-    tables, never a mix."""
+    """Type-1 upsert of the latest snapshot. Both new tables are written to one
+    folder, which gets its final name ``out``/tables in one step at the end, so
+    readers never see one table without the other."""
     rows = L.upsert_directory(latest_snapshot(spark, folder), *_stored(spark, folder),
                               T.utc_instant(now), brokers_only=brokers_only)
     if dry_run:
         return DirectoryLoad(rows, None, None, {"rows": rows.count(), "dry_run": True})
     out = out or run_folder(spark, "overwrite_directory")
     written = write_and_read(spark, rows, f"{out}/directory")
-    b_path, r_path = f"{out}/stored_brokers", f"{out}/stored_branches"
+    made = f"{out}/unfinished"
     written.filter(F.col("kind") == "broker").select(
-        "broker_code", F.col("name").alias("broker_name"), "fetched_at", "created_at").write.parquet(b_path)
+        "broker_code", F.col("name").alias("broker_name"), "fetched_at", "created_at").write.parquet(f"{made}/stored_brokers")
     if not brokers_only:
         written.filter(F.col("kind") == "branch").select(
             "broker_code", "branch_code_raw", "branch_code", F.col("name").alias("branch_name"),
-            "is_broker_level", "fetched_at", "created_at").write.parquet(r_path)
-    return DirectoryLoad(written, b_path, None if brokers_only else r_path, {"rows": written.count(), "dry_run": False})
+            "is_broker_level", "fetched_at", "created_at").write.parquet(f"{made}/stored_branches")
+    tables = publish_folder(spark, made, f"{out}/tables")
+    return DirectoryLoad(written, f"{tables}/stored_brokers", None if brokers_only else f"{tables}/stored_branches",
+                         {"rows": written.count(), "dry_run": False})
 
 
 def overwrite_directory(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowlake.functions import text as T
 from flowlake.functions.html import declared_charset, decoded_page
 from flowlake.operators import pages as P
+from flowlake.operators.dims import bounded_broadcast
 from flowlake.session import run_folder
 from flowlake.sinks.files import write_and_read, write_parquet
 from flowlake.sources.tables import read_table
@@ -27,9 +28,18 @@ def _directory(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def scan_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed responses as a typed page table, one row per (url, fetched_at)."""
-    landed = _landed(spark, folder).select("url", "status_code", "headers", "content", "fetched_at")
-    return P.distinct_pages(landed)
+    """Landed responses as a typed page table, one row per (url, fetched_at).
+
+    Repeats are found by their keys and named by their place in the files, so the
+    pages' bytes never travel.
+    """
+    landed = _landed(spark, folder)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    keys = landed.select(*P.PAGE_ID, place.alias("place"))
+    first = keys.groupBy(*P.PAGE_ID).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeats = bounded_broadcast(keys.join(first, P.PAGE_ID).where("place <> first").select("place"))
+    pages = landed.select("url", "status_code", "headers", "content", "fetched_at", place.alias("place"))
+    return pages.join(repeats, "place", "left_anti").drop("place")
 
 
 def decode_pages(spark: SparkSession, folder: str) -> DataFrame:

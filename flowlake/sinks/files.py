@@ -51,6 +51,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def publish_folder(spark: SparkSession, made: str, path: str) -> str:
+    """Give the folder ``made``, written by this run, its final name ``path`` in one step: readers see all of it or nothing."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(made), jvm.org.apache.hadoop.fs.Path(path)
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"cannot publish {made} as {path}")
+    return path
+
+
 def overwrite_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flowlake.operators import backfill as B
 from flowlake.operators import loading as L
@@ -74,11 +74,26 @@ def run_incremental_ingest(spark: SparkSession, folder: str, brokers: DataFrame,
 
 
 def compact_ingest(spark: SparkSession, out: str) -> DataFrame:
-    """The rows the stream has added to the fact table so far."""
+    """The rows the stream has added to the fact table so far.
+
+    They are kept as a snapshot named after the last batch in it. A later call
+    reads that snapshot and the batches since, never the earlier ones again.
+    """
     from flowlake.plans.loads import FACT_CONFORM_SCHEMA
 
-    rows = _read_batches(spark, f"{out}/candidates", FACT_CONFORM_SCHEMA)
-    return L.earliest_per_key(rows, FACT_KEY, L.record_order()).select(*FACT_COLUMNS)
+    columns = [*FACT_COLUMNS, "fetched_ts", "rank_side", "rank_order"]
+    snapshots = _read_batches(spark, f"{out}/snapshots", StructType(FACT_CONFORM_SCHEMA.fields + [StructField("upto", LongType())]))
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    done = snapshots.where(F.col("upto") == (-1 if upto is None else upto)).select(*columns)
+    batches = _read_batches(spark, f"{out}/candidates", StructType(FACT_CONFORM_SCHEMA.fields + [StructField("batch_id", LongType())]))
+    new = batches.where(F.col("batch_id") > (-1 if upto is None else upto))
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return done.select(*FACT_COLUMNS)
+    rows = L.earliest_per_key(done.union(new.select(*columns)), FACT_KEY, L.record_order())
+    path = f"{out}/snapshots/upto={last}"
+    rows.write.mode("overwrite").parquet(path)
+    return read_parquet(spark, path, rows.schema).select(*FACT_COLUMNS)
 
 
 def incremental_ingest(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:

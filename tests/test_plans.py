@@ -5,9 +5,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flowlake.operators import loading as L
-from flowlake.plans import pages, retrieval
+from flowlake.plans import directory, loads, pages, retrieval
 from flowlake.schemas import FACT_KEY
 from flowlake.sources.tables import read_table
+from flowlake.streaming import ingest
 
 
 def executed(df) -> str:
@@ -64,3 +65,31 @@ def test_broadcast_only_below_the_bound(spark):
         assert "BroadcastHashJoin" not in executed(facts.join(bounded_broadcast(big, max_rows=50), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_raw_pages_lose_repeats_without_moving_bytes(spark, small):
+    landed = read_table(spark, small, "landed_pages")
+    scanned = pages.scan_raw_pages(spark, small)
+    assert scanned.count() == landed.select("url", "fetched_at").distinct().count()
+    assert sorted((r.url, r.fetched_at, bytes(r.content)) for r in scanned.collect()) == sorted(
+        {(r.url, r.fetched_at, bytes(r.content)) for r in landed.collect()})
+    exchanges = [line for line in scanned._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
+    assert not any("content" in line for line in exchanges)
+
+
+def test_new_tables_appear_together(spark, small, tmp_path):
+    load = directory.overwrite_directory_load(spark, small, out=str(tmp_path))
+    assert {path.name for path in (tmp_path / "tables").iterdir()} == {"stored_brokers", "stored_branches"}
+    rows = load.rows.groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in rows} == {"broker": spark.read.parquet(load.brokers_path).count(), "branch": spark.read.parquet(load.branches_path).count()}
+
+
+def test_a_stream_reads_only_batches_after_its_snapshot(spark, small, tmp_path):
+    rows = L.conform_to(read_table(spark, small, "stored_flows").limit(50), loads.FACT_CONFORM_SCHEMA, F.current_timestamp()).cache()
+    rows.write.parquet(f"{tmp_path}/candidates/batch_id=0")
+    first = ingest.compact_ingest(spark, str(tmp_path))
+    # The first batch changes after it was folded; the next call no longer looks at it.
+    rows.limit(0).write.mode("overwrite").parquet(f"{tmp_path}/candidates/batch_id=0")
+    rows.withColumn("code", F.concat("code", F.lit("x"))).limit(5).write.parquet(f"{tmp_path}/candidates/batch_id=1")
+    assert first.count() == 50 and ingest.compact_ingest(spark, str(tmp_path)).count() == 55
+    assert ingest.compact_ingest(spark, str(tmp_path)).count() == 55
