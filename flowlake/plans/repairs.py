@@ -74,7 +74,12 @@ def branch_days(branches: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def last_fetches(landed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Status and time of the latest fetch of each wanted branch, day and metric: only those pages are parsed."""
+    """Status and time of the latest fetch of each wanted branch, day and metric: only those pages are parsed.
+
+    Without a ``metric_type``, pages of lots are wanted.
+    """
+    if "metric_type" not in wanted.columns:
+        wanted = wanted.withColumn("metric_type", F.lit("lots"))
     key = ["trade_date", "metric_type", "broker_code", "branch_code_raw"]
     param = {name: T.query_param("url", name) for name in "abcdef"}
     metric = F.when(param["c"] == "E", "lots").when(param["c"] == "B", "amount")
@@ -100,9 +105,9 @@ def repair_gaps(spark: SparkSession, folder: str, base_url: str = BASE_URL, out:
     flows = read_table(spark, folder, "stored_flows")
     held = flows.select(F.to_date("da").alias("trade_date"), "broker_code", "branch_code").distinct()
     missing = branch_days(read_table(spark, folder, "stored_branches"), flows).join(held, held.columns, "left_anti")
-    missing = write_and_read(spark, missing.withColumn("metric_type", F.lit("lots")), f"{out}/missing")
+    missing = write_and_read(spark, missing, f"{out}/missing")
     key = ["trade_date", "broker_code", "branch_code_raw"]
-    gaps = missing.join(last_fetches(read_table(spark, folder, "landed_pages"), missing), [*key, "metric_type"], "left")
+    gaps = missing.join(last_fetches(read_table(spark, folder, "landed_pages"), missing), key, "left")
     day = F.date_format("trade_date", "yyyy-MM-dd")
     gaps = gaps.where(~F.col("last_status").eqNullSafe(F.lit("empty"))).select(
         *key, "branch_code", F.when(F.col("last_status") == "ok", "load").otherwise("fetch").alias("action"),
