@@ -2,7 +2,10 @@
 
 import datetime as dt
 import glob
+import re
+from collections import Counter
 
+import brute
 import pyarrow.parquet as pq
 
 from flowlake.plans import market, repairs, retrieval
@@ -60,3 +63,24 @@ def test_states_of_branches_add_up(spark, small, tmp_path):
     to_do = spark.read.parquet(f"{tmp_path}/to_do")
     assert to_do.count() == sum(r.to_load + r.failed + r.missing for r in rows) and to_do.where("state = 'empty'").count() == 0
     assert sum(r.loaded for r in rows) and sum(r.to_load for r in rows) and sum(r.missing for r in rows)
+
+
+def test_branch_states_equal_those_worked_out_page_by_page(spark, small, tmp_path):
+    branches = {(b["broker_code"], b["branch_code_raw"]) for b in brute.load(small, "stored_branches")
+                if (b["broker_code"] or "").strip() and (b["branch_code_raw"] or "").strip()}
+    loaded = {(m[1], r["metric_type"], r["broker_code"], r["branch_code_raw"]) for r in brute.load(small, "flow_csv_rows")
+              if (m := re.fullmatch(r"data/processed/([0-9]{8})/[^/]+\.csv", r["file_path"])) and (r["lookback_days"] or "").strip() in ("", "1")}
+    last = {}
+    for (url, fetched), page in brute.parsed_pages(small).items():
+        a, b, c, d, e, f = (brute.param(url, k) for k in "abcdef")
+        if c in ("E", "B") and e and e == f and d in (None, "1"):
+            key = e.replace("-", ""), "lots" if c == "E" else "amount", a, b
+            last[key] = max(last.get(key, ()), (fetched, url, page["status"]))
+    state = {"ok": "to_load", "empty": "empty", None: "missing"}
+    for row in repairs.branch_completeness(spark, small, out=str(tmp_path)).collect():
+        want = Counter()
+        for branch in branches:
+            key = (f"{row.trade_date:%Y%m%d}", row.metric_type, *branch)
+            want["loaded" if key in loaded else state.get(last[key][2] if key in last else None, "failed")] += 1
+        assert {name: row[name] for name in ("loaded", "to_load", "empty", "failed", "missing")} == {
+            name: want[name] for name in ("loaded", "to_load", "empty", "failed", "missing")}
