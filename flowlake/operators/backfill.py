@@ -197,16 +197,21 @@ def events_per_metric(events: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def plan_backfill(spark, events: DataFrame, csv_rows: DataFrame, start: str, end: str,
                   metrics: Sequence[str] = ("lots", "amount"), resume: bool = True,
                   retry_failed: bool = False, skip_existing: bool = True,
-                  as_of: str = "2026-04-10", retry_days: int = 30) -> DataFrame:
+                  as_of: str = "2026-04-10", retry_days: int = 30, retry_partial: bool = False) -> DataFrame:
     """An action for each weekday and metric, first match wins: retry_empty,
-    skip_progress (completed, or failed without retry), skip_existing, fetch."""
+    skip_progress (completed, or failed without retry), skip_existing, fetch.
+
+    One page with data completes a day, whatever became of the others. With
+    ``retry_partial`` a completed day with failed pages or failed loads is fetched again.
+    """
     cal = weekday_calendar(spark, start, end).select(
         "trade_date", F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric_type"))
     ledger = fold_ledger(events_per_metric(events, metrics))
     retry = late_data_retry(ledger, as_of, retry_days).select("trade_date", "metric_type", F.lit(True).alias("_retry"))
+    partial = F.greatest("page_failures", "db_failures", F.lit(0)) > 0
     existing = metric_outputs(csv_rows).withColumn("_exists", F.lit(True))
     plan = (
-        cal.join(ledger.select("trade_date", "metric_type", "completed_at", "failed_at"),
+        cal.join(ledger.select("trade_date", "metric_type", "completed_at", "failed_at", partial.alias("_partial")),
                  ["trade_date", "metric_type"], "left")
         .join(retry, ["trade_date", "metric_type"], "left")
         .join(existing, ["trade_date", "metric_type"], "left")
@@ -215,6 +220,7 @@ def plan_backfill(spark, events: DataFrame, csv_rows: DataFrame, start: str, end
     live_failure = F.lit(resume) & F.col("failed_at").isNotNull()
     action = (
         F.when(completed & F.coalesce("_retry", F.lit(False)), "retry_empty")
+        .when(completed & F.lit(retry_partial) & F.col("_partial"), "fetch")
         .when(completed, "skip_progress")
         .when(live_failure & F.lit(not retry_failed), "skip_progress")
         .when(F.lit(skip_existing) & F.coalesce("_exists", F.lit(False)), "skip_existing")

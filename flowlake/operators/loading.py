@@ -95,20 +95,21 @@ def _lots(value: Column, source_type) -> Column:
     return T.quantity_lenient(value) if isinstance(source_type, StringType) else value.cast("bigint")
 
 
-def conform_to(records: DataFrame, target: StructType, now: Column) -> DataFrame:
+def conform_to(records: DataFrame, target: StructType, now: Column, zero_as_null: bool = False) -> DataFrame:
     """Projects records onto ``target``'s columns by name rules.
 
     Rules test the lower-cased target name, first match wins, and the first
     non-empty source field is taken: dates from trade_date/da/date; the stock
     code as a ticker; stock, broker and branch codes and names from their
     aliases; ``*_lots`` as lenient numbers; source URL; fetched and created times
-    (created defaults to ``now``); anything else by the same name. Zero stays 0.
+    (created defaults to ``now``); anything else by the same name. Zero stays 0,
+    unless ``zero_as_null`` asks for NULL, as tables hold it that never stored a 0.
     """
     known = {name.lower(): name for name in records.columns}
     convert = {
         "copy": lambda value, source, field: value,
         "ticker": lambda value, source, field: T.ticker(value),
-        "lots": lambda value, source, field: _lots(value, source),
+        "lots": lambda value, source, field: F.nullif(_lots(value, source), F.lit(0)) if zero_as_null else _lots(value, source),
         "time": lambda value, source, field: _as_time(value, source, field.dataType),
     }
     columns = []

@@ -211,11 +211,11 @@ def _has_bad_number(rank_tables: Column) -> Column:
     )
 
 
-def classify(pages: DataFrame) -> DataFrame:
+def classify(pages: DataFrame, min_tables: int = 2) -> DataFrame:
     """Adds ``rank_tables``, ``status`` and ``error`` to parsed pages with header fields.
 
     First match: 5xx is 'fetch_error' (retryable); a no-data marker is 'empty';
-    an unknown charset, an unknown metric, fewer than two ranking tables or a bad
+    an unknown charset, an unknown metric, fewer than ``min_tables`` ranking tables or a bad
     number in a kept row is 'parse_error' (final); else 'ok'.
     """
     text = F.col("text")
@@ -227,7 +227,7 @@ def classify(pages: DataFrame) -> DataFrame:
         .when(no_data(text), F.lit("empty"))
         .when(text.isNull(), F.lit("parse_error"))
         .when(F.col("metric_type").isNull(), F.lit("parse_error"))
-        .when(n_rank < 2, F.lit("parse_error"))
+        .when(n_rank < min_tables, F.lit("parse_error"))
         .when(F.coalesce(_has_bad_number(F.col("rank_tables")), F.lit(False)), F.lit("parse_error"))
         .otherwise(F.lit("ok"))
     )
@@ -236,28 +236,32 @@ def classify(pages: DataFrame) -> DataFrame:
         .when(no_data(text), F.lit(None))
         .when(text.isNull(), F.concat(F.lit("unknown charset "), F.col("encoding")))
         .when(F.col("metric_type").isNull(), F.lit("could not determine the metric"))
-        .when(n_rank < 2, F.format_string("found %d ranking tables, need 2", n_rank))
+        .when(n_rank < min_tables, F.format_string(f"found %d ranking tables, need {min_tables}", n_rank))
         .when(F.coalesce(_has_bad_number(F.col("rank_tables")), F.lit(False)),
               F.lit("bad number in a ranking row"))
     )
     return with_rank.withColumn("status", status).withColumn("error", error)
 
 
-def page_rows(landed: DataFrame) -> DataFrame:
+def page_rows(landed: DataFrame, min_tables: int = 2) -> DataFrame:
     """Per landed row (repeats included): header fields, page keys, ranking
-    tables and status. Narrow; the text and raw bytes are already dropped."""
+    tables and status. Narrow; the text and raw bytes are already dropped.
+
+    A page whose branch only bought or only sold has one ranking table: it counts
+    as failed unless ``min_tables`` is 1.
+    """
     parsed = with_page_keys(with_header_fields(parse_pages(landed)))
-    classified = classify(parsed).withColumn("has_text", F.col("text").isNotNull())
+    classified = classify(parsed, min_tables).withColumn("has_text", F.col("text").isNotNull())
     return classified.drop("text", "tables")
 
 
-def page_table(landed: DataFrame) -> DataFrame:
+def page_table(landed: DataFrame, min_tables: int = 2) -> DataFrame:
     """One row per distinct page fetch with its header fields, ranking tables and status.
 
     The page text and raw bytes are dropped before the de-duplicating shuffle, so
     only the compact parse crosses the network.
     """
-    return distinct_pages(page_rows(landed))
+    return distinct_pages(page_rows(landed, min_tables))
 
 
 def latest_per_page_key(pages: DataFrame) -> DataFrame:

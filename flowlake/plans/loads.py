@@ -3,7 +3,7 @@ flow CSV output by trade date, and the raw page archive."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,8 +19,9 @@ from flowlake.schemas import (
     TABLE_SCHEMAS,
 )
 from flowlake.session import run_folder
+from flowlake.sinks.editions import newest_folders, partition_folders, publish_edition, read_newest, work_folder
 from flowlake.sinks.files import (
-    overwrite_csv_partitions, overwrite_parquet_partitions, path_exists, read_csv, read_parquet, write_and_read, write_csv, write_parquet,
+    read_csv, read_parquet, write_and_read, write_csv, write_parquet,
 )
 from flowlake.sources.tables import read_table
 
@@ -447,40 +448,44 @@ def latest_page_records(pages: DataFrame, brokers: DataFrame, branches: DataFram
     return P.flow_records_from_pages(latest, brokers, branches, extra=("date_part", "slug"))
 
 
+def read_flow_csv(spark: SparkSession, target: str, dates: Collection[str] | None = None) -> DataFrame:
+    """The rows that count in the CSV folder ``target``: of all dates, or only of the folders of ``dates``."""
+    folders = [folder for date, folder in newest_folders(spark, target, "date_part").items() if dates is None or date in dates]
+    rows = read_csv(spark, folders, WRITTEN_FLOW_SCHEMA, basePath=target) if folders else spark.createDataFrame([], WRITTEN_FLOW_SCHEMA)
+    return rows.select(*FLOW_COLUMNS, "date_part", "slug")
+
+
 def publish_flow_csv(spark: SparkSession, records: DataFrame, target: str, pages: DataFrame | None = None) -> DataFrame:
-    """Write flow records into the CSV folder ``target`` (one sub-folder per trade
-    date), replacing only the pages written again.
-
-    A date that receives new pages is rebuilt from the new pages plus the rows
-    of its other pages already stored; dates without new pages are not touched.
-    The rebuilt dates are staged in a separate folder first, so the target is
-    never read and overwritten by the same job. ``pages`` (date_part, slug) names
-    the pages of this run: those that no longer give rows lose their old ones. A
-    date left without rows keeps files that hold only a header. Returns the rows
-    of this run.
+    """Write flow records into the CSV folder ``target``, one sub-folder per trade
+    date, replacing only the pages written again.
+
+    A date that receives new pages is written again, as a new edition, from these
+    and the rows of its other pages; all other dates are neither read nor written.
+    ``pages`` (date_part, slug) names the pages of this run: those that no longer
+    give rows lose their old ones. A date left without rows gets a file that holds
+    only a header. Returns the rows of this run.
     """
-    new = records.select(*FLOW_COLUMNS, "slug", "date_part")
-    if not path_exists(spark, target):
+    target = target.rstrip("/")
+    work = work_folder(target)
+    new = records.select(*FLOW_COLUMNS, "date_part", "slug")
+    held = newest_folders(spark, target, "date_part")
+    if not held:
         # A new folder: nothing to keep, written once.
-        write_csv(new.hint("rebalance", "date_part"), target, partition_by=["date_part"])
-        return read_csv(spark, target, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "date_part", "slug")
-    staging = f"{target.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
-    write_csv(new, staging, partition_by=["date_part"])
-    new = read_csv(spark, staging, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
-    old = read_csv(spark, target, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
+        write_csv(new.hint("rebalance", "date_part"), f"{work}/edition", partition_by=["date_part"])
+        publish_edition(spark, f"{work}/edition", target)
+        return read_flow_csv(spark, target)
+    write_csv(new, f"{work}/new", partition_by=["date_part"])
+    new = read_csv(spark, f"{work}/new", WRITTEN_FLOW_SCHEMA).select(*new.columns)
     rewritten = new.select("date_part", "slug")
     rewritten = (rewritten if pages is None else rewritten.union(pages.select("date_part", "slug"))).distinct()
-    touched = rewritten.select("date_part").distinct().join(old.select("date_part").union(new.select("date_part")).distinct(), "date_part")
-    kept = old.join(touched, "date_part", "left_semi").join(rewritten, ["date_part", "slug"], "left_anti")
-    merged_path = f"{staging}-merged"
-    full = new.unionByName(kept)
-    write_csv(full.hint("rebalance", "date_part"), merged_path, partition_by=["date_part"])
-    merged = read_csv(spark, merged_path, WRITTEN_FLOW_SCHEMA).select(*FLOW_COLUMNS, "slug", "date_part")
-    emptied = touched.join(merged.select("date_part").distinct(), "date_part", "left_anti").toLocalIterator()
-    overwrite_csv_partitions(merged.hint("rebalance", "date_part"), target, ["date_part"])
-    for row in emptied:  # at most one per calendar day
-        write_csv(merged.drop("date_part").limit(0), f"{target.rstrip('/')}/date_part={row['date_part']}", mode="overwrite")
-    return new.select(*FLOW_COLUMNS, "date_part", "slug")
+    # One value per calendar day at most.
+    touched = {row.date_part for row in rewritten.select("date_part").distinct().collect()}
+    kept = read_flow_csv(spark, target, touched).join(rewritten, ["date_part", "slug"], "left_anti").select(*new.columns)
+    write_csv(new.unionByName(kept).hint("rebalance", "date_part"), f"{work}/edition", partition_by=["date_part"])
+    for date in (touched & held.keys()) - partition_folders(spark, f"{work}/edition", "date_part").keys():
+        write_csv(new.drop("date_part").limit(0), f"{work}/edition/date_part={date}")
+    publish_edition(spark, f"{work}/edition", target)
+    return new
 
 
 def write_flow_csv_rows(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
@@ -523,28 +528,30 @@ def latest_bytes(keyed: DataFrame) -> DataFrame:
     return best.select("date_part", "slug", "p.url", "p.status_code", "p.fetched_at", "p.content", "p.headers")
 
 
-def archive_raw_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store the original bytes of every landed page by date and page key.
+def store_archive(spark: SparkSession, archive: DataFrame, out: str) -> None:
+    """Write archived pages by date. If ``out`` holds pages already, only the dates of
+    these are written again, and of pages with the same key the one fetched last stays."""
+    work = work_folder(out)
+    if newest_folders(spark, out, "date_part"):
+        new = write_and_read(spark, archive, f"{work}/new")
+        # One value per calendar day at most.
+        touched = {row.date_part for row in new.select("date_part").distinct().collect()}
+        archive = latest_bytes(new.unionByName(read_archive(spark, out, touched)))
+    write_parquet(archive.hint("rebalance", "date_part"), f"{work}/edition", partition_by=["date_part"])
+    publish_edition(spark, f"{work}/edition", out)
 
-    In an existing archive only the dates of these pages are written again, and
-    of pages with the same key the one fetched last stays.
-    """
-    out = out or run_folder(spark, "archive_raw_pages")
-    archive = archive_pages(read_table(spark, folder, "landed_pages"))
-    if path_exists(spark, out):
-        new = write_and_read(spark, archive, f"{run_folder(spark, 'archive_raw_pages')}/new")
-        old = read_archive(spark, out).join(new.select("date_part").distinct(), "date_part", "left_semi")
-        merged = write_and_read(spark, latest_bytes(new.unionByName(old)), f"{run_folder(spark, 'archive_raw_pages')}/merged")
-        overwrite_parquet_partitions(merged.hint("rebalance", "date_part"), out, ["date_part"])
-    else:
-        write_parquet(archive.hint("rebalance", "date_part"), out, partition_by=["date_part"])
+
+def archive_raw_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the original bytes of every landed page by date and page key, in a new archive or in that at ``out``."""
+    out = (out or run_folder(spark, "archive_raw_pages")).rstrip("/")
+    store_archive(spark, archive_pages(read_table(spark, folder, "landed_pages")), out)
     return read_archive(spark, out).drop("headers")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The raw page archive, read with its fixed schema (the date folder stays text)."""
-    return read_parquet(spark, path, ARCHIVE_SCHEMA).select(
-        "date_part", "slug", "url", "status_code", "fetched_at", "content", "headers")
+def read_archive(spark: SparkSession, path: str, dates: Collection[str] | None = None) -> DataFrame:
+    """The raw page archive, or only the given dates of it, read with its fixed schema (the date folder stays text)."""
+    pages = read_newest(spark, path, "date_part", ARCHIVE_SCHEMA, dates)
+    return pages.select("date_part", "slug", "url", "status_code", "fetched_at", "content", "headers")
 
 
 def reparse_archive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -569,7 +576,7 @@ def scrape_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "scrape_to_csv")
     landed, brokers, branches = _page_inputs(spark, folder)
     pages = write_and_read(spark, P.page_rows(landed), f"{out}/pages")
-    write_parquet(archive_pages(landed).hint("rebalance", "date_part"), f"{out}/raw", partition_by=["date_part"])
+    store_archive(spark, archive_pages(landed), f"{out}/raw")
     write_parquet(pages.filter(F.col("status").isin("parse_error", "fetch_error"))
                   .select("url", "fetched_at", "status_code", "status", "error").distinct(), f"{out}/quarantine")
     write_parquet(run_stats_of(P.distinct_pages(pages)), f"{out}/run_stats")

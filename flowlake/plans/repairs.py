@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from flowlake.functions import text as T
 from flowlake.operators import backfill as B
@@ -15,12 +17,14 @@ from flowlake.operators import targets as TG
 from flowlake.plans.loads import DEFAULT_NOW, checked_flows, csv_folder_day
 from flowlake.plans.pages import flow_records
 from flowlake.plans.targets import BASE_URL
-from flowlake.schemas import FACT_COLUMNS, FACT_KEY
+from flowlake.schemas import FACT_COLUMNS, FACT_KEY, TABLE_SCHEMAS
 from flowlake.session import run_folder
+from flowlake.sinks.editions import newest_folders, publish_edition, read_newest, work_folder
 from flowlake.sinks.files import write_and_read, write_parquet
 from flowlake.sources.tables import read_table
 
 LOTS = ["buy_lots", "sell_lots", "net_lots"]
+DAILY_FLOWS = StructType([*TABLE_SCHEMAS["stored_flows"].fields, StructField("day", DateType())])
 
 
 def latest_flows(accepted: DataFrame) -> DataFrame:
@@ -40,25 +44,43 @@ def corrections(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return new.join(old, FACT_KEY).where(later & changed).dropDuplicates(FACT_KEY)
 
 
+def flow_table(spark: SparkSession, out: str, days: Collection[str] | None = None) -> DataFrame:
+    """The corrected fact table of ``correct_flows``, or only the given days of it."""
+    return read_newest(spark, f"{out}/stored_flows", "day", DAILY_FLOWS, days)
+
+
+def publish_days(spark: SparkSession, flows: DataFrame, table: str) -> None:
+    """Write whole days of flows as the newest edition of ``table``."""
+    made = f"{work_folder(table)}/edition"
+    write_parquet(flows.withColumn("day", F.to_date("da")).hint("rebalance", "day"), made, ["day"])
+    publish_edition(spark, made, table)
+
+
 def correct_flows(spark: SparkSession, folder: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """Replace stored flows whose page was fetched again later with other numbers.
 
     Loads only add missing keys, so a page that the exchange corrected never
-    reaches the table through them. The corrected fact table is written under
-    ``out``; a corrected row keeps its creation time. Returns the old and new numbers.
+    reaches the table through them. The first run lays the stored flows out by day
+    under ``out``; from then on only days with a corrected row are written again. A
+    corrected row keeps its creation time. Returns the old and new numbers.
     """
     out = out or run_folder(spark, "correct_flows")
-    stored = read_table(spark, folder, "stored_flows")
-    incoming = write_and_read(spark, checked_flows(flow_records(spark, folder), now), f"{out}/incoming")
+    table = f"{out}/stored_flows"
+    if not newest_folders(spark, table, "day"):
+        publish_days(spark, read_table(spark, folder, "stored_flows"), table)
+    work = work_folder(out)
+    incoming = write_and_read(spark, checked_flows(flow_records(spark, folder), now), f"{work}/incoming")
     latest = latest_flows(incoming.where("accepted"))
-    found = write_and_read(spark, corrections(stored, latest), f"{out}/corrections")
-    fixed = stored.join(found.select(*FACT_KEY, "new"), FACT_KEY, "left").select(*[
-        F.col(c) if c in FACT_KEY or c == "created_at"
-        else F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c)
-        for c in FACT_COLUMNS
-    ])
-    by_day = fixed.withColumn("day", F.to_date("da")).hint("rebalance", "day")
-    write_parquet(by_day, f"{out}/stored_flows", ["day"])
+    found = write_and_read(spark, corrections(flow_table(spark, out), latest), f"{work}/corrections")
+    # One value per calendar day at most.
+    days = {row.day for row in found.select(F.to_date("da").cast("string").alias("day")).distinct().collect()}
+    if days:
+        fixed = flow_table(spark, out, days).join(found.select(*FACT_KEY, "new"), FACT_KEY, "left").select(*[
+            F.col(c) if c in FACT_KEY or c == "created_at"
+            else F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c)
+            for c in FACT_COLUMNS
+        ])
+        publish_days(spark, fixed, table)
     return found.select(*FACT_KEY, *[F.col(f"old.{c}").alias(f"old_{c}") for c in LOTS],
                         *[F.col(f"new.{c}").alias(f"new_{c}") for c in LOTS], "new.source_url", "new.fetched_at")
 

@@ -7,6 +7,7 @@ reading it back also cuts the lineage of long jobs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,22 +62,12 @@ def publish_folder(spark: SparkSession, made: str, path: str) -> str:
     return path
 
 
-def overwrite_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .option("header", True).option("escape", '"').option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("timestampNTZFormat", CSV_NTZ_FORMAT)
-        .partitionBy(*partition_by).csv(path)
-    )
-    return path
-
-
-def overwrite_parquet_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-    return path
+def publish_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the folder ``path`` in one step. A folder of that name is whole, so it stays as it is."""
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        made = f"{path.rpartition('/')[0]}/_work-{uuid.uuid4().hex[:12]}"
+        publish_folder(spark, write_parquet(df, made), path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -93,11 +84,11 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return read_parquet(spark, path, df.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
     """A quoted empty field reads as '', an empty one as NULL."""
     return (
         spark.read.schema(schema).option("header", True).option("escape", '"')
         .option("encoding", "UTF-8").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", CSV_NTZ_FORMAT)
-        .option("nullValue", "\0").option("emptyValue", "").csv(path)
+        .option("nullValue", "\0").option("emptyValue", "").options(**options).csv(path)
     )

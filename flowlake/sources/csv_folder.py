@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flowlake.operators.dims import bounded_broadcast
 from flowlake.schemas import FLOW_COLUMNS
+from flowlake.sinks.editions import newest_folders
 
 # The date folder: YYYYMMDD, or date_part=YYYYMMDD as partitioned writers name it.
 _DATE_FOLDER = r"/(?:date_part=)?([0-9]{8})/[^/]+\.csv$"
@@ -29,7 +30,7 @@ def field(*names: str) -> Column:
     return F.coalesce(*[F.when(i > 0, F.get("fields", (i - 1).cast("int"))) for i in at])
 
 
-def numbered_lines(spark: SparkSession, path: str, wanted: Column | None = None, **options: object) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str | list[str], wanted: Column | None = None, **options: object) -> DataFrame:
     """Data rows of CSV files: file_path, line_no, fields and the file's header.
 
     ``wanted`` is a condition on ``file_path``; ``options`` choose the files under ``path``.
@@ -54,9 +55,10 @@ def numbered_lines(spark: SparkSession, path: str, wanted: Column | None = None,
     return body.select("file_path", "line_no", "fields", "header")
 
 
-def csv_files(root: str) -> str:
-    """The glob of processed CSVs under ``root`` (``<root>/<date folder>/<name>.csv``)."""
-    return f"{root.rstrip('/')}/*/*.csv"
+def csv_files(spark: SparkSession, root: str) -> list[str]:
+    """Globs of the processed CSVs under ``root`` (``<root>/<date folder>/<name>.csv``), of the newest edition of each date if there are several."""
+    root = root.rstrip("/")
+    return [f"{folder}/*.csv" for folder in newest_folders(spark, root, "date_part").values()] or [f"{root}/*/*.csv"]
 
 
 def read_flow_csv_files(spark: SparkSession, root: str, start: str | None = None,
@@ -66,7 +68,7 @@ def read_flow_csv_files(spark: SparkSession, root: str, start: str | None = None
     ``file_path``, ``line_no`` and the 26 flow columns by header name."""
     folder = F.regexp_extract("file_path", _DATE_FOLDER, 1)
     wanted = None if start is None or end is None else (folder != "") & (folder >= start) & (folder <= end)
-    return numbered_lines(spark, csv_files(root), wanted).select("file_path", "line_no", *[field(c).alias(c) for c in FLOW_COLUMNS])
+    return numbered_lines(spark, csv_files(spark, root), wanted).select("file_path", "line_no", *[field(c).alias(c) for c in FLOW_COLUMNS])
 
 
 def read_branch_files(spark: SparkSession, root: str) -> DataFrame:

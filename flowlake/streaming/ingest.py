@@ -2,8 +2,8 @@
 
 Both jobs read a folder as a file stream in bounded batches
 (``maxFilesPerTrigger``), keep a restart checkpoint, and write append-only
-outputs keyed by batch id, so that a replayed batch replaces its own output
-and never adds a second copy. The current table is a compaction of those
+outputs keyed by batch id. Each appears whole in one step, so a replayed batch
+finds its own output and never adds a second copy. The current table is a compaction of those
 outputs, which makes the result independent of where batches begin and end.
 """
 
@@ -18,7 +18,7 @@ from flowlake.operators import loading as L
 from flowlake.operators import pages as P
 from flowlake.schemas import FACT_COLUMNS, FACT_KEY, TABLE_SCHEMAS
 from flowlake.session import run_folder
-from flowlake.sinks.files import path_exists, read_parquet
+from flowlake.sinks.files import path_exists, publish_once, read_parquet
 
 
 def _stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int) -> DataFrame:
@@ -31,8 +31,8 @@ def _stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one batch's rows under batch_id=<n>, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Writes one batch's rows under batch_id=<n>; a replayed batch finds its rows there and adds none."""
+    publish_once(df, f"{path}/batch_id={batch_id}")
 
 
 def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -92,7 +92,7 @@ def compact_ingest(spark: SparkSession, out: str) -> DataFrame:
         return done.select(*FACT_COLUMNS)
     rows = L.earliest_per_key(done.union(new.select(*columns)), FACT_KEY, L.record_order())
     path = f"{out}/snapshots/upto={last}"
-    rows.write.mode("overwrite").parquet(path)
+    publish_once(rows, path)
     return read_parquet(spark, path, rows.schema).select(*FACT_COLUMNS)
 
 
@@ -109,7 +109,7 @@ def run_ledger_stream(spark: SparkSession, folder: str, out: str, files_per_trig
     """Fold day-ledger events into the state per day and metric as they arrive.
 
     Every batch's events are appended to an event log under its batch id (a
-    replay replaces its own batch, nothing is erased); the state is the fold of
+    replay adds nothing, and nothing is erased); the state is the fold of
     the log, so it equals the batch fold whatever the batch boundaries.
     """
     def log(batch: DataFrame, batch_id: int) -> None:

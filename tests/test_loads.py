@@ -118,7 +118,7 @@ def test_rerun_replaces_only_pages_written_again(spark, small):
     page = records.filter((F.col("slug") == one.slug) & (F.col("date_part") == one.date_part))
     n_page = page.count()
     loads.publish_flow_csv(spark, page.filter(F.col("rank_order") == 1), target)
-    after = loads.read_csv(spark, target, loads.WRITTEN_FLOW_SCHEMA)
+    after = loads.read_flow_csv(spark, target)
     kept_page = after.filter((F.col("slug") == one.slug) & (F.col("date_part") == one.date_part)).count()
     assert kept_page == page.filter(F.col("rank_order") == 1).count()
     assert after.count() == n_first - n_page + kept_page

@@ -1,6 +1,7 @@
 """Corrections, gaps and reruns: nothing is lost, and a second run changes nothing."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -30,12 +31,28 @@ def test_corrections_take_the_latest_fetch_and_settle(spark, small):
     assert repairs.corrections(latest, latest).isEmpty()
 
 
-def test_corrected_table_keeps_all_other_rows(spark, small, tmp_path):
-    changed = repairs.correct_flows(spark, small, out=str(tmp_path / "run"))
-    stored = read_table(spark, small, "stored_flows")
-    table = spark.read.schema(stored.schema).parquet(str(tmp_path / "run/stored_flows")).select(*stored.columns)
-    assert table.count() == stored.count()
+def test_only_days_with_corrections_are_written_again(spark, small, tmp_path):
+    # Made-up earlier state: what the landed pages give, but older and with other numbers on one day.
+    flows = loads.insert_flows(spark, small)
+    day = flows.agg(F.min("da")).first()[0]
+    wrong = F.col("da") == F.lit(day)
+    stored = flows.withColumn("buy_lots", F.when(wrong, -1).otherwise(F.col("buy_lots"))).withColumn(
+        "fetched_at", F.when(wrong, F.lit(dt.datetime(2020, 1, 1)).cast("timestamp_ntz")).otherwise(F.col("fetched_at")))
+    for table in Path(small).glob("*.parquet"):
+        (tmp_path / table.name).symlink_to(table)
+    (tmp_path / "stored_flows.parquet").unlink()
+    stored.write.parquet(str(tmp_path / "stored_flows.parquet"))
+    out = str(tmp_path / "run")
+    changed = repairs.correct_flows(spark, str(tmp_path), out=out)
+    assert changed.where(wrong).count() == flows.where(wrong).count() > 0
+    table = repairs.flow_table(spark, out).select(*stored.columns)
+    assert table.count() == stored.count() and table.where("buy_lots = -1").isEmpty()
     assert stored.exceptAll(table).select(*FACT_KEY).exceptAll(changed.select(*FACT_KEY)).isEmpty()
+    days = {f"day={row.da:%Y-%m-%d}" for row in changed.collect()}
+    assert {path.name for path in (tmp_path / "run/stored_flows/edition=1").glob("day=*")} == days
+    # A second run finds nothing and writes nothing.
+    assert repairs.correct_flows(spark, str(tmp_path), out=out).isEmpty()
+    assert not (tmp_path / "run/stored_flows/edition=2").exists()
 
 
 def test_gaps_stored_and_empty_pairs_are_all_pairs(spark, small, tmp_path):
@@ -64,8 +81,11 @@ def test_pages_that_give_no_rows_any_more_lose_their_old_ones(spark, small, tmp_
     gone = pages.where(F.col("date_part") == day)
     left = written.where(F.col("date_part") != day).count()
     loads.publish_flow_csv(spark, written.limit(0), str(tmp_path / "csv"), gone)
-    after = loads.read_csv(spark, str(tmp_path / "csv"), loads.WRITTEN_FLOW_SCHEMA)
-    assert after.where("metric_type is not null").count() == left
+    after = loads.read_flow_csv(spark, str(tmp_path / "csv"))
+    assert after.count() == left
+    # Only that date was written again, and the files of the first run are still there.
+    assert len(list((tmp_path / "csv/edition=1").glob("date_part=*"))) == 1
+    assert (tmp_path / f"csv/edition=0/date_part={day}").exists()
 
 
 def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
