@@ -166,6 +166,17 @@ def test_notice_with_a_word_put_in(spark):
     assert row.labels == "mit" and row.n_base == 0
 
 
+def test_whole_licenses_from_a_table(spark):
+    # A made-up license of 400 words.
+    license = [f"clause{k % 90} term{k}" for k in range(200)]
+    changed = " ".join([*license[:80], "Copyright (c) 2020 A. Author.", *license[80:]])
+    rows = [(1, f"Intro. {changed} The end."), (2, " ".join(license[:100])), (3, "under the MIT license"), (4, None)]
+    notices = spark.createDataFrame([("own", " ".join(license))] * 2 + [("none", None), (None, changed), ("short", "the end")], "label string, text string")
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {r.doc_id: (r.labels, r.n_base) for r in found} == {1: ("own", 0), 2: ("", 0), 3: ("mit", 1), 4: ("", 0)}
+    assert 0.4 < next(r.score for r in found if r.doc_id == 2) < 0.6
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<html>é" + "text " * 50
     pages = spark.createDataFrame([(3, "http://a/\r\nb", page), (2, None, page), (9, "u", page), (4, "u", "short"), (5, "u", "short"), (6, "u", None)],
