@@ -1,7 +1,7 @@
 """Structured Streaming versions of the incremental loads.
 
-Both jobs read a folder as a file stream in bounded batches
-(``maxFilesPerTrigger``), keep a restart checkpoint, and write append-only
+Both jobs read a folder as a file stream in batches bounded by their bytes or
+by their number of files, keep a restart checkpoint, and write append-only
 outputs keyed by batch id. Each appears whole in one step, so a replayed batch
 finds its own output and never adds a second copy. The current table is a compaction of those
 outputs, which makes the result independent of where batches begin and end.
@@ -21,11 +21,17 @@ from flowlake.session import run_folder
 from flowlake.sinks.files import path_exists, publish_once, read_parquet
 
 
-def _stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int) -> DataFrame:
+# Most file bytes of a batch whose number of files is not given. A batch has fixed
+# costs of some seconds, so one for each file would take longer than the work itself.
+BATCH_BYTES = 512 << 20
+
+
+def _stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None) -> DataFrame:
     """The table's files as a stream: single files, or folders of part files."""
+    bound = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*bound)
         .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
 
@@ -41,7 +47,7 @@ def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def run_incremental_ingest(spark: SparkSession, folder: str, brokers: DataFrame, branches: DataFrame,
-                           stored: DataFrame, out: str, files_per_trigger: int = 1) -> DataFrame:
+                           stored: DataFrame, out: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Stream newly landed pages into the fact table until the folder is drained.
 
     Each batch parses its pages, quarantines rejected rows, and appends the
@@ -96,7 +102,7 @@ def compact_ingest(spark: SparkSession, out: str) -> DataFrame:
     return read_parquet(spark, path, rows.schema).select(*FACT_COLUMNS)
 
 
-def incremental_ingest(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def incremental_ingest(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming job over the landed pages of ``folder``; returns the appended rows."""
     from flowlake.sources.tables import read_table
     out = run_folder(spark, "incremental_ingest")
@@ -105,7 +111,7 @@ def incremental_ingest(spark: SparkSession, folder: str, files_per_trigger: int
         read_table(spark, folder, "stored_flows"), out, files_per_trigger)
 
 
-def run_ledger_stream(spark: SparkSession, folder: str, out: str, files_per_trigger: int = 1) -> DataFrame:
+def run_ledger_stream(spark: SparkSession, folder: str, out: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Fold day-ledger events into the state per day and metric as they arrive.
 
     Every batch's events are appended to an event log under its batch id (a
@@ -125,4 +131,4 @@ def run_ledger_stream(spark: SparkSession, folder: str, out: str, files_per_trig
 
 
 def ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return run_ledger_stream(spark, folder, run_folder(spark, "ledger_stream"))
+    return run_ledger_stream(spark, folder, run_folder(spark, "ledger_stream"), files_per_trigger=None)

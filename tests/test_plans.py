@@ -93,3 +93,13 @@ def test_a_stream_reads_only_batches_after_its_snapshot(spark, small, tmp_path):
     rows.withColumn("code", F.concat("code", F.lit("x"))).limit(5).write.parquet(f"{tmp_path}/candidates/batch_id=1")
     assert first.count() == 50 and ingest.compact_ingest(spark, str(tmp_path)).count() == 55
     assert ingest.compact_ingest(spark, str(tmp_path)).count() == 55
+
+
+def test_a_stream_takes_small_files_together(spark, small, tmp_path):
+    read_table(spark, small, "day_events").repartition(4).write.parquet(f"{tmp_path}/tables/day_events.parquet")
+    spark.conf.set("flowlake.output.root", f"{tmp_path}/out")
+    try:
+        ingest.ledger_stream(spark, f"{tmp_path}/tables")
+    finally:
+        spark.conf.unset("flowlake.output.root")
+    assert len(list(tmp_path.glob("out/ledger_stream-*/events/batch_id=*"))) == 1
