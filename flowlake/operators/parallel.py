@@ -18,3 +18,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
+
+
+def pack(df: DataFrame) -> DataFrame:
+    """``df`` read in fewer, larger tasks if it comes from a great many small files.
+
+    Spark counts every file as 4 MB at least, so it gives a task only some 30
+    small files, and starting the tasks takes longer than their work.
+    """
+    found, few = df.rdd.getNumPartitions(), 4 * df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(few, found // 32)) if found > few else df

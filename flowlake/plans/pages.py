@@ -14,6 +14,7 @@ from flowlake.functions import text as T
 from flowlake.functions.html import declared_charset, decoded_page
 from flowlake.operators import pages as P
 from flowlake.operators.dims import bounded_broadcast
+from flowlake.operators.parallel import pack
 from flowlake.session import run_folder
 from flowlake.sinks.files import write_and_read, write_parquet
 from flowlake.sources.tables import read_table
@@ -167,7 +168,7 @@ def import_page_folder(spark: SparkSession, root: str, out: str | None = None) -
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.html").load(root).select("path", "content"))
     name = F.regexp_extract("path", r"/([^/]*)\.html$", 1)
-    pages = files.select(
+    pages = pack(files).select(
         "path", F.regexp_extract("path", r"/([^/]*)/[^/]*$", 1).alias("date_part"),
         F.coalesce(F.try_url_decode(name), name).alias("slug"),
         F.lit(None).cast("string").alias("url"), F.lit(200).alias("status_code"),
