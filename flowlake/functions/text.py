@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 # space ((?U)\s, NBSP and U+3000 included) plus the separators U+001C-U+001F.
 _WS = r"[\s\x1c-\x1f]"
 _WS_RUN = rf"(?U){_WS}+"
-_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
+_WS_CHARACTERS = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]))
 
 # Suffix that the fact table puts after every stock code.
 TICKER_SUFFIX = " TT Equity"
@@ -45,7 +47,8 @@ def squash_ws(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove surrounding Unicode white space (U+3000 included)."""
-    return F.regexp_replace(col_(c), _EDGE_WS, "")
+    # Trimming by a list of characters costs a fraction of a regular expression, and rows are trimmed many times.
+    return F.btrim(col_(c), F.lit(_WS_CHARACTERS))
 
 
 def blank_to_null(c: str | Column) -> Column:
@@ -62,7 +65,7 @@ def is_blank(c: str | Column) -> Column:
 
 def quantity_text(c: str | Column) -> Column:
     """Quantity text trimmed, with comma grouping removed."""
-    return F.regexp_replace(strip_ws(c), ",", "")
+    return F.replace(strip_ws(c), F.lit(","), F.lit(""))
 
 
 def _is_null_marker(t: Column) -> Column:

@@ -59,3 +59,14 @@ def test_clock_parsing_is_zone_independent(spark):
 def test_form_encoding(spark):
     out = one_col(spark, ["a b*~-._", "中"], T.form_encode)
     assert out == ["a+b%2A~-._", "%E4%B8%AD"]
+
+
+def test_trimming_knows_every_white_space_character(spark):
+    characters = [c for c in map(chr, range(0x10000)) if c.isspace()]
+    values = [None, "", "".join(characters), *(f"{c}a{c}b{c}{c}" for c in characters), "\u200ba\u200b"]
+    assert one_col(spark, values, T.strip_ws) == [None if v is None else v.strip() for v in values]
+
+
+def test_trimming_uses_no_regular_expression(spark):
+    plan = spark.range(1).select(F.col("id").cast("string").alias("v")).select(T.quantity_text("v"))
+    assert "regexp" not in plan._jdf.queryExecution().optimizedPlan().toString()
