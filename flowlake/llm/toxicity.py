@@ -117,27 +117,28 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE
             words = [set(WORD.findall(text.lower())) for text in batch["text"]]
             yield pd.DataFrame({"toxic": batch["toxic"], "here": [at(w) for w in words], "there": [[at(s) for s in swapped(w)] for w in words]})
 
-    table = rows.mapInPandas(encode, "toxic int, here array<int>, there array<array<int>>").orderBy("toxic", "here").collect()
-    if not table:
+    # Arrow keeps the numbers in flat arrays; as Python lists they would take many times the room.
+    table = rows.mapInPandas(encode, "toxic int, here array<int>, there array<array<int>>").orderBy("toxic", "here").toArrow()
+    if not table.num_rows:
         return Model({}, -50.0)
-    target = np.array([row["toxic"] for row in table], float)
+    toxic, here, there = (column.combine_chunks() for column in table.columns)
+    toxic = toxic.to_numpy()
     labelled = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    sampled = Counter(row["toxic"] for row in table)
-    mass = np.array([labelled[row["toxic"]] / sampled[row["toxic"]] for row in table])
-    pairs = [(row["here"], other) for row in table for other in row["there"]]
-    weights, bias = descend(Sparse([r["here"] for r in table], len(chosen)), target, mass,
-                            Sparse([a for a, _ in pairs], len(chosen)), Sparse([b for _, b in pairs], len(chosen)),
-                            np.repeat(mass, [len(row["there"]) for row in table]))
+    sampled = Counter(toxic.tolist())
+    mass = np.array([labelled[label] / sampled[label] for label in toxic.tolist()])
+    paired = np.repeat(np.arange(len(toxic)), there.value_lengths().to_numpy())
+    weights, bias = descend(Sparse(here, len(chosen)), toxic.astype(float), mass,
+                            Sparse(here.take(pa.array(paired)), len(chosen)), Sparse(there.flatten(), len(chosen)), mass[paired])
     return Model({sign: float(w) for sign, w in zip(chosen, weights) if w}, bias)
 
 
 class Sparse:
     """A 0/1 matrix given by the columns set in each row."""
 
-    def __init__(self, rows: list[list[int]], width: int):
+    def __init__(self, rows: pa.ListArray, width: int):
         self.height, self.width = len(rows), width
-        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        self.column = np.fromiter(chain.from_iterable(rows), np.int64, len(self.row))
+        self.row = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
+        self.column = rows.flatten().to_numpy().astype(np.int64)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.height)
