@@ -47,6 +47,11 @@ def byte_keys(prints: DataFrame, flips: int) -> DataFrame:
     ).withColumn("value", F.expr("shiftrightunsigned(print, 8 * part) & 255 ^ mask")).drop("mask")
 
 
+def item_keys(index: DataFrame) -> DataFrame:
+    """The byte keys of the benchmark's items. An item has hundreds of them, so its list of hashes stays behind."""
+    return byte_keys(index.select("item", "length", F.col("print").alias("item_print"), "print"), FLIPS).drop("print")
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: doc_id, item_id, similarity, start."""
     best = F.max_by(F.struct("similarity", "start"), F.struct("similarity", -F.col("start"))).alias("best")
@@ -88,12 +93,11 @@ def leaking_texts(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     cut = cut.where(F.col("start") <= F.greatest(F.size("hashes") - runs, F.lit(0)))
     inside = cut.select("doc", "length", "start", F.explode(F.slice("hashes", F.col("start") + 1, runs)).alias("hash"))
     prints = simhash_of(inside, ["doc", "length", "start"])
-    index = simhash_of(items, ["item", "length"]).select(
-        "item", "length", F.col("print").alias("item_print"), F.col("hashes").alias("item_hashes"), "print"
-    )
+    index = simhash_of(items, ["item", "length"])
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    pairs = byte_keys(prints, 0).join(byte_keys(index, FLIPS).drop("print"), ["length", "part", "value"]).where(near)
-    pairs = pairs.groupBy("doc", "start", "length", "item").agg(F.first("hashes").alias("hashes"), F.first("item_hashes").alias("item_hashes"))
+    pairs = byte_keys(prints, 0).join(item_keys(index), ["length", "part", "value"]).where(near)
+    pairs = pairs.groupBy("doc", "start", "length", "item").agg(F.first("hashes").alias("hashes"))
+    pairs = pairs.join(index.select("item", F.col("hashes").alias("item_hashes")), "item")
     sides = pairs.select("doc", "start", "item", F.explode("hashes").alias("hash"), F.lit(1).alias("here"), F.lit(0).alias("there")).union(
         pairs.select("doc", "start", "item", F.explode("item_hashes"), F.lit(0), F.lit(1))
     )

@@ -265,3 +265,11 @@ def test_token_files_stay_small_and_in_order(spark, tmp_path, monkeypatch):
     rows = packed_tokens.read_tokens(spark, f"{tmp_path}/tokens").orderBy("doc_id").collect()
     assert [len(r.ids) for r in rows] == [i % 7 + 1 for i in range(60)]
     assert [r.start for r in rows] == np.cumsum([0, *(i % 7 + 1 for i in range(59))]).tolist()
+
+
+def test_keys_of_benchmark_items_carry_no_lists(spark):
+    shingles = spark.createDataFrame([(item, 40, run) for item in range(3) for run in range(36)], "item long, length int, hash long")
+    index = decontaminate.simhash_of(shingles, ["item", "length"])
+    keys = decontaminate.item_keys(index)
+    assert keys.count() == 3 * 8 * 37
+    assert not [name for name, kind in keys.dtypes if kind.startswith("array")]
