@@ -74,6 +74,17 @@ def test_token_ids_of_capitals_equal_the_library():
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == library_ids(vocabulary, texts)
 
 
+def test_runs_of_letters_are_encoded_once():
+    texts = ["word Word, (WORD) word-word", "Été été; ÉTÉ 1º aº µm ²x", "don't 'sword x'sy DON'T", "\xa0a\xa0.\x85. ß ÿ÷ÿ × naïve"]
+    vocabulary = bpe.vocabulary_text("word_bpe_49k.json")
+    tokens = packed_tokens.LibraryTokens(vocabulary)
+    ids, ends = tokens.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == library_ids(vocabulary, texts)
+    tokens = packed_tokens.LibraryTokens(vocabulary)
+    tokens.encode(texts[:1])
+    assert set(tokens.parts) == {"word", ",", "(", ")", "-"}
+
+
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 3_000])
 def test_packed_numbers_round_trip(size):
     rng = np.random.default_rng(size)
@@ -267,6 +278,20 @@ def test_token_files_stay_small_and_in_order(spark, tmp_path, monkeypatch):
     assert [r.start for r in rows] == np.cumsum([0, *(i % 7 + 1 for i in range(59))]).tolist()
 
 
+def test_token_files_are_numbered_by_the_end_of_their_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packed_tokens, "CHUNK", 1)
+    monkeypatch.setattr(packed_tokens, "CHUNKS", 1)
+    docs = spark.createDataFrame([(i, "word " * i) for i in range(12)], "doc_id long, text string").coalesce(1)
+    packed_tokens.write_tokens(docs, f"{tmp_path}/tokens", bpe.vocabulary_text("word_bpe_49k.json"), end_id=2)
+    (tmp_path / "named").mkdir()
+    for file in (tmp_path / "tokens").glob("part-*"):
+        # The identifier inside a name is random and may hold "-c" and digits as well.
+        task, last = file.name.split("-")[1], file.name.split("-")[-1]
+        (tmp_path / "named" / f"part-{task}-0a1b2c3d-c123-4e5f-8a9b-c45d6e7f8a9b-{last}").write_bytes(file.read_bytes())
+    rows = packed_tokens.read_tokens(spark, f"{tmp_path}/named").orderBy("doc_id").collect()
+    assert [r.start for r in rows] == np.cumsum([0, *range(1, 12)]).tolist()
+
+
 def test_keys_of_benchmark_items_carry_no_lists(spark):
     shingles = spark.createDataFrame([(item, 40, run) for item in range(3) for run in range(36)], "item long, length int, hash long")
     index = decontaminate.simhash_of(shingles, ["item", "length"])
