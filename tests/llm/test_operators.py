@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import plain
@@ -66,6 +67,18 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert [r.start for r in rows] == np.cumsum([0, *(len(r.ids) for r in rows)])[:-1].tolist()
 
 
+def test_reading_packed_numbers_takes_little_memory():
+    values = np.random.default_rng(0).integers(0, 50_000, 1_000_000)
+    stream = packed_tokens.pack(values)
+    tracemalloc.start()
+    try:
+        found = packed_tokens.unpack(stream)
+        assert tracemalloc.get_traced_memory()[1] < 6 * values.nbytes
+    finally:
+        tracemalloc.stop()
+    assert (found == values).all()
+
+
 def test_token_ids_of_capitals_equal_the_library():
     # Made up for the test: special tokens in capitals, and capitals with marks that compose only before they are made small.
     texts = ["a <|ENDOFTEXT|> b", "<|EndOfText|>", "x<|endoftext|>Y", "J\u030c T\u0308 H\u0331 W\u030a", "ΣΑΣ İ É E\u0301 Plain WORDS", *odd_strings(500)]
